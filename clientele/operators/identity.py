@@ -43,9 +43,24 @@ def keyed_records(staged: DataFrame) -> DataFrame:
     return surrogate_keys(identity_match_keys(staged))
 
 
+# After date and id, records that share an id are ordered by these raw
+# values (NULLs last) so that the golden record never depends on row order.
+TIEBREAK_COLUMNS = ["email_raw", "first_name_raw", "last_name_raw", "phone_raw", "address", "city",
+                    "country", "created_at_raw", "loaded_at", "source_file"]
+
+
 def _record_order() -> list[Column]:
     """Golden-record preference: earliest parsed sign-up date (undated last), then id."""
-    return [F.col("created_at_parsed").asc_nulls_last(), F.col("customer_id").asc()]
+    return [F.col("created_at_parsed").asc_nulls_last(), F.col("customer_id").asc(),
+            *[F.col(c).asc_nulls_last() for c in TIEBREAK_COLUMNS]]
+
+
+def _record_order_key() -> Column:
+    """The same order as one comparable struct (NULLs last via leading null flags)."""
+    parts = [F.col("created_at_parsed").isNull(), F.col("created_at_parsed"), F.col("customer_id")]
+    for c in TIEBREAK_COLUMNS:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
 
 
 def rank_identity_records(keyed: DataFrame) -> DataFrame:
@@ -69,7 +84,7 @@ def golden_records(keyed: DataFrame) -> DataFrame:
     filtering the full ranking, so partial aggregation absorbs hot keys and
     no sort of all records is needed. Gaps are not filled from duplicates.
     """
-    order = F.struct(F.col("created_at_parsed").isNull(), F.col("created_at_parsed"), F.col("customer_id"))
+    order = _record_order_key()
     payload = F.struct(*[F.col(c) for c in ["customer_id", "email_clean", "first_name_clean",
                                              "last_name_clean", "phone_clean", "address", "city",
                                              "country", "created_at_parsed", "loaded_at", "source_file"]])

@@ -131,3 +131,8 @@ def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.late_purchase_report(tables.purchases(spark, data_dir))
+
+
+def dedupe_purchase_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated deliveries of a purchase collapsed to its first arrival."""
+    return reports.dedupe_deliveries(tables.purchases(spark, data_dir))

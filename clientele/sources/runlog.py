@@ -39,3 +39,28 @@ def log_run(spark: SparkSession, *, pipeline_name: str, schema_name: str, table_
 
 def read_run_log(spark: SparkSession, location: str | None = None) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(location or run_log_location(spark))
+
+
+def log_runs(spark: SparkSession, per_item: DataFrame, *, pipeline_name: str, schema_name: str,
+             table_name: str, started_at: datetime, run_status: str = "success",
+             location: str | None = None) -> DataFrame:
+    """Append one successful run-log row per row of ``per_item`` (which has ``rows_inserted``).
+
+    The rows are written in one append straight from the DataFrame, in the
+    order of ``loaded_at`` when present.
+    """
+    from pyspark.sql import Window, functions as F
+    completed = utc_now()
+    order = F.col("loaded_at") if "loaded_at" in per_item.columns else F.lit(0)
+    base = new_run_id()
+    # One row per applied file: a whole-table window over that small set.
+    entries = per_item.select(
+        (F.lit(base) + F.row_number().over(Window.orderBy(order, *per_item.columns[:1])) - 1).cast("bigint").alias("run_id"),
+        F.lit(pipeline_name).alias("pipeline_name"), F.lit(schema_name).alias("schema_name"),
+        F.lit(table_name).alias("table_name"), F.col("rows_inserted").cast("bigint"),
+        F.lit(None).cast("bigint").alias("rows_updated"), F.lit(run_status).alias("run_status"),
+        F.lit(started_at).cast("timestamp").alias("started_at"),
+        F.lit(completed).cast("timestamp").alias("completed_at"),
+        F.lit(None).cast("string").alias("error_message"))
+    entries.write.mode("append").parquet(location or run_log_location(spark))
+    return entries
