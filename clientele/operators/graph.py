@@ -49,7 +49,10 @@ def identity_components(identity: DataFrame) -> DataFrame:
     nodes = identity.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key"))
     labels = connected_components(memberships(identity))
     tagged = nodes.join(labels, "customer_id").withColumnRenamed("label", "component_id")
-    sizes = tagged.groupBy("component_id").agg(
-        F.count(F.lit(1)).alias("component_size"), F.count_distinct("customer_key").alias("people_merged"))
+    # A record id that carries several emails contributes every one of its person keys.
+    keys = identity.select("customer_id", "customer_key").distinct().join(labels, "customer_id")
+    sizes = keys.groupBy(F.col("label").alias("component_id")).agg(
+        F.count_distinct("customer_id").alias("component_size"),
+        F.count_distinct("customer_key").alias("people_merged"))
     return tagged.join(sizes, "component_id").select(
         "customer_id", "customer_key", "component_id", "component_size", "people_merged")

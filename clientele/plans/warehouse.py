@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clientele.operators import cleaning, cohorts, health, identity, purchases, rfm
 from clientele.plans.common import REPORT_DATE, RUN_TIME
 from clientele.session import warehouse_root
 from clientele.sources import tables
-from clientele.sources.csv import export_csv
+from clientele.sources.csv import export_csv, read_export
 from clientele.sources.publish import new_version, publish
 
 RELATIONS = ["staged", "identity", "deduped", "fuzzy", "dimension", "rfm", "health", "purchase_metrics",
@@ -62,9 +62,8 @@ def export_marts_csv(spark: SparkSession, data_dir: str, export_root: str | None
     spark.sql("CREATE DATABASE IF NOT EXISTS exports")
     for mart in MARTS:
         path = f"{root}/{mart}/version={version}"
-        observation = Observation(f"export_{mart}_{version}")
-        export_csv(spark.table(f"warehouse.{mart}").observe(observation, F.count(F.lit(1)).alias("rows")), path)
-        counts.append((mart, int(observation.get["rows"])))
+        export_csv(spark.table(f"warehouse.{mart}"), path)
+        counts.append((mart, read_export(spark, path, spark.table(f"warehouse.{mart}").schema).count()))
         spark.sql(f"DROP TABLE IF EXISTS exports.{mart}")
         spark.sql(f"CREATE TABLE exports.{mart} USING csv LOCATION '{path}' "
                   "OPTIONS (header 'true', multiLine 'true', escape '\"')")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clientele.session import warehouse_root
 
@@ -41,14 +41,14 @@ def publish(df: DataFrame, layer: str, name: str, version: str | None = None,
             root: str | None = None) -> tuple[DataFrame, int]:
     """Write ``df`` as a new version of table ``layer.name`` and repoint the table.
 
-    Returns the published table and its row count, counted while writing.
+    Returns the published table and its row count, read from the written
+    files' metadata rather than by recomputing ``df``.
     """
     spark = df.sparkSession
     version = version or new_version()
     path = f"{root or warehouse_root(spark)}/{layer}/{name}/version={version}"
-    observation = Observation(f"publish_{layer}_{name}_{uuid.uuid4().hex[:8]}")
-    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    rows = int(observation.get["rows"])
+    df.write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path).count()
     table = f"{layer}.{name}"
     _point_table(spark, table, path, df.schema.simpleString())
     return spark.table(table), rows
