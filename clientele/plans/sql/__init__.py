@@ -242,6 +242,138 @@ FROM p
 """
 
 
+HEALTH_SQL = f"""
+WITH r AS ({RFM_SQL}),
+c AS (
+  SELECT *,
+    CASE WHEN recency_days <= 30 THEN 30 WHEN recency_days <= 60 THEN 25 WHEN recency_days <= 90 THEN 20
+         WHEN recency_days <= 180 THEN 10 ELSE 0 END AS recency_health,
+    CASE WHEN total_orders >= 10 THEN 25 WHEN total_orders >= 7 THEN 20 WHEN total_orders >= 5 THEN 15
+         WHEN total_orders >= 3 THEN 10 WHEN total_orders >= 1 THEN 5 ELSE 0 END AS frequency_health,
+    CASE WHEN total_spent >= 1000 THEN 25 WHEN total_spent >= 500 THEN 20 WHEN total_spent >= 250 THEN 15
+         WHEN total_spent >= 100 THEN 10 WHEN total_spent >= 50 THEN 5 ELSE 0 END AS monetary_health,
+    CASE WHEN avg_order_value >= 150 THEN 10 WHEN avg_order_value >= 100 THEN 7 WHEN avg_order_value >= 50 THEN 5
+         ELSE 2 END AS aov_health,
+    CASE customer_segment WHEN 'VIP' THEN 10 WHEN 'Champion' THEN 8 WHEN 'Loyal' THEN 6 WHEN 'Promising' THEN 4
+         WHEN 'At Risk' THEN -5 WHEN 'Lost' THEN -10 ELSE 0 END AS segment_bonus
+  FROM r),
+t AS (SELECT *, CAST(least(100, recency_health + frequency_health + monetary_health + aov_health + segment_bonus)
+                     AS INTEGER) AS health_score FROM c)
+SELECT customer_key, full_name, email, customer_segment, health_score,
+  CASE WHEN health_score >= 75 THEN 'Excellent' WHEN health_score >= 60 THEN 'Good' WHEN health_score >= 40 THEN 'Fair'
+       WHEN health_score >= 20 THEN 'Poor' ELSE 'Critical' END AS health_status,
+  coalesce(recency_days > 180 AND total_orders <= 2, false)
+    OR (recency_health + frequency_health + monetary_health) < 30 AS high_churn_risk,
+  recency_health, frequency_health, monetary_health, aov_health, segment_bonus, recency_days, total_orders,
+  total_spent, avg_order_value, TIMESTAMP '2025-01-01 00:00:00' AS calculated_at
+FROM t
+"""
+
+PURCHASE_METRICS_SQL = f"""
+WITH dim AS ({DIMENSION_SQL}),
+r AS (
+  SELECT customer_key, amount, transaction_date,
+    row_number() OVER (PARTITION BY customer_key ORDER BY transaction_date ASC NULLS LAST, transaction_id) AS rn,
+    count(*) OVER (PARTITION BY customer_key) AS cnt
+  FROM purchases WHERE customer_key IS NOT NULL),
+s AS (
+  SELECT customer_key, count(*) AS n, sum(amount) AS value, avg(CAST(amount AS DOUBLE)) AS mean,
+    min(amount) AS mn, max(amount) AS mx, stddev_samp(CAST(amount AS DOUBLE)) AS dev,
+    min(transaction_date) AS first_d, max(transaction_date) AS last_d,
+    sum(amount) FILTER (WHERE rn <= cnt // 2) AS es, count(amount) FILTER (WHERE rn <= cnt // 2) AS ec,
+    sum(amount) FILTER (WHERE rn > cnt // 2) AS ls, count(amount) FILTER (WHERE rn > cnt // 2) AS lc
+  FROM r GROUP BY customer_key),
+c AS (
+  SELECT *, last_d - first_d AS lifetime, CASE WHEN n > 1 THEN (last_d - first_d) // (n - 1) END AS gap,
+    DATE '2025-01-01' - last_d AS since
+  FROM s)
+SELECT d.customer_key, d.full_name, d.email,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS total_transactions,
+  CAST(coalesce(c.value, 0) AS DECIMAL(12,2)) AS lifetime_value,
+  coalesce(c.mean, 0.0) AS avg_transaction_value,
+  CAST(c.mn AS DECIMAL(12,2)) AS min_transaction, CAST(c.mx AS DECIMAL(12,2)) AS max_transaction,
+  coalesce(c.dev, 0.0) AS spending_consistency,
+  c.first_d AS first_transaction_date, c.last_d AS last_transaction_date,
+  CAST(coalesce(c.lifetime, 0) AS INTEGER) AS customer_lifetime_days,
+  CAST(coalesce(c.gap, 0) AS INTEGER) AS avg_days_between_purchases,
+  CAST(coalesce(c.since, 999) AS INTEGER) AS days_since_last_purchase,
+  CASE WHEN coalesce(c.lifetime, 0) > 0 THEN {cents_ratio('CAST(c.n AS HUGEINT) * 30 * 100', 'c.lifetime')}
+       ELSE CAST(0 AS DECIMAL(12,2)) END AS purchases_per_month,
+  CASE WHEN coalesce(c.lifetime, 0) > 0
+       THEN {cents_ratio('CAST(coalesce(c.value, 0) * 100 AS HUGEINT)', 'c.lifetime')}
+       ELSE CAST(0 AS DECIMAL(12,2)) END AS revenue_per_day,
+  CASE WHEN c.ec > 0 AND c.lc > 0 AND c.ls * c.ec * 10 > c.es * c.lc * 12 THEN 'Growing'
+       WHEN c.ec > 0 AND c.lc > 0 AND c.ls * c.ec * 10 < c.es * c.lc * 8 THEN 'Declining'
+       ELSE 'Stable' END AS spending_trend,
+  CASE WHEN c.gap > 0 THEN c.last_d + CAST(c.gap AS INTEGER) END AS predicted_next_purchase_date,
+  coalesce(c.since * 2 > c.gap * 3, false) AS is_overdue,
+  TIMESTAMP '2025-01-01 00:00:00' AS calculated_at
+FROM dim d LEFT JOIN c USING (customer_key)
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH tx AS (SELECT * FROM purchases WHERE customer_key IS NOT NULL),
+f AS (SELECT customer_key, min(transaction_date) AS first_d FROM tx GROUP BY customer_key
+      HAVING min(transaction_date) IS NOT NULL),
+a AS (
+  SELECT CAST(date_trunc('month', f.first_d) AS DATE) AS cohort_month, tx.customer_key, tx.amount,
+    CASE WHEN tx.transaction_date IS NOT NULL THEN
+      (year(tx.transaction_date) - year(f.first_d)) * 12 + month(tx.transaction_date) - month(f.first_d)
+      - CASE WHEN day(tx.transaction_date) < day(f.first_d) THEN 1 ELSE 0 END END AS m
+  FROM tx JOIN f USING (customer_key)),
+sz AS (SELECT CAST(date_trunc('month', first_d) AS DATE) AS cohort_month, count(*) AS size FROM f GROUP BY 1),
+g AS (SELECT cohort_month, m, count(DISTINCT customer_key) AS active, sum(amount) AS revenue FROM a GROUP BY 1, 2)
+SELECT g.cohort_month, CAST(sz.size AS BIGINT) AS cohort_size, CAST(g.m AS INTEGER) AS months_since_first,
+  CAST(g.active AS BIGINT) AS active_customers, CAST(g.revenue AS DECIMAL(12,2)) AS cohort_revenue,
+  CAST({cents_ratio('CAST(g.active AS HUGEINT) * 100 * 100', 'sz.size')} AS DECIMAL(8,2)) AS retention_rate,
+  {cents_ratio('CAST(g.revenue * 100 AS HUGEINT)', 'sz.size')} AS revenue_per_customer
+FROM g JOIN sz USING (cohort_month)
+"""
+
+EXECUTIVE_KPIS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS customers, CAST(sum(total_spent) AS DECIMAL(12,2)) AS total_revenue,
+  avg(CAST(ltv_actual AS DOUBLE)) AS avg_ltv,
+  CAST(count(*) FILTER (WHERE customer_segment = 'VIP') AS BIGINT) AS vip_customers,
+  CAST(coalesce(sum(total_spent) FILTER (WHERE customer_segment = 'VIP'), 0) AS DECIMAL(12,2)) AS vip_revenue
+FROM ({RFM_SQL})
+"""
+
+HEALTH_DISTRIBUTION_SQL = f"""
+SELECT health_status, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE high_churn_risk) AS BIGINT) AS churn_flagged,
+  avg(CAST(health_score AS DOUBLE)) AS avg_health_score,
+  CAST(min(health_score) AS INTEGER) AS min_health_score, CAST(max(health_score) AS INTEGER) AS max_health_score
+FROM ({HEALTH_SQL}) GROUP BY health_status
+"""
+
+SEGMENT_HEALTH_MATRIX_SQL = f"""
+SELECT customer_segment, health_status, CAST(count(*) AS BIGINT) AS customers,
+  CAST(sum(total_spent) AS DECIMAL(12,2)) AS total_revenue,
+  CAST(count(*) FILTER (WHERE high_churn_risk) AS BIGINT) AS churn_flagged
+FROM ({HEALTH_SQL}) GROUP BY customer_segment, health_status
+"""
+
+TOP_AT_RISK_CUSTOMERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_key) AS INTEGER) AS rank, customer_key,
+  full_name, email, total_spent, total_orders, recency_days, last_order_date
+FROM ({RFM_SQL}) WHERE customer_segment = 'At Risk'
+ORDER BY total_spent DESC, customer_key LIMIT 20
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = """
+WITH t AS (SELECT customer_key, CAST(date_trunc('month', transaction_date) AS DATE) AS month, amount
+           FROM purchases WHERE customer_key IS NOT NULL AND transaction_date IS NOT NULL),
+f AS (SELECT customer_key, min(month) AS first_month FROM t GROUP BY 1),
+x AS (SELECT t.*, t.month = f.first_month AS is_new FROM t JOIN f USING (customer_key))
+SELECT month,
+  CAST(count(DISTINCT customer_key) FILTER (WHERE is_new) AS BIGINT) AS new_buyers,
+  CAST(coalesce(sum(amount) FILTER (WHERE is_new), 0) AS DECIMAL(12,2)) AS new_revenue,
+  CAST(count(DISTINCT customer_key) FILTER (WHERE NOT is_new) AS BIGINT) AS returning_buyers,
+  CAST(coalesce(sum(amount) FILTER (WHERE NOT is_new), 0) AS DECIMAL(12,2)) AS returning_revenue
+FROM x GROUP BY month
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -261,4 +393,12 @@ def oracle_queries() -> dict[str, str]:
         "date_parse_failures": DATE_PARSE_FAILURES_SQL,
         "repeated_email_report": REPEATED_EMAIL_REPORT_SQL,
         "dedup_summary": DEDUP_SUMMARY_SQL,
+        "build_customer_health": HEALTH_SQL,
+        "build_purchase_metrics": PURCHASE_METRICS_SQL,
+        "build_cohort_retention": COHORT_RETENTION_SQL,
+        "executive_kpis": EXECUTIVE_KPIS_SQL,
+        "health_distribution": HEALTH_DISTRIBUTION_SQL,
+        "segment_health_matrix": SEGMENT_HEALTH_MATRIX_SQL,
+        "top_at_risk_customers": TOP_AT_RISK_CUSTOMERS_SQL,
+        "new_vs_returning_revenue": NEW_VS_RETURNING_REVENUE_SQL,
     }
