@@ -58,14 +58,13 @@ def approx_quintile_scores(rfm: DataFrame) -> DataFrame:
 
 def approx_cohort_retention(tx: DataFrame) -> DataFrame:
     """The dated cells of the cohort grid with sketched distinct buyer counts."""
-    daily = cohorts.daily_purchases(tx)
-    firsts = cohorts.assign_cohorts(daily)
-    aged = cohorts.cohort_ages(daily, firsts).filter(F.col("months_since_first").isNotNull())
-    cells = aged.groupBy("cohort_month", "months_since_first").agg(
+    aged = cohorts.cohort_ages(cohorts.assign_cohorts(cohorts.daily_purchases(tx)))
+    cells = aged.filter(F.col("months_since_first").isNotNull()).groupBy("cohort_month", "months_since_first").agg(
         F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("double").alias("approx_active_customers"),
         F.sum("amount").cast("decimal(12,2)").alias("cohort_revenue"))
-    sizes = firsts.groupBy("cohort_month").agg(
-        F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("double").alias("approx_cohort_size"))
+    # Every buyer is active at offset 0 of their cohort, so that cell's sketch is the cohort size.
+    sizes = cells.filter(F.col("months_since_first") == 0).select(
+        "cohort_month", F.col("approx_active_customers").alias("approx_cohort_size"))
     return cells.join(sizes, "cohort_month").select(
         "cohort_month", F.col("months_since_first").cast("int"), "approx_cohort_size", "approx_active_customers",
         "cohort_revenue", (F.col("approx_active_customers") * 100.0 / F.col("approx_cohort_size")).alias("approx_retention_rate"))

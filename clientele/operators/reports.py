@@ -287,8 +287,9 @@ def new_vs_returning_revenue(tx: DataFrame) -> DataFrame:
     dated = tx.filter(F.col("customer_key").isNotNull() & F.col("transaction_date").isNotNull())
     monthly = dated.groupBy("customer_key", month_start(F.col("transaction_date")).alias("month")).agg(
         F.sum("amount").alias("amount"))
-    firsts = monthly.groupBy("customer_key").agg(F.min("month").alias("first_month"))
-    tagged = monthly.join(firsts, "customer_key").withColumn("is_new", F.col("month") == F.col("first_month"))
+    # Per buyer at most one row per month, so this window stays small even for a hot buyer.
+    first_month = F.min("month").over(Window.partitionBy("customer_key"))
+    tagged = monthly.withColumn("is_new", F.col("month") == first_month)
     return tagged.groupBy("month").agg(
         F.count_if(F.col("is_new")).alias("new_buyers"),
         F.coalesce(F.sum(F.when(F.col("is_new"), F.col("amount"))), F.lit(0)).cast(MONEY).alias("new_revenue"),
