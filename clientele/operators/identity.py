@@ -19,6 +19,12 @@ DEDUPED_COLUMNS = [
     "loaded_at", "source_file", "was_duplicate",
 ]
 
+FUZZY_COLUMNS = [
+    "customer_key", "original_customer_id", "email_clean", "first_name_clean", "last_name_clean", "phone_clean",
+    "address", "city", "country", "created_at_parsed", "duplicate_count", "was_duplicate", "was_fuzzy_matched",
+    "name_soundex", "fuzzy_match_key", "loaded_at", "source_file",
+]
+
 DIMENSION_COLUMNS = [
     "customer_key", "original_customer_id", "email", "first_name", "last_name", "full_name",
     "phone", "address", "city", "country", "first_seen_date", "account_created_date",
@@ -118,14 +124,22 @@ def phonetic_block_keys(deduped: DataFrame) -> DataFrame:
     })
 
 
-def fuzzy_merge(blocked: DataFrame) -> DataFrame:
+def fuzzy_merge(blocked: DataFrame, isolate_null_keys: bool = False) -> DataFrame:
     """Relabel each row with the key of its block's earliest member.
 
-    Blocks are rows sharing ``fuzzy_match_key`` (NULL keys form one block).
+    Blocks are rows sharing ``fuzzy_match_key``. Rows with a NULL key (a
+    missing first or last name) form one block, so unrelated people merge;
+    with ``isolate_null_keys`` each such row stays on its own.
     The block master comes from an aggregate, so a huge common-name block
     costs one partial aggregation, not one window task; the join back is
     split by adaptive execution if a block is skewed.
     """
+    if isolate_null_keys:
+        keyed = blocked.filter(F.col("fuzzy_match_key").isNotNull())
+        alone = blocked.filter(F.col("fuzzy_match_key").isNull()).select(
+            *DEDUPED_COLUMNS[:-1], "was_duplicate", F.lit(False).alias("was_fuzzy_matched"),
+            "name_soundex", "fuzzy_match_key")
+        return fuzzy_merge(keyed).unionByName(alone.select(*FUZZY_COLUMNS))
     order = F.struct(F.col("created_at_parsed").isNull(), F.col("created_at_parsed"), F.col("customer_key"))
     masters = blocked.groupBy("fuzzy_match_key").agg(F.min_by("customer_key", order).alias("master_key"))
     masters = masters.withColumnRenamed("fuzzy_match_key", "_block")
@@ -139,8 +153,8 @@ def fuzzy_merge(blocked: DataFrame) -> DataFrame:
     )
 
 
-def fuzzy_match(deduped: DataFrame) -> DataFrame:
-    return fuzzy_merge(phonetic_block_keys(deduped))
+def fuzzy_match(deduped: DataFrame, isolate_null_keys: bool = False) -> DataFrame:
+    return fuzzy_merge(phonetic_block_keys(deduped), isolate_null_keys)
 
 
 def full_name(first: Column, last: Column) -> Column:

@@ -204,3 +204,16 @@ def test_cohort_retention(mart_inputs):
         (date(2024, 1, 1), 2, 4, 1, d("500.00"), d("50.00"), d("250.00")),
         (date(2024, 6, 1), 1, 0, 1, d("2.01"), d("100.00"), d("2.01")),
     ]
+
+
+def test_null_name_blocks_merge_unless_isolated(spark):
+    # Two made-up, unrelated people who both lack a last name.
+    rows = [("n1", "Ann", None, "ann@example.com", None, "2024-01-01"),
+            ("n2", "Zed", None, "zed@example.com", None, "2024-02-01")]
+    raw = spark.createDataFrame([(i, fn, ln, em, ph, "a", "c", "FR", d, LOADED, "f.csv") for i, fn, ln, em, ph, d in rows],
+                                CUSTOMER_SCHEMA)
+    golden = identity.dedupe(cleaning.stage_customers(raw))
+    merged = identity.fuzzy_match(golden).collect()
+    assert len({r["customer_key"] for r in merged}) == 1 and sum(r["was_fuzzy_matched"] for r in merged) == 1
+    isolated = identity.fuzzy_match(golden, isolate_null_keys=True).collect()
+    assert len({r["customer_key"] for r in isolated}) == 2 and not any(r["was_fuzzy_matched"] for r in isolated)
