@@ -374,6 +374,86 @@ FROM x GROUP BY month
 """
 
 
+CHURN_WATCHLIST_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_spent DESC, customer_key) AS INTEGER) AS rank, customer_key,
+  full_name, email, customer_segment, health_score, total_spent, recency_days
+FROM ({HEALTH_SQL}) WHERE high_churn_risk
+ORDER BY total_spent DESC, customer_key LIMIT 50
+"""
+
+LTV_BY_SIGNUP_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', first_seen_date) AS DATE) AS signup_month, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE total_orders > 0) AS BIGINT) AS buyers,
+  CAST(sum(ltv_actual) AS DECIMAL(12,2)) AS total_revenue,
+  avg(CAST(ltv_actual AS DOUBLE)) AS avg_ltv_actual, avg(CAST(ltv_predicted AS DOUBLE)) AS avg_ltv_predicted
+FROM ({RFM_SQL}) GROUP BY 1
+"""
+
+COUNTRY_SEGMENT_REVENUE_SQL = f"""
+SELECT upper(trim(d.country, ' ')) AS country_code, r.customer_segment, CAST(count(*) AS BIGINT) AS customers,
+  CAST(sum(r.total_spent) AS DECIMAL(12,2)) AS total_revenue
+FROM ({DIMENSION_SQL}) d JOIN ({RFM_SQL}) r USING (customer_key) GROUP BY 1, 2
+"""
+
+ORPHAN_PURCHASE_REPORT_SQL = f"""
+WITH dim AS ({DIMENSION_SQL}),
+t AS (
+  SELECT CASE WHEN p.customer_key IS NULL THEN 'null_key' ELSE 'unknown_key' END AS reason,
+    CAST(date_trunc('month', p.transaction_date) AS DATE) AS month, p.customer_key, p.amount
+  FROM purchases p WHERE p.customer_key IS NULL
+     OR NOT EXISTS (SELECT 1 FROM dim d WHERE d.customer_key = p.customer_key))
+SELECT reason, month, CAST(count(*) AS BIGINT) AS purchase_rows,
+  CAST(count(DISTINCT customer_key) AS BIGINT) AS distinct_keys, CAST(sum(amount) AS DECIMAL(12,2)) AS revenue
+FROM t GROUP BY reason, month
+"""
+
+SOURCE_FILE_QUALITY_SQL = f"""
+WITH raw AS (SELECT * FROM customer_records UNION ALL SELECT * FROM customer_updates)
+SELECT source_file, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE email IS NULL) AS BIGINT) AS null_email,
+  CAST(count(*) FILTER (WHERE email IS NOT NULL AND strpos(email, '@') = 0) AS BIGINT) AS email_without_at,
+  CAST(count(*) FILTER (WHERE phone IS NULL) AS BIGINT) AS null_phone,
+  CAST(count(*) FILTER (WHERE created_at IS NOT NULL AND ({PARSED_DATE.format(c='created_at')}) IS NULL) AS BIGINT)
+    AS unparseable_dates,
+  CAST(count(*) FILTER (WHERE {" OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in _LIMITS.items())})
+    AS BIGINT) AS too_long,
+  CAST(count(*) - count(DISTINCT customer_id) AS BIGINT) AS repeated_ids,
+  max(loaded_at)::TIMESTAMP AS loaded_at
+FROM raw GROUP BY source_file
+"""
+
+OVERDUE_CUSTOMERS_BY_SEGMENT_SQL = f"""
+SELECT r.customer_segment, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE m.is_overdue) AS BIGINT) AS overdue,
+  count(*) FILTER (WHERE m.is_overdue) / count(*) AS overdue_share,
+  avg(CAST(m.days_since_last_purchase AS DOUBLE)) AS avg_days_since_last
+FROM ({RFM_SQL}) r JOIN ({PURCHASE_METRICS_SQL}) m USING (customer_key) GROUP BY 1
+"""
+
+SPENDING_TREND_BY_SEGMENT_SQL = f"""
+SELECT r.customer_segment, m.spending_trend, CAST(count(*) AS BIGINT) AS customers,
+  avg(CAST(m.lifetime_value AS DOUBLE)) AS avg_lifetime_value,
+  avg(CAST(m.purchases_per_month AS DOUBLE)) AS avg_purchases_per_month
+FROM ({RFM_SQL}) r JOIN ({PURCHASE_METRICS_SQL}) m USING (customer_key) GROUP BY 1, 2
+"""
+
+RETENTION_CURVE_SQL = f"""
+WITH g AS ({COHORT_RETENTION_SQL}),
+c AS (SELECT DISTINCT cohort_month, cohort_size FROM g),
+e AS (
+  SELECT cohort_month, cohort_size, unnest(range(0, CAST(
+    (year(DATE '2025-01-01') - year(cohort_month)) * 12 + month(DATE '2025-01-01') - month(cohort_month) - 2
+    - CASE WHEN day(DATE '2025-01-01') < day(cohort_month) THEN 1 ELSE 0 END + 1 AS BIGINT))) AS k
+  FROM c),
+j AS (SELECT e.k, e.cohort_size, g.active_customers FROM e
+      LEFT JOIN g ON g.cohort_month = e.cohort_month AND g.months_since_first = e.k)
+SELECT CAST(k AS INTEGER) AS months_since_first, CAST(count(*) AS BIGINT) AS eligible_cohorts,
+  CAST(sum(cohort_size) AS BIGINT) AS eligible_customers, CAST(coalesce(sum(active_customers), 0) AS BIGINT) AS retained,
+  coalesce(sum(active_customers), 0) * 100.0 / sum(cohort_size) AS retention_rate
+FROM j GROUP BY k
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -401,4 +481,12 @@ def oracle_queries() -> dict[str, str]:
         "segment_health_matrix": SEGMENT_HEALTH_MATRIX_SQL,
         "top_at_risk_customers": TOP_AT_RISK_CUSTOMERS_SQL,
         "new_vs_returning_revenue": NEW_VS_RETURNING_REVENUE_SQL,
+        "churn_watchlist": CHURN_WATCHLIST_SQL,
+        "ltv_by_signup_month": LTV_BY_SIGNUP_MONTH_SQL,
+        "country_segment_revenue": COUNTRY_SEGMENT_REVENUE_SQL,
+        "orphan_purchase_report": ORPHAN_PURCHASE_REPORT_SQL,
+        "source_file_quality": SOURCE_FILE_QUALITY_SQL,
+        "overdue_customers_by_segment": OVERDUE_CUSTOMERS_BY_SEGMENT_SQL,
+        "spending_trend_by_segment": SPENDING_TREND_BY_SEGMENT_SQL,
+        "retention_curve": RETENTION_CURVE_SQL,
     }

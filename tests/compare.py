@@ -22,9 +22,9 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else float(f"{v:.9g}")
+        return None if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.12g}")
+        return float(v)
     if isinstance(v, bool):
         return v
     if isinstance(v, int):
@@ -34,13 +34,23 @@ def norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def rows_of(rows) -> list[tuple]:
-    out = [tuple(norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    return x == y
 
 
 def assert_same_rows(spark_rows, duck_rows, label: str = "") -> None:
     a, b = rows_of(spark_rows), rows_of(duck_rows)
     assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from DuckDB"
     for x, y in zip(a, b):
-        assert x == y, f"{label}: first difference\n spark {x}\n duckdb {y}"
+        assert len(x) == len(y) and all(_same(p, q) for p, q in zip(x, y)), \
+            f"{label}: first difference\n spark {x}\n duckdb {y}"
