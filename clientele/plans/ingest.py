@@ -6,50 +6,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clientele.operators import quality
 from clientele.sources import tables
 from clientele.sources.csv import ingest_csv, stamp_lineage
+from clientele.sources.loads import LoadRejected, audited_load, load_full_refresh
 from clientele.sources.publish import publish
-from clientele.sources.runlog import log_run, new_run_id, utc_now
+from clientele.sources.runlog import log_run, utc_now
 
-
-class LoadRejected(Exception):
-    """A batch broke the raw table's rules; nothing was replaced. ``run`` is the logged row."""
-
-    def __init__(self, message: str, run: DataFrame):
-        super().__init__(message)
-        self.run = run
+__all__ = ["LoadRejected", "ingest_customer_csv", "ingest_purchases"]
 
 
 def ingest_customer_csv(spark: SparkSession, landing: str, loaded_at: datetime | None = None,
                         run_log_location: str | None = None) -> DataFrame:
     """Load headed customer CSV files into ``raw.csv_customers`` by full replacement.
 
-    Every column is read as text. The batch is validated against the raw
-    table's rules first; only a valid batch replaces the table (atomically,
-    see ``publish``). Either way one run-log row is appended; an invalid batch
-    raises ``LoadRejected`` after logging. Returns the run-log row.
+    Every column is read as text, each row is stamped with its file name and
+    one load time for the batch, and the batch is validated against the raw
+    table's rules before it replaces the table. Either way one run-log row is
+    appended; an invalid batch raises ``LoadRejected`` after logging.
+    Returns the run-log row.
     """
-    started = utc_now()
-    run_id = new_run_id()
-    meta = dict(pipeline_name="ingest_csv", schema_name="raw", table_name="csv_customers",
-                run_id=run_id, location=run_log_location)
-    batch = stamp_lineage(ingest_csv(spark, landing, tables.CUSTOMER_TEXT_COLUMNS), loaded_at or started)
+    stamp = loaded_at or utc_now()
+    batch = stamp_lineage(ingest_csv(spark, landing, tables.CUSTOMER_TEXT_COLUMNS), stamp)
     batch = batch.select(*[f.name for f in tables.CUSTOMER_SCHEMA.fields])
-    try:
-        violations = quality.contract_violations(batch).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("row_count").alias("rows"),
-            F.min(F.concat_ws(" ", "violation", "customer_id")).alias("example")).first()
-        if violations["n"] > 0:
-            raise ValueError(f"{violations['n']} contract violations over {violations['rows']} rows, "
-                             f"for example {violations['example']}")
-        _, rows = publish(batch, "raw", "csv_customers")
-    except Exception as exc:
-        run = log_run(spark, run_status="failed", started_at=started, completed_at=utc_now(),
-                      error_message=f"{type(exc).__name__}: {exc}", **meta)
-        raise LoadRejected(str(exc), run) from exc
-    return log_run(spark, run_status="success", started_at=started, completed_at=utc_now(),
-                   rows_inserted=rows, **meta)
+    return audited_load(spark, lambda: load_full_refresh(batch, "raw", "csv_customers")[1],
+                        pipeline_name="ingest_csv", schema_name="raw", table_name="csv_customers",
+                        run_log_location=run_log_location)
 
 
 REQUIRED_PURCHASE_COLUMNS = ["transaction_id", "customer_key", "transaction_date", "amount"]
