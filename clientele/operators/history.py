@@ -10,9 +10,17 @@ from clientele.sources.tables import CUSTOMER_SCHEMA
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_SCHEMA.fields]
 
 
+# After load time and file name, versions of one record are ordered by these
+# values (NULL lowest) so the newest version never depends on row order.
+VERSION_TIEBREAK = ["first_name", "last_name", "email", "phone", "address", "city", "country", "created_at"]
+
+
 def newest_first_order() -> F.Column:
-    """Version order of a source record: load time, then file name."""
-    return F.struct(F.col("loaded_at"), F.col("source_file"))
+    """Version order of a source record: load time, then file name, then values (NULL lowest)."""
+    parts = [F.col("loaded_at"), F.col("source_file")]
+    for c in VERSION_TIEBREAK:
+        parts += [F.col(c).isNotNull(), F.col(c)]
+    return F.struct(*parts)
 
 
 def apply_customer_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
@@ -35,9 +43,8 @@ def change_history(rows: DataFrame) -> DataFrame:
     at most once per file).
     """
     distinct = rows.select(*CUSTOMER_COLUMNS).distinct()
-    others = [c for c in CUSTOMER_COLUMNS if c not in ("customer_id", "loaded_at", "source_file")]
     w = Window.partitionBy("customer_id").orderBy(
-        "loaded_at", "source_file", *[F.col(c).asc_nulls_first() for c in others])
+        "loaded_at", "source_file", *[F.col(c).asc_nulls_first() for c in VERSION_TIEBREAK])
     versioned = distinct.withColumns({
         "version": F.row_number().over(w).cast("int"),
         "valid_to": F.lead("loaded_at").over(w),

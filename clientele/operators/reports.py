@@ -340,12 +340,15 @@ def purchase_quality_profile(tx: DataFrame, dim: DataFrame, as_of: date,
     return unioned.select("metric", "row_count", (F.col("row_count") / total).alias("share"))
 
 
+def arrival_order() -> F.Column:
+    """Delivery order: arrival time; deliveries arriving at the same instant by their values (NULLs last)."""
+    return F.struct(F.col("received_at"),
+                    *[p for c in ["transaction_date", "customer_key", "amount"] for p in (F.col(c).isNull(), F.col(c))])
+
+
 def dedupe_deliveries(tx: DataFrame) -> DataFrame:
     """One row per transaction id: its earliest delivery, with delivery counts and arrival span."""
-    # Deliveries arriving at the same instant are ordered by their values (NULLs last) for repeatability.
-    arrival = F.struct(F.col("received_at"),
-                       *[p for c in ["transaction_date", "customer_key", "amount"] for p in (F.col(c).isNull(), F.col(c))])
-    first = F.min_by(F.struct("customer_key", "transaction_date", "amount"), arrival)
+    first = F.min_by(F.struct("customer_key", "transaction_date", "amount"), arrival_order())
     return tx.groupBy("transaction_id").agg(
         first.alias("f"), F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"), F.count(F.lit(1)).alias("delivery_count"),

@@ -454,6 +454,160 @@ FROM j GROUP BY k
 """
 
 
+
+def soundex_sql(c: str) -> str:
+    """Soundex in DuckDB: map letters, collapse runs of each digit, drop the first digit, drop zeros, pad."""
+    digits = f"translate({c}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', '01230120022455012623010202')"
+    for d in "0123456":
+        digits = f"regexp_replace({digits}, '{d}+', '{d}', 'g')"
+    code = f"rpad(substr({c}, 1, 1) || replace(substr({digits}, 2), '0', ''), 4, '0')"
+    return f"CASE WHEN {c} = '' THEN '' ELSE substr({code}, 1, 4) END"
+
+
+_NAME_LETTERS = ("regexp_replace(coalesce(upper(trim(first_name_clean, ' ')), '') || "
+                 "coalesce(upper(trim(last_name_clean, ' ')), ''), '[^A-Z]', '', 'g')")
+
+FUZZY_SQL = f"""
+WITH d AS ({DEDUPED_SQL}),
+b AS (
+  SELECT *, {soundex_sql(_NAME_LETTERS)} AS name_soundex,
+    {soundex_sql(_NAME_LETTERS)} || '_' || CAST(length(first_name_clean || last_name_clean) // 3 AS VARCHAR)
+      AS fuzzy_match_key
+  FROM d),
+m AS (
+  SELECT fuzzy_match_key, arg_min(customer_key, (created_at_parsed IS NULL, created_at_parsed, customer_key))
+    AS master_key
+  FROM b GROUP BY fuzzy_match_key)
+SELECT m.master_key AS customer_key, original_customer_id, email_clean, first_name_clean, last_name_clean,
+  phone_clean, address, city, country, created_at_parsed, duplicate_count, was_duplicate,
+  m.master_key <> b.customer_key AS was_fuzzy_matched, name_soundex, b.fuzzy_match_key, loaded_at, source_file
+FROM b JOIN m ON b.fuzzy_match_key IS NOT DISTINCT FROM m.fuzzy_match_key
+"""
+
+FUZZY_BLOCK_SKEW_REPORT_SQL = f"""
+SELECT fuzzy_match_key, CAST(count(*) AS BIGINT) AS block_size,
+  CAST(count(*) FILTER (WHERE was_fuzzy_matched) AS BIGINT) AS relabelled,
+  CAST(count(DISTINCT last_name_clean) AS BIGINT) AS distinct_last_names, min(customer_key) AS master_key
+FROM ({FUZZY_SQL}) GROUP BY fuzzy_match_key HAVING count(*) >= 2
+"""
+
+UPSERT_CUSTOMER_UPDATES_SQL = """
+WITH raw AS (SELECT * FROM customer_records UNION ALL SELECT * FROM customer_updates),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at DESC, source_file DESC,
+        first_name DESC NULLS LAST, last_name DESC NULLS LAST, email DESC NULLS LAST, phone DESC NULLS LAST,
+        address DESC NULLS LAST, city DESC NULLS LAST, country DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+      FROM raw)
+SELECT customer_id, first_name, last_name, email, phone, address, city, country, created_at,
+  loaded_at::TIMESTAMP AS loaded_at, source_file
+FROM r WHERE rn = 1
+"""
+
+CUSTOMER_CHANGE_HISTORY_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM (SELECT * FROM customer_records UNION ALL SELECT * FROM customer_updates)),
+v AS (
+  SELECT *, row_number() OVER w AS version, lead(loaded_at) OVER w AS valid_to
+  FROM raw
+  WINDOW w AS (PARTITION BY customer_id ORDER BY loaded_at, source_file, first_name NULLS FIRST, last_name NULLS FIRST,
+               email NULLS FIRST, phone NULLS FIRST, address NULLS FIRST, city NULLS FIRST, country NULLS FIRST,
+               created_at NULLS FIRST))
+SELECT customer_id, CAST(version AS INTEGER) AS version, email, phone, address, city, country, first_name, last_name,
+  source_file, loaded_at::TIMESTAMP AS valid_from, valid_to::TIMESTAMP AS valid_to, valid_to IS NULL AS is_current
+FROM v
+"""
+
+INCREMENTAL_DIMENSION_REFRESH_SQL = DIMENSION_SQL.replace(
+    "FROM customer_records", f"FROM ({UPSERT_CUSTOMER_UPDATES_SQL})")
+
+_ROLLUP_SQL = """
+SELECT customer_key, CAST(count(*) AS BIGINT) AS total_orders,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(12,2)) AS total_spent,
+  min(transaction_date) AS first_order_date, max(transaction_date) AS last_order_date,
+  max(received_at)::TIMESTAMP AS last_received_at
+FROM {source} WHERE customer_key IS NOT NULL GROUP BY customer_key
+"""
+
+INCREMENTAL_PURCHASE_ROLLUP_SQL = _ROLLUP_SQL.format(source="purchases")
+
+STREAM_PURCHASE_INGEST_SQL = f"""
+SELECT transaction_id, customer_key, transaction_date, amount, first_received_at AS received_at
+FROM ({DEDUPE_PURCHASE_DELIVERIES_SQL})
+"""
+
+STREAM_CUSTOMER_ROLLUP_SQL = _ROLLUP_SQL.format(source=f"({STREAM_PURCHASE_INGEST_SQL})")
+
+STREAM_DAILY_REVENUE_SQL = f"""
+SELECT transaction_date, CAST(count(DISTINCT transaction_id) AS BIGINT) AS orders,
+  CAST(sum(amount) AS DECIMAL(12,2)) AS revenue, CAST(count(DISTINCT customer_key) AS BIGINT) AS buyers
+FROM ({STREAM_PURCHASE_INGEST_SQL}) WHERE transaction_date IS NOT NULL GROUP BY transaction_date
+"""
+
+STREAM_CUSTOMER_UPSERTS_SQL = UPSERT_CUSTOMER_UPDATES_SQL
+
+STREAM_RUN_FAILURES_SQL = """
+SELECT pipeline_name, CAST(started_at AS DATE) AS run_day, CAST(count(*) AS BIGINT) AS runs,
+  CAST(count(*) FILTER (WHERE run_status = 'failed') AS BIGINT) AS failures,
+  CAST(count(*) FILTER (WHERE run_status = 'running') AS BIGINT) AS running,
+  (arg_max({'e': error_message}, (started_at, run_id)) FILTER (WHERE run_status = 'failed')).e AS last_error
+FROM run_log WHERE started_at IS NOT NULL GROUP BY 1, 2
+"""
+
+CUSTOMER_DRILLDOWN_SQL = f"""
+SELECT r.customer_key, r.full_name, r.customer_segment, h.health_status, r.total_spent, r.total_orders,
+  r.recency_days, h.health_score, h.high_churn_risk
+FROM ({RFM_SQL}) r JOIN ({HEALTH_SQL}) h USING (customer_key)
+WHERE r.customer_segment IN ('At Risk', 'Loyal') AND h.health_status IN ('Fair', 'Poor', 'Critical')
+"""
+
+CHURN_RISK_BY_COHORT_SQL = f"""
+SELECT CAST(date_trunc('month', r.first_order_date) AS DATE) AS first_order_month, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE h.high_churn_risk) AS BIGINT) AS churn_flagged,
+  count(*) FILTER (WHERE h.high_churn_risk) / count(*) AS churn_rate,
+  avg(CAST(h.health_score AS DOUBLE)) AS avg_health_score
+FROM ({RFM_SQL}) r JOIN ({HEALTH_SQL}) h USING (customer_key) GROUP BY 1
+"""
+
+NEXT_PURCHASE_DUE_LIST_SQL = f"""
+SELECT m.customer_key, m.full_name, m.email, m.predicted_next_purchase_date, m.avg_days_between_purchases,
+  m.last_transaction_date, r.customer_segment
+FROM ({PURCHASE_METRICS_SQL}) m JOIN ({RFM_SQL}) r USING (customer_key)
+WHERE m.predicted_next_purchase_date BETWEEN DATE '2025-01-01' AND DATE '2025-01-14'
+"""
+
+CUSTOMER_FULL_PROFILE_SQL = f"""
+SELECT d.customer_key, d.full_name, d.email, d.phone, d.city, d.country, d.first_seen_date, d.had_duplicates,
+  r.customer_segment, r.rfm_score, r.total_orders, r.total_spent, r.ltv_predicted, h.health_score, h.health_status,
+  h.high_churn_risk, m.spending_trend, m.predicted_next_purchase_date, m.is_overdue
+FROM ({DIMENSION_SQL}) d LEFT JOIN ({RFM_SQL}) r USING (customer_key) LEFT JOIN ({HEALTH_SQL}) h USING (customer_key)
+LEFT JOIN ({PURCHASE_METRICS_SQL}) m USING (customer_key)
+"""
+
+PURCHASE_QUALITY_PROFILE_SQL = f"""
+WITH dim AS ({DIMENSION_SQL}),
+s AS (
+  SELECT count(*) AS rows, count(*) FILTER (WHERE customer_key IS NULL) AS null_key,
+    count(*) FILTER (WHERE customer_key IS NOT NULL
+                       AND customer_key NOT IN (SELECT customer_key FROM dim)) AS unknown_key,
+    count(*) FILTER (WHERE amount IS NULL) AS null_amount, count(*) FILTER (WHERE amount < 0) AS negative_amount,
+    count(*) FILTER (WHERE amount = 0) AS zero_amount, count(*) FILTER (WHERE transaction_date IS NULL) AS null_date,
+    count(*) FILTER (WHERE transaction_date < DATE '2000-01-01' OR transaction_date > DATE '2025-01-01')
+      AS date_out_of_range,
+    count(*) - count(DISTINCT transaction_id) AS repeated_id_rows,
+    count(*) FILTER (WHERE received_at > CAST(transaction_date AS TIMESTAMP) + INTERVAL 48 HOUR) AS late_rows
+  FROM purchases)
+SELECT metric, CAST(row_count AS BIGINT) AS row_count, row_count / total_rows AS share
+FROM (SELECT rows AS total_rows, * FROM s) UNPIVOT (row_count FOR metric IN (rows, null_key, unknown_key, null_amount,
+  negative_amount, zero_amount, null_date, date_out_of_range, repeated_id_rows, late_rows))
+"""
+
+SAMPLE_VALUES_SQL = """
+WITH s AS (
+  SELECT md5(customer_id) AS h, customer_id, column_name, value
+  FROM customer_records UNPIVOT INCLUDE NULLS (value FOR column_name IN (created_at, email, phone))),
+r AS (SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY h, value NULLS FIRST) AS rk FROM s)
+SELECT column_name, CAST(rk AS INTEGER) AS sample_rank, customer_id, value FROM r WHERE rk <= 5
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -489,4 +643,21 @@ def oracle_queries() -> dict[str, str]:
         "overdue_customers_by_segment": OVERDUE_CUSTOMERS_BY_SEGMENT_SQL,
         "spending_trend_by_segment": SPENDING_TREND_BY_SEGMENT_SQL,
         "retention_curve": RETENTION_CURVE_SQL,
+        "fuzzy_match_customers": FUZZY_SQL,
+        "fuzzy_block_skew_report": FUZZY_BLOCK_SKEW_REPORT_SQL,
+        "upsert_customer_updates": UPSERT_CUSTOMER_UPDATES_SQL,
+        "customer_change_history": CUSTOMER_CHANGE_HISTORY_SQL,
+        "incremental_dimension_refresh": INCREMENTAL_DIMENSION_REFRESH_SQL,
+        "incremental_purchase_rollup": INCREMENTAL_PURCHASE_ROLLUP_SQL,
+        "stream_purchase_ingest": STREAM_PURCHASE_INGEST_SQL,
+        "stream_customer_rollup": STREAM_CUSTOMER_ROLLUP_SQL,
+        "stream_daily_revenue": STREAM_DAILY_REVENUE_SQL,
+        "stream_customer_upserts": STREAM_CUSTOMER_UPSERTS_SQL,
+        "stream_run_failures": STREAM_RUN_FAILURES_SQL,
+        "customer_drilldown": CUSTOMER_DRILLDOWN_SQL,
+        "churn_risk_by_cohort": CHURN_RISK_BY_COHORT_SQL,
+        "next_purchase_due_list": NEXT_PURCHASE_DUE_LIST_SQL,
+        "customer_full_profile": CUSTOMER_FULL_PROFILE_SQL,
+        "purchase_quality_profile": PURCHASE_QUALITY_PROFILE_SQL,
+        "sample_values": SAMPLE_VALUES_SQL,
     }

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clientele.operators import history
+from clientele.operators.reports import arrival_order
 from clientele.sources.publish import new_version
 from clientele.sources.tables import PURCHASE_SCHEMA
 from clientele.streaming.common import (batch_written, file_stream, fresh_locations, read_batches,
@@ -17,7 +18,7 @@ PURCHASE_COLUMNS = [f.name for f in PURCHASE_SCHEMA.fields]
 def first_arrivals(batch: DataFrame) -> DataFrame:
     """One row per transaction id within a micro-batch: its earliest delivery."""
     payload = F.struct(*[F.col(c) for c in PURCHASE_COLUMNS])
-    return batch.groupBy("transaction_id").agg(F.min_by(payload, F.col("received_at")).alias("r")).select("r.*")
+    return batch.groupBy("transaction_id").agg(F.min_by(payload, arrival_order()).alias("r")).select("r.*")
 
 
 class FirstArrivalIngest:
