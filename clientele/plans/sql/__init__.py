@@ -242,8 +242,10 @@ FROM p
 """
 
 
-HEALTH_SQL = f"""
-WITH r AS ({RFM_SQL}),
+def health_sql(rfm_relation: str) -> str:
+    """Health components, capped score, status and churn flag over an RFM relation."""
+    return f"""
+WITH r AS ({rfm_relation}),
 c AS (
   SELECT *,
     CASE WHEN recency_days <= 30 THEN 30 WHEN recency_days <= 60 THEN 25 WHEN recency_days <= 90 THEN 20
@@ -269,6 +271,9 @@ SELECT customer_key, full_name, email, customer_segment, health_score,
 FROM t
 """
 
+
+HEALTH_SQL = health_sql(RFM_SQL)
+
 PURCHASE_METRICS_SQL = f"""
 WITH dim AS ({DIMENSION_SQL}),
 r AS (
@@ -608,6 +613,169 @@ SELECT column_name, CAST(rk AS INTEGER) AS sample_rank, customer_id, value FROM
 """
 
 
+
+SEGMENT_RULES = """CASE
+    WHEN recency_score >= 4 AND frequency_score >= 4 AND monetary_score >= 4 THEN 'VIP'
+    WHEN recency_score >= 4 AND frequency_score >= 3 AND monetary_score >= 3 THEN 'Champion'
+    WHEN frequency_score >= 4 AND monetary_score >= 3 THEN 'Loyal'
+    WHEN recency_score <= 2 AND frequency_score >= 3 AND monetary_score >= 3 THEN 'At Risk'
+    WHEN recency_score >= 4 AND frequency_score <= 2 THEN 'Promising'
+    WHEN recency_score = 3 AND frequency_score = 3 AND monetary_score = 3 THEN 'Need Attention'
+    WHEN recency_score <= 2 AND frequency_score <= 2 AND monetary_score <= 2 THEN 'Lost'
+    WHEN total_orders = 1 AND recency_score >= 4 THEN 'New'
+    ELSE 'Other' END"""
+
+
+def snapshot_rfm_sql(dates: list[str], inclusive: bool) -> str:
+    """RFM of every dimension person at each snapshot date from purchases dated before (or on) it."""
+    values = ", ".join(f"(DATE '{d}')" for d in dates)
+    cmp = "<=" if inclusive else "<"
+    return f"""
+WITH dim AS ({DIMENSION_SQL}),
+dates AS (SELECT * FROM (VALUES {values}) v(x)),
+p AS (SELECT * FROM purchases WHERE customer_key IS NOT NULL AND transaction_date IS NOT NULL),
+roll AS (
+  SELECT x, customer_key, count(*) AS n, sum(amount) AS spent, max(transaction_date) AS last_d
+  FROM dates JOIN p ON p.transaction_date {cmp} dates.x GROUP BY 1, 2),
+m AS (
+  SELECT dates.x, d.customer_key, d.full_name, d.email,
+    CAST(coalesce(roll.n, 0) AS BIGINT) AS total_orders, CAST(coalesce(roll.spent, 0) AS DECIMAL(12,2)) AS total_spent,
+    CAST(coalesce(dates.x - roll.last_d, dates.x - d.first_seen_date) AS INTEGER) AS recency_days
+  FROM dates CROSS JOIN dim d LEFT JOIN roll ON roll.x = dates.x AND roll.customer_key = d.customer_key),
+s AS (
+  SELECT *,
+    CASE WHEN recency_days <= 30 THEN 5 WHEN recency_days <= 60 THEN 4 WHEN recency_days <= 90 THEN 3
+         WHEN recency_days <= 180 THEN 2 ELSE 1 END AS recency_score,
+    ntile(5) OVER (PARTITION BY x ORDER BY total_orders, customer_key) AS frequency_score,
+    ntile(5) OVER (PARTITION BY x ORDER BY total_spent, customer_key) AS monetary_score
+  FROM m)
+SELECT x AS snapshot_date, customer_key, full_name, email, total_orders, total_spent, recency_days,
+  {SEGMENT_RULES} AS customer_segment,
+  CASE WHEN total_orders > 0 THEN {cents_ratio('CAST(total_spent * 100 AS HUGEINT)', 'total_orders')} END
+    AS avg_order_value
+FROM s
+"""
+
+
+def _months(first: str = "2022-02-01", count: int = 36) -> list[str]:
+    y, m = int(first[:4]), int(first[5:7])
+    out = []
+    for _ in range(count):
+        out.append(f"{y:04d}-{m:02d}-01")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+MONTHLY_SEGMENT_SNAPSHOTS_SQL = f"""
+SELECT snapshot_date, customer_segment, CAST(count(*) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE total_orders > 0) AS BIGINT) AS buyers,
+  CAST(sum(total_spent) AS DECIMAL(12,2)) AS total_spent
+FROM ({snapshot_rfm_sql(_months(), inclusive=False)}) GROUP BY 1, 2
+"""
+
+RFM_SEGMENT_MIGRATION_SQL = f"""
+WITH s AS ({snapshot_rfm_sql(["2024-07-01", "2025-01-01"], inclusive=True)}),
+a AS (SELECT * FROM s WHERE snapshot_date = DATE '2024-07-01'),
+b AS (SELECT * FROM s WHERE snapshot_date = DATE '2025-01-01')
+SELECT a.customer_segment AS segment_from, b.customer_segment AS segment_to, CAST(count(*) AS BIGINT) AS customers,
+  CAST(sum(a.total_spent) AS DECIMAL(12,2)) AS revenue_from, CAST(sum(b.total_spent) AS DECIMAL(12,2)) AS revenue_to
+FROM a JOIN b USING (customer_key) GROUP BY 1, 2
+"""
+
+CHURN_RULE_BACKTEST_SQL = f"""
+WITH h AS ({health_sql(snapshot_rfm_sql(["2024-07-01"], inclusive=True))}),
+later AS (SELECT DISTINCT customer_key FROM purchases
+          WHERE transaction_date > DATE '2024-07-01' AND transaction_date <= DATE '2024-07-01' + INTERVAL 180 DAY),
+e AS (SELECT h.high_churn_risk AS predicted_churn, later.customer_key IS NULL AS churned
+      FROM h LEFT JOIN later USING (customer_key) WHERE h.total_orders > 0),
+c AS (SELECT predicted_churn, churned, count(*) AS customers FROM e GROUP BY 1, 2)
+SELECT predicted_churn, churned, CAST(customers AS BIGINT) AS customers,
+  sum(CASE WHEN predicted_churn = churned THEN customers ELSE 0 END) OVER () / sum(customers) OVER () AS accuracy
+FROM c
+"""
+
+INGEST_PURCHASES_SQL = """
+SELECT transaction_id, customer_key, transaction_date, amount, received_at::TIMESTAMP AS received_at
+FROM purchases
+WHERE transaction_id IS NOT NULL AND customer_key IS NOT NULL AND transaction_date IS NOT NULL AND amount IS NOT NULL
+"""
+
+REBUILD_WAREHOUSE_SQL = f"""
+SELECT 'staged' AS relation, CAST(count(*) AS BIGINT) AS row_count FROM ({STAGED_SQL})
+UNION ALL SELECT 'identity', count(*) FROM ({IDENTITY_SQL})
+UNION ALL SELECT 'deduped', count(*) FROM ({DEDUPED_SQL})
+UNION ALL SELECT 'fuzzy', count(*) FROM ({FUZZY_SQL})
+UNION ALL SELECT 'dimension', count(*) FROM ({DIMENSION_SQL})
+UNION ALL SELECT 'rfm', count(*) FROM ({RFM_SQL})
+UNION ALL SELECT 'health', count(*) FROM ({HEALTH_SQL})
+UNION ALL SELECT 'purchase_metrics', count(*) FROM ({PURCHASE_METRICS_SQL})
+UNION ALL SELECT 'cohort_retention', count(*) FROM ({COHORT_RETENTION_SQL})
+"""
+
+EXPORT_MARTS_CSV_SQL = f"""
+SELECT 'dimension' AS mart, CAST(count(*) AS BIGINT) AS row_count FROM ({DIMENSION_SQL})
+UNION ALL SELECT 'rfm', count(*) FROM ({RFM_SQL})
+UNION ALL SELECT 'health', count(*) FROM ({HEALTH_SQL})
+UNION ALL SELECT 'purchase_metrics', count(*) FROM ({PURCHASE_METRICS_SQL})
+UNION ALL SELECT 'cohort_retention', count(*) FROM ({COHORT_RETENTION_SQL})
+"""
+
+
+def _not_null(name: str, relation: str, col: str, where: str = "TRUE") -> str:
+    return f"SELECT '{name}' AS test_name, CAST(count(*) AS BIGINT) AS failures FROM ({relation}) WHERE {where} AND {col} IS NULL"
+
+
+def _unique(name: str, relation: str, col: str) -> str:
+    return (f"SELECT '{name}', CAST(count(*) AS BIGINT) FROM (SELECT {col} FROM ({relation}) WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) > 1)")
+
+
+RUN_QUALITY_TESTS_SQL = "SELECT test_name, failures, CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (" + \
+    "\nUNION ALL ".join([
+        _not_null("staged.not_null.customer_id", STAGED_SQL, "customer_id"),
+        _not_null("staged.not_null.first_name_clean", STAGED_SQL, "first_name_clean"),
+        _not_null("staged.not_null.last_name_clean", STAGED_SQL, "last_name_clean"),
+        _not_null("staged.not_null.created_at_parsed", STAGED_SQL, "created_at_parsed", "created_at_raw IS NOT NULL"),
+        _unique("staged.unique.email_clean", STAGED_SQL, "email_clean"),
+        f"SELECT 'staged.email_format', count(*) FROM ({EMAIL_FORMAT_FAILURES_SQL})",
+        f"SELECT 'staged.date_parsing', count(*) FROM ({DATE_PARSE_FAILURES_SQL})",
+        _not_null("identity.not_null.customer_key", IDENTITY_SQL, "customer_key"),
+        _not_null("deduped.not_null.customer_key", DEDUPED_SQL, "customer_key"),
+        _unique("deduped.unique.customer_key", DEDUPED_SQL, "customer_key"),
+        _not_null("dimension.not_null.customer_key", DIMENSION_SQL, "customer_key"),
+        _not_null("dimension.not_null.full_name", DIMENSION_SQL, "full_name"),
+        _not_null("dimension.not_null.first_seen_date", DIMENSION_SQL, "first_seen_date"),
+        _unique("dimension.unique.customer_key", DIMENSION_SQL, "customer_key"),
+        _not_null("rfm.not_null.customer_key", RFM_SQL, "customer_key"),
+        _not_null("rfm.not_null.rfm_score", RFM_SQL, "rfm_score"),
+        _not_null("rfm.not_null.customer_segment", RFM_SQL, "customer_segment"),
+        _unique("rfm.unique.customer_key", RFM_SQL, "customer_key"),
+        f"SELECT 'rfm.accepted_values.customer_segment', count(*) FROM (SELECT DISTINCT customer_segment FROM ({RFM_SQL}) "
+        "WHERE customer_segment NOT IN ('VIP', 'Champion', 'Loyal', 'At Risk', 'Promising', 'Need Attention', 'Lost', "
+        "'New', 'Other'))",
+    ]) + ")"
+
+
+# Reachability by recursion over record pairs sharing a group: fine for checking small tables.
+IDENTITY_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE
+keyed AS (SELECT customer_id, customer_key, phone_clean FROM ({IDENTITY_SQL})),
+m AS (SELECT customer_id, 'k:' || customer_key AS grp FROM keyed
+      UNION SELECT customer_id, 'p:' || phone_clean FROM keyed
+      WHERE length(regexp_replace(phone_clean, '[^0-9]', '', 'g')) >= 8),
+edges AS (SELECT DISTINCT a.customer_id AS src, b.customer_id AS dst FROM m a JOIN m b USING (grp)),
+reach(src, dst) AS (SELECT src, dst FROM edges UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+labels AS (SELECT src AS customer_id, min(dst) AS component_id FROM reach GROUP BY src),
+pairs AS (SELECT DISTINCT k.customer_id, k.customer_key, l.component_id FROM keyed k JOIN labels l USING (customer_id)),
+sizes AS (SELECT component_id, count(DISTINCT customer_id) AS component_size,
+                 count(DISTINCT customer_key) AS people_merged FROM pairs GROUP BY component_id)
+SELECT p.customer_id, min(p.customer_key) AS customer_key, p.component_id,
+  CAST(any_value(s.component_size) AS BIGINT) AS component_size,
+  CAST(any_value(s.people_merged) AS BIGINT) AS people_merged
+FROM pairs p JOIN sizes s USING (component_id) GROUP BY p.customer_id, p.component_id
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -660,4 +828,12 @@ def oracle_queries() -> dict[str, str]:
         "customer_full_profile": CUSTOMER_FULL_PROFILE_SQL,
         "purchase_quality_profile": PURCHASE_QUALITY_PROFILE_SQL,
         "sample_values": SAMPLE_VALUES_SQL,
+        "monthly_segment_snapshots": MONTHLY_SEGMENT_SNAPSHOTS_SQL,
+        "rfm_segment_migration": RFM_SEGMENT_MIGRATION_SQL,
+        "churn_rule_backtest": CHURN_RULE_BACKTEST_SQL,
+        "ingest_purchases": INGEST_PURCHASES_SQL,
+        "rebuild_warehouse": REBUILD_WAREHOUSE_SQL,
+        "export_marts_csv": EXPORT_MARTS_CSV_SQL,
+        "run_quality_tests": RUN_QUALITY_TESTS_SQL,
+        "identity_graph_components": IDENTITY_GRAPH_COMPONENTS_SQL,
     }
