@@ -37,7 +37,11 @@ def fresh_locations(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether batch ``batch_id`` already has rows in the batch-partitioned folder ``path``."""
+    """Whether batch ``batch_id`` already has rows in ``path``.
+
+    Each file holds one batch, so Parquet statistics on ``batch_id`` let the
+    scan skip every other file.
+    """
     try:
         return spark.read.parquet(path).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
     except Exception:
@@ -45,7 +49,7 @@ def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """Rows of a batch-partitioned folder, optionally only batches below ``below``."""
+    """Rows of a folder written batch by batch (with a ``batch_id`` column), optionally only earlier batches."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     try:
         df = spark.read.schema(full).parquet(path)

@@ -3,7 +3,7 @@ with a daily revenue table and a per-person rollup kept current."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clientele.operators import history
 from clientele.operators.reports import arrival_order
@@ -13,6 +13,8 @@ from clientele.streaming.common import (batch_written, file_stream, fresh_locati
                                         run_to_completion)
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASE_SCHEMA.fields]
+# Stored transactions also carry the id range they are partitioned by.
+STORED_SCHEMA = T.StructType(PURCHASE_SCHEMA.fields + [T.StructField("id_range", T.LongType())])
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
@@ -22,32 +24,42 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 
 
 class FirstArrivalIngest:
-    """foreachBatch handler appending never-seen transactions to a batch-partitioned folder.
+    """foreachBatch handler appending never-seen transactions to the transactions folder.
 
     A batch's rows are kept when their id is absent from earlier batches
-    (an insert-only merge). A replayed batch that was already written is
-    skipped, so restarts never duplicate rows. Handlers in ``after`` are then
-    given the batch id and the batch's new rows.
+    (an insert-only merge). The folder is partitioned by id range; ids are
+    assigned in purchase-time order, so a batch touches few ranges and the
+    check reads only those partitions, not every id ever ingested. A replayed
+    batch that was already written is skipped, so restarts never duplicate
+    rows. Handlers in ``after`` then get the batch's new rows.
     """
 
-    def __init__(self, spark: SparkSession, sink: str, after=()):
-        self.spark, self.sink, self.after = spark, sink, list(after)
+    def __init__(self, spark: SparkSession, sink: str, after=(), id_range_width: int = 10_000_000):
+        self.spark, self.sink, self.after, self.width = spark, sink, list(after), id_range_width
+
+    def _stored(self) -> DataFrame:
+        return read_batches(self.spark, self.sink, STORED_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        candidates = first_arrivals(batch).withColumn(
+            "id_range", F.floor(F.col("transaction_id") / self.width).cast("long")).persist()
+        # One value per id range present in this micro-batch: bounded by the trigger size.
+        ranges = [r[0] for r in candidates.select("id_range").distinct().collect()]
         if not batch_written(self.spark, self.sink, batch_id):
-            candidates = first_arrivals(batch)
-            ids = candidates.select("transaction_id")
-            seen = read_batches(self.spark, self.sink, PURCHASE_SCHEMA, below=batch_id) \
-                .select("transaction_id").join(ids, "transaction_id", "left_semi")
+            seen = self._stored().filter(F.col("id_range").isin(ranges) & (F.col("batch_id") < batch_id)) \
+                .select("transaction_id")
             fresh = candidates.join(seen, "transaction_id", "left_anti")
             fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").partitionBy("batch_id").parquet(self.sink)
-        new_rows = read_batches(self.spark, self.sink, PURCHASE_SCHEMA).filter(F.col("batch_id") == batch_id)
+                .write.mode("append").partitionBy("id_range").parquet(self.sink)
+        # Read again: a DataFrame lists the folder's files when it is created.
+        new_rows = self._stored().filter(F.col("id_range").isin(ranges) & (F.col("batch_id") == batch_id)) \
+            .select(*PURCHASE_COLUMNS)
         for handler in self.after:
-            handler(new_rows.drop("batch_id"), batch_id, self)
+            handler(new_rows, batch_id, self)
+        candidates.unpersist()
 
     def table(self) -> DataFrame:
-        return read_batches(self.spark, self.sink, PURCHASE_SCHEMA).select(*PURCHASE_COLUMNS)
+        return self._stored().select(*PURCHASE_COLUMNS)
 
 
 class VersionedTable:
@@ -86,13 +98,19 @@ def daily_revenue_updater(table: VersionedTable):
         applied, _ = table.latest()
         if batch_id <= applied:
             return
-        days = new_rows.filter(F.col("transaction_date").isNotNull()).select("transaction_date").distinct()
-        touched = ingest.table().join(days, "transaction_date", "left_semi")
+        # The days a micro-batch touches are few; as literals they reach the Parquet
+        # scan, whose statistics skip files of other days.
+        days = [r[0] for r in new_rows.filter(F.col("transaction_date").isNotNull())
+                .select("transaction_date").distinct().collect()]
+        if not days:
+            table.commit(table.current(), batch_id)
+            return
+        touched = ingest.table().filter(F.col("transaction_date").isin(days))
         recomputed = touched.groupBy("transaction_date").agg(
             F.count_distinct("transaction_id").alias("orders"),
             F.sum("amount").cast("decimal(12,2)").alias("revenue"),
             F.count_distinct("customer_key").alias("buyers"))
-        kept = table.current().join(days, "transaction_date", "left_anti")
+        kept = table.current().filter(~F.col("transaction_date").isin(days))
         table.commit(kept.unionByName(recomputed), batch_id)
     return update
 
