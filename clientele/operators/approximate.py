@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from clientele.functions import month_start
 from clientele.operators import cohorts
 
-DISTINCT_RSD = 0.01        # HyperLogLog++ relative standard deviation
+DISTINCT_RSD = 0.005       # HyperLogLog++ relative standard deviation (2^16 registers per group)
 QUANTILE_ACCURACY = 10000  # percentile_approx accuracy (relative error 1/accuracy)
 
 

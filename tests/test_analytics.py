@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from clientele.operators import graph
@@ -69,8 +71,9 @@ def test_churn_model_beats_rule(spark):
     assert model_auc >= 0.6 and model_auc >= _auc(rule)
 
 
-def test_approximate_counts_within_bounds(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approximate_counts_within_bounds(spark, scale):
+    folder = data_dir(scale)
     approx = {r["month"]: r["approx_buyers"] for r in analytics.approx_monthly_buyers(spark, folder).collect()}
     exact = {r["month"]: r["buyers"] for r in reports.monthly_revenue_trend(spark, folder).collect()}
     assert approx.keys() == exact.keys()
@@ -103,3 +106,46 @@ def test_revenue_concentration_matches_sort(spark):
         assert got[p]["top_customers"] == k
         assert got[p]["top_revenue"] == sum(r["total_spent"] for r in ordered[:k])
         assert abs(got[p]["revenue_share"] - float(got[p]["top_revenue"]) / float(total)) < 1e-12
+
+
+def test_spend_quantiles_within_rank_bounds(spark):
+    folder = data_dir("sf0.01")
+    rfm = marts.customer_rfm(spark, folder).select("customer_segment", "total_spent").collect()
+    by_segment = {}
+    for r in rfm:
+        by_segment.setdefault(r["customer_segment"], []).append(r["total_spent"])
+    got = analytics.approx_spend_quantiles_by_segment(spark, folder).collect()
+    last = {}
+    for r in sorted(got, key=lambda r: (r["customer_segment"], r["p"])):
+        values = sorted(by_segment[r["customer_segment"]])
+        n = len(values)
+        assert r["customers"] == n
+        ranks = [i + 1 for i, v in enumerate(values) if v == r["spend_quantile"]]
+        assert ranks and min(abs(k - r["p"] * n) for k in ranks) <= 0.01 * n + 1
+        assert r["spend_quantile"] >= last.get(r["customer_segment"], r["spend_quantile"])
+        last[r["customer_segment"]] = r["spend_quantile"]
+
+
+def test_approx_quintiles_are_monotone_and_consistent(spark):
+    rows = analytics.approx_rfm_quintiles(spark, data_dir("sf0.01")).collect()
+    for measure, score in [("total_orders", "approx_frequency_score"), ("total_spent", "approx_monetary_score")]:
+        by_value = {}
+        for r in rows:
+            by_value.setdefault(r[measure], set()).add(r[score])
+        assert all(len(s) == 1 for s in by_value.values())
+        scores = [next(iter(by_value[v])) for v in sorted(by_value)]
+        assert scores == sorted(scores) and set(scores) <= {1, 2, 3, 4, 5}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_cohorts_within_five_percent(spark, scale):
+    folder = data_dir(scale)
+    exact = {(r["cohort_month"], r["months_since_first"]): r
+             for r in marts.cohort_grid(spark, folder).collect() if r["months_since_first"] is not None}
+    got = analytics.approx_cohort_retention(spark, folder).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        e = exact[(r["cohort_month"], r["months_since_first"])]
+        assert abs(r["approx_cohort_size"] - e["cohort_size"]) <= 0.05 * e["cohort_size"]
+        assert abs(r["approx_active_customers"] - e["active_customers"]) <= 0.05 * e["active_customers"]
+        assert r["cohort_revenue"] == e["cohort_revenue"]
