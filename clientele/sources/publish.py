@@ -58,3 +58,12 @@ def publish_view(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Expose ``df`` lazily as a session view named ``layer_name``."""
     df.createOrReplaceTempView(f"{layer}_{name}")
     return df
+
+
+def publish_relation(df: DataFrame, layer: str, name: str, kind: str = "table") -> DataFrame:
+    """Publish as a stored ``table`` (atomic, versioned) or a lazy ``view``."""
+    if kind == "view":
+        return publish_view(df, layer, name)
+    if kind == "table":
+        return publish(df, layer, name)[0]
+    raise ValueError(f"unknown relation kind {kind!r}; use 'table' or 'view'")
