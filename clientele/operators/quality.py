@@ -184,3 +184,21 @@ def quality_suite(staged: DataFrame, identity: DataFrame, deduped: DataFrame,
     for p in parts[1:]:
         suite = suite.unionByName(p)
     return suite.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+
+
+def date_format_profile(raw: DataFrame) -> DataFrame:
+    """Rows per sign-up date shape and per file, with how many of them parse.
+
+    The shape is the first accepted format whose pattern the text matches,
+    'empty' for '', 'null' for a missing value, else 'other'.
+    """
+    from clientele.functions.dates import DATE_SHAPES
+    created = F.col("created_at")
+    shape = F.when(created.isNull(), "null").when(created == "", "empty")
+    for pattern, fmt, _ in DATE_SHAPES:
+        shape = shape.when(created.rlike(pattern), fmt)
+    shape = shape.otherwise("other")
+    parsed = parse_mixed_date(created).isNotNull()
+    return raw.groupBy("source_file", shape.alias("date_shape")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(parsed).alias("parsed_rows"),
+        F.count_if(~parsed).alias("unparsed_rows"))

@@ -354,3 +354,18 @@ def dedupe_deliveries(tx: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received_at"), F.count(F.lit(1)).alias("delivery_count"),
     ).select("transaction_id", "f.customer_key", "f.transaction_date", "f.amount", "first_received_at",
              "last_received_at", "delivery_count")
+
+
+def segment_revenue_by_month(tx: DataFrame, rfm: DataFrame) -> DataFrame:
+    """Purchases, buyers and revenue per purchase month and the buyer's current segment.
+
+    Purchases are first reduced to one row per (person, month), so the join
+    with the one-row-per-person RFM mart never sees a hot buyer's full history.
+    """
+    monthly = (tx.filter(F.col("customer_key").isNotNull() & F.col("transaction_date").isNotNull())
+               .groupBy("customer_key", month_start(F.col("transaction_date")).alias("month"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").alias("amount")))
+    joined = monthly.join(rfm.select("customer_key", "customer_segment"), "customer_key")
+    return joined.groupBy("month", "customer_segment").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("rows").cast("bigint").alias("purchase_rows"),
+        F.sum("amount").cast(MONEY).alias("revenue"))

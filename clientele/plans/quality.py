@@ -49,3 +49,9 @@ def run_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     dim = identity.customer_dimension(deduped, marts.RUN_TIME)
     rfm_mart = marts.customer_rfm(spark, data_dir, dim=dim)
     return quality.quality_suite(staged, identity.rank_identity_records(keyed), deduped, dim, rfm_mart)
+
+
+def signup_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-up date shapes per landed file (export and change files) and how many parse."""
+    raw = tables.customer_records(spark, data_dir).unionByName(tables.customer_updates(spark, data_dir))
+    return quality.date_format_profile(raw)

@@ -136,3 +136,8 @@ def late_purchase_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_purchase_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated deliveries of a purchase collapsed to its first arrival."""
     return reports.dedupe_deliveries(tables.purchases(spark, data_dir))
+
+
+def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly purchases, buyers and revenue split by each buyer's current RFM segment."""
+    return reports.segment_revenue_by_month(tables.purchases(spark, data_dir), _rfm(spark, data_dir))

@@ -776,6 +776,34 @@ FROM pairs p JOIN sizes s USING (component_id) GROUP BY p.customer_id, p.compone
 """
 
 
+SEGMENT_REVENUE_BY_MONTH_SQL = f"""
+WITH m AS (SELECT customer_key, CAST(date_trunc('month', transaction_date) AS DATE) AS month, count(*) AS n,
+                  sum(amount) AS amount
+           FROM purchases WHERE customer_key IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT m.month, r.customer_segment, CAST(count(*) AS BIGINT) AS buyers, CAST(sum(m.n) AS BIGINT) AS purchase_rows,
+  CAST(sum(m.amount) AS DECIMAL(12,2)) AS revenue
+FROM m JOIN ({RFM_SQL}) r USING (customer_key) GROUP BY 1, 2
+"""
+
+SIGNUP_DATE_FORMAT_PROFILE_SQL = f"""
+WITH raw AS (SELECT * FROM customer_records UNION ALL SELECT * FROM customer_updates),
+t AS (
+  SELECT source_file,
+    CASE WHEN created_at IS NULL THEN 'null' WHEN created_at = '' THEN 'empty'
+         WHEN regexp_full_match(created_at, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN 'yyyy-MM-dd'
+         WHEN regexp_full_match(created_at, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN 'dd/MM/yyyy'
+         WHEN regexp_full_match(created_at, '\\d{{2}}-\\d{{2}}-\\d{{4}}') THEN 'MM-dd-yyyy'
+         WHEN regexp_full_match(created_at, '\\d{{4}}/\\d{{2}}/\\d{{2}}( .*)?', 's') THEN 'yyyy/MM/dd'
+         ELSE 'other' END AS date_shape,
+    ({PARSED_DATE.format(c='created_at')}) IS NOT NULL AS parsed
+  FROM raw)
+SELECT source_file, date_shape, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE parsed) AS BIGINT) AS parsed_rows,
+  CAST(count(*) FILTER (WHERE NOT parsed) AS BIGINT) AS unparsed_rows
+FROM t GROUP BY 1, 2
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -836,4 +864,6 @@ def oracle_queries() -> dict[str, str]:
         "export_marts_csv": EXPORT_MARTS_CSV_SQL,
         "run_quality_tests": RUN_QUALITY_TESTS_SQL,
         "identity_graph_components": IDENTITY_GRAPH_COMPONENTS_SQL,
+        "segment_revenue_by_month": SEGMENT_REVENUE_BY_MONTH_SQL,
+        "signup_date_format_profile": SIGNUP_DATE_FORMAT_PROFILE_SQL,
     }
