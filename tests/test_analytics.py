@@ -149,3 +149,23 @@ def test_approx_cohorts_within_five_percent(spark, scale):
         assert abs(r["approx_cohort_size"] - e["cohort_size"]) <= 0.05 * e["cohort_size"]
         assert abs(r["approx_active_customers"] - e["active_customers"]) <= 0.05 * e["active_customers"]
         assert r["cohort_revenue"] == e["cohort_revenue"]
+
+
+def test_rfm_clusters_are_consistent_and_repeatable(spark):
+    folder = data_dir("sf0.01")
+    rows = analytics.rfm_cluster_segments(spark, folder).collect()
+    people = marts.customer_rfm(spark, folder).count()
+    assert len(rows) == people == len({r["customer_key"] for r in rows})
+    clusters = {}
+    for r in rows:
+        clusters.setdefault(r["cluster"], []).append(r)
+    assert set(clusters) == {1, 2, 3, 4, 5}
+    means = []
+    for c, members in sorted(clusters.items()):
+        assert all(m["cluster_customers"] == len(members) for m in members)
+        mean = sum(float(m["total_spent"]) for m in members) / len(members)
+        assert abs(members[0]["cluster_avg_spent"] - mean) < 1e-6
+        means.append(mean)
+    assert means == sorted(means)
+    again = {r["customer_key"]: r["cluster"] for r in analytics.rfm_cluster_segments(spark, folder).collect()}
+    assert again == {r["customer_key"]: r["cluster"] for r in rows}
