@@ -21,18 +21,32 @@ def _snapshot_array(snapshot_dates: Sequence[date]):
     return F.array(*[F.lit(d).cast("date") for d in sorted(set(snapshot_dates))])
 
 
+def _first_snapshot_index(d: F.Column, dates: list[date], inclusive: bool) -> F.Column:
+    """1-based index of the first snapshot a purchase dated ``d`` counts for (NULL if none).
+
+    A CASE chain over the (few, sorted) snapshot dates: code-generated,
+    unlike a higher-order filter over an array.
+    """
+    expr = None
+    for i, x in enumerate(dates, start=1):
+        cond = d <= F.lit(x) if inclusive else d < F.lit(x)
+        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+    return expr
+
+
 def snapshot_rollups(tx: DataFrame, snapshot_dates: Sequence[date], inclusive: bool) -> DataFrame:
     """Per (snapshot_date, customer_key): purchases dated before (or on, if ``inclusive``) the date."""
-    snaps = _snapshot_array(snapshot_dates)
+    dates = sorted(set(snapshot_dates))
+    snaps = _snapshot_array(dates)
     d = F.col("transaction_date")
-    first = F.try_element_at(F.filter(snaps, (lambda x: x >= d) if inclusive else (lambda x: x > d)), F.lit(1))
     dated = tx.filter(F.col("customer_key").isNotNull() & d.isNotNull())
-    bucketed = dated.withColumn("_first", first).filter(F.col("_first").isNotNull()).groupBy(
-        "customer_key", "_first").agg(
+    bucketed = dated.withColumn("_first", _first_snapshot_index(d, dates, inclusive)) \
+        .filter(F.col("_first").isNotNull()).groupBy("customer_key", "_first").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("spent"),
         F.min(d).alias("first_order_date"), F.max(d).alias("last_order_date"))
+    later = F.slice(snaps, F.col("_first"), F.lit(len(dates)) - F.col("_first") + 1)
     fanned = bucketed.select(
-        "customer_key", F.explode(F.filter(snaps, lambda x: x >= F.col("_first"))).alias("snapshot_date"),
+        "customer_key", F.explode(later).alias("snapshot_date"),
         "orders", "spent", "first_order_date", "last_order_date")
     return fanned.groupBy("snapshot_date", "customer_key").agg(
         F.sum("orders").alias("total_orders"), F.sum("spent").alias("total_spent"),
