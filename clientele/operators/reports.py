@@ -369,3 +369,29 @@ def segment_revenue_by_month(tx: DataFrame, rfm: DataFrame) -> DataFrame:
     return joined.groupBy("month", "customer_segment").agg(
         F.count(F.lit(1)).alias("buyers"), F.sum("rows").cast("bigint").alias("purchase_rows"),
         F.sum("amount").cast(MONEY).alias("revenue"))
+
+
+def duplicate_conflicts(keyed: DataFrame) -> DataFrame:
+    """People whose merged records disagree on phone, first or last name, or sign-up date.
+
+    Distinct values are counted per person key over the clean values, so
+    identical repeated lines never look like a conflict.
+    """
+    counts = keyed.groupBy("customer_key").agg(
+        F.count(F.lit(1)).alias("duplicate_count"),
+        F.count_distinct("phone_clean").alias("phones"),
+        F.count_distinct("first_name_clean").alias("first_names"),
+        F.count_distinct("last_name_clean").alias("last_names"),
+        F.count_distinct("created_at_parsed").alias("signup_dates"))
+    conflict = (F.col("phones") > 1) | (F.col("first_names") > 1) | (F.col("last_names") > 1) | \
+        (F.col("signup_dates") > 1)
+    return counts.filter((F.col("duplicate_count") > 1) & conflict)
+
+
+def email_domains(deduped: DataFrame) -> DataFrame:
+    """Resolved people per email domain (text after the last '@'), with malformed and merged counts."""
+    email = F.col("email_clean")
+    return deduped.filter(email.isNotNull()).groupBy(F.substring_index(email, "@", -1).alias("domain")).agg(
+        F.count(F.lit(1)).alias("people"),
+        F.count_if(~email.contains(".")).alias("malformed"),
+        F.count_if(F.col("was_duplicate")).alias("people_with_duplicates"))

@@ -141,3 +141,13 @@ def dedupe_purchase_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly purchases, buyers and revenue split by each buyer's current RFM segment."""
     return reports.segment_revenue_by_month(tables.purchases(spark, data_dir), _rfm(spark, data_dir))
+
+
+def duplicate_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People whose merged records disagree, for stewards to review before trusting golden records."""
+    return reports.duplicate_conflicts(identity.keyed_records(marts.stage_customers(spark, data_dir)))
+
+
+def email_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved people per email domain, with malformed addresses and merged duplicates."""
+    return reports.email_domains(marts.dedupe_customers(spark, data_dir))

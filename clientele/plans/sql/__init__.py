@@ -804,6 +804,24 @@ FROM t GROUP BY 1, 2
 """
 
 
+DUPLICATE_CONFLICT_REPORT_SQL = f"""
+SELECT customer_key, CAST(count(*) AS BIGINT) AS duplicate_count,
+  CAST(count(DISTINCT phone_clean) AS BIGINT) AS phones, CAST(count(DISTINCT first_name_clean) AS BIGINT) AS first_names,
+  CAST(count(DISTINCT last_name_clean) AS BIGINT) AS last_names,
+  CAST(count(DISTINCT created_at_parsed) AS BIGINT) AS signup_dates
+FROM ({IDENTITY_SQL}) GROUP BY customer_key
+HAVING count(*) > 1 AND (count(DISTINCT phone_clean) > 1 OR count(DISTINCT first_name_clean) > 1
+  OR count(DISTINCT last_name_clean) > 1 OR count(DISTINCT created_at_parsed) > 1)
+"""
+
+EMAIL_DOMAIN_SUMMARY_SQL = f"""
+SELECT split_part(email_clean, '@', -1) AS domain, CAST(count(*) AS BIGINT) AS people,
+  CAST(count(*) FILTER (WHERE strpos(email_clean, '.') = 0) AS BIGINT) AS malformed,
+  CAST(count(*) FILTER (WHERE was_duplicate) AS BIGINT) AS people_with_duplicates
+FROM ({DEDUPED_SQL}) WHERE email_clean IS NOT NULL GROUP BY 1
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -866,4 +884,6 @@ def oracle_queries() -> dict[str, str]:
         "identity_graph_components": IDENTITY_GRAPH_COMPONENTS_SQL,
         "segment_revenue_by_month": SEGMENT_REVENUE_BY_MONTH_SQL,
         "signup_date_format_profile": SIGNUP_DATE_FORMAT_PROFILE_SQL,
+        "duplicate_conflict_report": DUPLICATE_CONFLICT_REPORT_SQL,
+        "email_domain_summary": EMAIL_DOMAIN_SUMMARY_SQL,
     }
