@@ -822,6 +822,22 @@ FROM ({DEDUPED_SQL}) WHERE email_clean IS NOT NULL GROUP BY 1
 """
 
 
+REVENUE_CONCENTRATION_SQL = f"""
+WITH r AS (SELECT total_spent, row_number() OVER (ORDER BY total_spent DESC, customer_key) AS pos,
+                  count(*) OVER () AS n, sum(total_spent) OVER () AS total
+           FROM ({RFM_SQL})),
+p AS (SELECT unnest([1, 5, 10, 20, 50]) AS top_percent)
+SELECT CAST(p.top_percent AS INTEGER) AS top_percent, CAST(ceil(p.top_percent * any_value(r.n) / 100.0) AS BIGINT)
+    AS top_customers,
+  CAST(coalesce(sum(r.total_spent) FILTER (WHERE r.pos <= ceil(p.top_percent * r.n / 100.0)), 0) AS DECIMAL(12,2))
+    AS top_revenue,
+  CASE WHEN any_value(r.total) <> 0 THEN CAST(coalesce(sum(r.total_spent) FILTER (
+    WHERE r.pos <= ceil(p.top_percent * r.n / 100.0)), 0) AS DOUBLE) / CAST(any_value(r.total) AS DOUBLE) END
+    AS revenue_share
+FROM p, r GROUP BY p.top_percent
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -886,4 +902,5 @@ def oracle_queries() -> dict[str, str]:
         "signup_date_format_profile": SIGNUP_DATE_FORMAT_PROFILE_SQL,
         "duplicate_conflict_report": DUPLICATE_CONFLICT_REPORT_SQL,
         "email_domain_summary": EMAIL_DOMAIN_SUMMARY_SQL,
+        "revenue_concentration": REVENUE_CONCENTRATION_SQL,
     }
