@@ -278,7 +278,8 @@ PURCHASE_METRICS_SQL = f"""
 WITH dim AS ({DIMENSION_SQL}),
 r AS (
   SELECT customer_key, amount, transaction_date,
-    row_number() OVER (PARTITION BY customer_key ORDER BY transaction_date ASC NULLS LAST, transaction_id) AS rn,
+    row_number() OVER (PARTITION BY customer_key ORDER BY transaction_date ASC NULLS LAST, transaction_id,
+                       amount ASC NULLS LAST) AS rn,
     count(*) OVER (PARTITION BY customer_key) AS cnt
   FROM purchases WHERE customer_key IS NOT NULL),
 s AS (

@@ -46,3 +46,16 @@ def test_no_single_partition_exchange(spark):
     df = spark.createDataFrame(_rows(200), "k string, v int, id int")
     plan = ordered_positions(df, [F.col("v").asc(), F.col("id").asc()], "p")._jdf.queryExecution().toString()
     assert "SinglePartition" not in plan
+
+
+def test_trend_split_days_agree_on_both_paths(spark, monkeypatch):
+    import os
+
+    from clientele.operators import purchases
+    from clientele.sources import tables
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    tx = tables.purchases(spark, folder)
+    windowed = sorted(purchases.half_sums(tx).collect())
+    monkeypatch.setattr(purchases, "WINDOW_ROW_BOUND", 1)
+    distributed = sorted(purchases.half_sums(tx).collect())
+    assert windowed == distributed and len(windowed) > 0
