@@ -13,18 +13,24 @@ def _rows(n, seed=7):
     return [("hot" if rng.random() < 0.33 else f"k{rng.randrange(50)}", rng.randrange(20), i) for i in range(n)]
 
 
-def test_rank_within_groups_matches_row_number(spark):
+import pytest
+
+
+@pytest.mark.parametrize("bound", [1_000_000, 100, 1])
+def test_rank_within_groups_matches_row_number(spark, bound):
     df = spark.createDataFrame(_rows(3000), "k string, v int, id int").repartition(7)
     order = [F.col("v").asc(), F.col("id").asc()]
-    ours = rank_within_groups(df, ["k"], order, name="r", group_size="n")
+    ours = rank_within_groups(df, ["k"], order, name="r", group_size="n", window_row_bound=bound)
     expected = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order))) \
         .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("k")))
     assert sorted(ours.select("id", "r", "n").collect()) == sorted(expected.select("id", "r", "n").collect())
 
 
-def test_null_group_keys_rank_together(spark):
+@pytest.mark.parametrize("bound", [1_000_000, 1])
+def test_null_group_keys_rank_together(spark, bound):
     df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "k string, v int")
-    got = {(r["k"], r["v"]): r["r"] for r in rank_within_groups(df, ["k"], [F.col("v").asc()], "r").collect()}
+    got = {(r["k"], r["v"]): r["r"]
+           for r in rank_within_groups(df, ["k"], [F.col("v").asc()], "r", window_row_bound=bound).collect()}
     assert got == {(None, 1): 1, (None, 3): 2, ("a", 2): 1}
 
 
@@ -56,6 +62,8 @@ def test_trend_split_days_agree_on_both_paths(spark, monkeypatch):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     tx = tables.purchases(spark, folder)
     windowed = sorted(purchases.half_sums(tx).collect())
-    monkeypatch.setattr(purchases, "WINDOW_ROW_BOUND", 1)
+    from clientele.operators import ranking
+    monkeypatch.setattr(ranking, "WINDOW_ROW_BOUND", 1)
+    monkeypatch.setattr(ranking.rank_within_groups, "__defaults__", ("rank", None, 1))
     distributed = sorted(purchases.half_sums(tx).collect())
     assert windowed == distributed and len(windowed) > 0
