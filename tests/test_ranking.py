@@ -61,9 +61,10 @@ def test_trend_split_days_agree_on_both_paths(spark, monkeypatch):
     from clientele.sources import tables
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     tx = tables.purchases(spark, folder)
-    windowed = sorted(purchases.half_sums(tx).collect())
+    days = purchases.daily_purchase_totals(tx)
+    windowed = sorted(purchases.half_sums(tx, days).collect())
     from clientele.operators import ranking
     monkeypatch.setattr(ranking, "WINDOW_ROW_BOUND", 1)
     monkeypatch.setattr(ranking.rank_within_groups, "__defaults__", ("rank", None, 1))
-    distributed = sorted(purchases.half_sums(tx).collect())
+    distributed = sorted(purchases.half_sums(tx, days).collect())
     assert windowed == distributed and len(windowed) > 0
