@@ -26,14 +26,26 @@ def memberships(identity: DataFrame) -> DataFrame:
     return by_key.unionByName(by_phone).distinct()
 
 
-def connected_components(members: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node id of its component."""
+def _jump(labels: DataFrame) -> DataFrame:
+    """Replace each label by the smaller of it and its own label (pointer jumping)."""
+    target = labels.select(F.col("customer_id").alias("_node"), F.col("label").alias("_next"))
+    return labels.join(target, F.col("label") == F.col("_node"), "left").select(
+        "customer_id", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
+
+
+def connected_components(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Label every node with the smallest node id of its component.
+
+    Each round spreads labels one hop through the groups and then jumps
+    each label to its own label, so long chains of linked records converge
+    in about log-many rounds.
+    """
     labels = stable(members.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
     members = stable(members)
     for _ in range(max_rounds):
         group_labels = members.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("glabel"))
         new = members.join(group_labels, "grp").groupBy("customer_id").agg(F.min("glabel").alias("label"))
-        new = stable(new)
+        new = stable(_jump(new))
         changed = new.join(labels.withColumnRenamed("label", "old"), "customer_id") \
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new

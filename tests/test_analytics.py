@@ -169,3 +169,11 @@ def test_rfm_clusters_are_consistent_and_repeatable(spark):
     assert means == sorted(means)
     again = {r["customer_key"]: r["cluster"] for r in analytics.rfm_cluster_segments(spark, folder).collect()}
     assert again == {r["customer_key"]: r["cluster"] for r in rows}
+
+
+def test_components_follow_long_chains(spark):
+    # A made-up chain of 40 records, each linked to the next by an alternating shared group.
+    rows = [(f"n{i:03d}", f"g{i // 2}" if i % 2 == 0 else f"h{(i - 1) // 2}") for i in range(40)]
+    rows += [(f"n{i:03d}", f"h{i // 2}" if i % 2 == 0 else f"g{(i + 1) // 2}") for i in range(40)]
+    labels = graph.connected_components(spark.createDataFrame(rows, "customer_id string, grp string").distinct())
+    assert {r["label"] for r in labels.collect()} == {"n000"}
