@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: UTC wall-clock for timestamps,
 # adaptive execution (runtime broadcast of small join sides, coalescing of
-# small shuffle partitions, splitting of skewed join partitions) and ANSI
-# arithmetic so silent overflows become errors.
+# small shuffle partitions, splitting of skewed join partitions), ANSI
+# arithmetic so silent overflows become errors, and removal of checkpoint
+# files once the data they hold is no longer referenced.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
