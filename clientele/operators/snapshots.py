@@ -67,9 +67,11 @@ def rfm_snapshots(dim: DataFrame, tx: DataFrame, snapshot_dates: Sequence[date],
         .cast("int").alias("recency_days"),
         "first_order_date", "last_order_date")
     scored = rfm.recency_scores(measures)
+    # Every snapshot holds each person once, so no group is larger than the dimension.
+    people = dim.count()
     for measure, score in {"total_orders": "frequency_score", "total_spent": "monetary_score"}.items():
         scored = rank_within_groups(scored, ["snapshot_date"], [F.col(measure).asc(), F.col("customer_key").asc()],
-                                    name="_pos", group_size="_n")
+                                    name="_pos", group_size="_n", largest_group=people)
         scored = scored.withColumn(score, equal_tiles(F.col("_pos"), F.col("_n"))).drop("_pos", "_n")
     return rfm.lifetime_value(rfm.rfm_segments(scored))
 

@@ -65,6 +65,14 @@ def test_trend_split_days_agree_on_both_paths(spark, monkeypatch):
     windowed = sorted(purchases.half_sums(tx, days).collect())
     from clientele.operators import ranking
     monkeypatch.setattr(ranking, "WINDOW_ROW_BOUND", 1)
-    monkeypatch.setattr(ranking.rank_within_groups, "__defaults__", ("rank", None, 1))
+    monkeypatch.setattr(ranking.rank_within_groups, "__defaults__", ("rank", None, 1, None))
     distributed = sorted(purchases.half_sums(tx, days).collect())
     assert windowed == distributed and len(windowed) > 0
+
+
+def test_known_group_bound_skips_the_size_pass(spark):
+    df = spark.createDataFrame(_rows(500), "k string, v int, id int")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    hinted = rank_within_groups(df, ["k"], order, "r", "n", largest_group=500)
+    counted = rank_within_groups(df, ["k"], order, "r", "n")
+    assert sorted(hinted.collect()) == sorted(counted.collect())
