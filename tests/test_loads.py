@@ -126,3 +126,20 @@ def test_stream_matches_batch_dedupe(spark):
     batch = reports.dedupe_purchase_deliveries(spark, folder).select(
         "transaction_id", "customer_key", "transaction_date", "amount", F.col("first_received_at").alias("received_at"))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_purchase_ingest_quarantines_unusable_rows(spark):
+    folder = data_dir("odd")
+    log = tempfile.mkdtemp(prefix="log-")
+    accepted = ingest.ingest_purchases(spark, folder, run_log_location=log)
+    quarantined = spark.table("raw.transactions_quarantine")
+    source = tables.purchases(spark, folder)
+    assert accepted.count() + quarantined.count() == source.count()
+    assert accepted.filter(" OR ".join(f"{c} IS NULL" for c in ingest.REQUIRED_PURCHASE_COLUMNS)).count() == 0
+    reasons = {r["reject_reason"] for r in quarantined.select("reject_reason").distinct().collect()}
+    assert reasons and reasons <= {f"null_{c}" for c in ingest.REQUIRED_PURCHASE_COLUMNS}
+    first_null = quarantined.filter(F.col("customer_key").isNull() & F.col("transaction_date").isNull())
+    assert {r[0] for r in first_null.select("reject_reason").distinct().collect()} <= {"null_transaction_id", "null_customer_key"}
+    (run,) = read_run_log(spark, log).collect()
+    assert (run["pipeline_name"], run["run_status"], run["rows_inserted"]) == (
+        "ingest_transactions", "success", accepted.count())
