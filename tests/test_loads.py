@@ -14,7 +14,7 @@ from clientele.sources import tables
 from clientele.sources.csv import export_csv, read_export
 from clientele.sources.publish import publish
 from clientele.sources.runlog import read_run_log
-from clientele.sources.tables import CUSTOMER_SCHEMA, CUSTOMER_TEXT_COLUMNS, PURCHASE_SCHEMA
+from clientele.sources.tables import CUSTOMER_TEXT_COLUMNS, PURCHASE_SCHEMA
 from clientele.streaming import purchases as stream_purchases
 from tests.conftest import data_dir
 

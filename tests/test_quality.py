@@ -1,7 +1,6 @@
 """Every check must be seen failing on bad input, and passing on clean input."""
 
 from datetime import date, datetime
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
