@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from clientele.functions import month_start
+from clientele.functions import month_start, rounded_ratio
 from clientele.operators.ranking import ordered_positions
 
 MONEY = "decimal(12,2)"
@@ -395,3 +395,19 @@ def email_domains(deduped: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("people"),
         F.count_if(~email.contains(".")).alias("malformed"),
         F.count_if(F.col("was_duplicate")).alias("people_with_duplicates"))
+
+
+def cohort_ltv_curve(retention: DataFrame) -> DataFrame:
+    """Cumulative revenue per cohort member by whole months since first purchase.
+
+    Runs over the cohort grid (one row per cohort month and offset), so the
+    per-cohort running total is a window over a small table.
+    """
+    dated = retention.filter(F.col("months_since_first").isNotNull())
+    running = Window.partitionBy("cohort_month").orderBy("months_since_first").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cumulative = F.sum(F.coalesce(F.col("cohort_revenue"), F.lit(0))).over(running)
+    return dated.select(
+        "cohort_month", "months_since_first", "cohort_size", "cohort_revenue",
+        cumulative.cast(MONEY).alias("cumulative_revenue"),
+        rounded_ratio(cumulative, F.col("cohort_size")).alias("cumulative_revenue_per_customer"))

@@ -151,3 +151,8 @@ def duplicate_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def email_domain_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolved people per email domain, with malformed addresses and merged duplicates."""
     return reports.email_domains(marts.dedupe_customers(spark, data_dir))
+
+
+def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative revenue per cohort member as each acquisition cohort ages."""
+    return reports.cohort_ltv_curve(marts.cohort_grid(spark, data_dir))

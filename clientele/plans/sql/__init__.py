@@ -839,6 +839,17 @@ FROM p, r GROUP BY p.top_percent
 """
 
 
+COHORT_LTV_CURVE_SQL = f"""
+WITH g AS ({COHORT_RETENTION_SQL}),
+c AS (SELECT *, sum(coalesce(cohort_revenue, 0)) OVER (PARTITION BY cohort_month ORDER BY months_since_first
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM g WHERE months_since_first IS NOT NULL)
+SELECT cohort_month, months_since_first, cohort_size, cohort_revenue, CAST(cum AS DECIMAL(12,2)) AS cumulative_revenue,
+  {cents_ratio('CAST(cum * 100 AS HUGEINT)', 'cohort_size')} AS cumulative_revenue_per_customer
+FROM c
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -904,4 +915,5 @@ def oracle_queries() -> dict[str, str]:
         "duplicate_conflict_report": DUPLICATE_CONFLICT_REPORT_SQL,
         "email_domain_summary": EMAIL_DOMAIN_SUMMARY_SQL,
         "revenue_concentration": REVENUE_CONCENTRATION_SQL,
+        "cohort_ltv_curve": COHORT_LTV_CURVE_SQL,
     }
