@@ -24,3 +24,11 @@ def test_purchase_scan_is_pruned(spark):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "received_at" not in scan and "transaction_id" not in scan
     assert "isnotnull(transaction_date" in scan
+
+
+def test_sample_is_limited_before_the_shuffle(spark):
+    from clientele.plans import quality
+    plan = _plan(quality.sample_values(spark, data_dir("sf0.001")))
+    lines = plan.splitlines()
+    exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in lines[exchange:])
