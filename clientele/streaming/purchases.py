@@ -119,20 +119,80 @@ ROLLUP_SCHEMA = ("customer_key string, total_orders bigint, total_spent decimal(
                  "last_order_date date, last_received_at timestamp")
 
 
-def customer_rollup_updater(table: VersionedTable):
-    """Merge a batch's new transactions into the per-person rollup exactly once."""
+class BucketedTable:
+    """A keyed table stored as hash buckets of the key; a commit rewrites only the buckets it touches.
+
+    A ledger records, per micro-batch, the folder now holding each rewritten
+    bucket; the current table is the latest folder of every bucket. Commits
+    are idempotent by batch id.
+    """
+
+    LEDGER_SCHEMA = "batch_id bigint, bucket int, path string"
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 64):
+        self.spark, self.root, self.schema, self.key, self.buckets = spark, root, schema, key, buckets
+
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _ledger(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
+        except Exception:
+            return self.spark.createDataFrame([], self.LEDGER_SCHEMA)
+
+    def latest_batch(self) -> int:
+        value = self._ledger().agg(F.max("batch_id")).first()[0]
+        return -1 if value is None else value
+
+    def _paths(self, buckets=None) -> list[str]:
+        ledger = self._ledger()
+        if buckets is not None:
+            ledger = ledger.filter(F.col("bucket").isin(list(buckets)))
+        # One row per bucket: at most ``buckets`` paths reach the driver.
+        latest = ledger.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
+        return [r["path"] for r in latest.collect()]
+
+    def read(self, buckets=None) -> DataFrame:
+        paths = self._paths(buckets)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return self.read()
+
+    def commit(self, rows: DataFrame, buckets: list[int], batch_id: int) -> None:
+        version = f"{self.root}/version={new_version()}"
+        rows.withColumn("_bucket", self.bucket_of()).write.mode("errorifexists").partitionBy("_bucket").parquet(version)
+        entries = [(batch_id, b, f"{version}/_bucket={b}") for b in buckets]
+        self.spark.createDataFrame(entries, self.LEDGER_SCHEMA).coalesce(1) \
+            .write.mode("append").parquet(f"{self.root}/ledger")
+
+
+def customer_rollup_updater(table: BucketedTable):
+    """Merge a batch's new transactions into the per-person rollup exactly once.
+
+    Only the key buckets that the batch's buyers fall in are read, merged
+    and rewritten.
+    """
     def update(new_rows: DataFrame, batch_id: int, ingest: FirstArrivalIngest) -> None:
-        applied, _ = table.latest()
-        if batch_id <= applied:
+        if batch_id <= table.latest_batch():
             return
-        table.commit(history.merge_rollups(table.current(), history.rollup_batch(new_rows)), batch_id)
+        batch = history.rollup_batch(new_rows).withColumn("_bucket", table.bucket_of()).persist()
+        # One value per touched bucket: at most the bucket count.
+        buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
+        if buckets:
+            merged = history.merge_rollups(table.read(buckets), batch.drop("_bucket"))
+            table.commit(merged, buckets, batch_id)
+        batch.unpersist()
     return update
 
 
-def _run(spark: SparkSession, source_dir: str, job: str, derived: dict[str, tuple[str, object]],
+def _run(spark: SparkSession, source_dir: str, job: str, derived: dict[str, tuple[object, object]],
          file_glob: str | None, max_files_per_trigger: int | None):
     checkpoint, out = fresh_locations(spark, job)
-    tables = {name: VersionedTable(spark, f"{out}/{name}", schema) for name, (schema, _) in derived.items()}
+    tables = {name: make(f"{out}/{name}") for name, (make, _) in derived.items()}
     ingest = FirstArrivalIngest(spark, f"{out}/transactions",
                                 after=[maker(tables[name]) for name, (_, maker) in derived.items()])
     stream = file_stream(spark, source_dir, PURCHASE_SCHEMA, file_glob, max_files_per_trigger)
@@ -150,7 +210,8 @@ def stream_purchase_ingest(spark: SparkSession, data_dir: str, file_glob: str |
 def stream_daily_revenue(spark: SparkSession, data_dir: str, file_glob: str | None = "purchases.parquet",
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue per purchase day over de-duplicated events, updated per micro-batch."""
-    _, tables = _run(spark, data_dir, "daily_revenue", {"daily": (DAILY_SCHEMA, daily_revenue_updater)},
+    _, tables = _run(spark, data_dir, "daily_revenue",
+                     {"daily": (lambda root: VersionedTable(spark, root, DAILY_SCHEMA), daily_revenue_updater)},
                      file_glob, max_files_per_trigger)
     return tables["daily"].current()
 
@@ -158,6 +219,8 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, file_glob: str | No
 def stream_customer_rollup(spark: SparkSession, data_dir: str, file_glob: str | None = "purchases.parquet",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-person purchase rollup over de-duplicated events, updated per micro-batch."""
-    _, tables = _run(spark, data_dir, "customer_rollup", {"rollup": (ROLLUP_SCHEMA, customer_rollup_updater)},
+    _, tables = _run(spark, data_dir, "customer_rollup",
+                     {"rollup": (lambda root: BucketedTable(spark, root, ROLLUP_SCHEMA, "customer_key"),
+                                 customer_rollup_updater)},
                      file_glob, max_files_per_trigger)
     return tables["rollup"].current()

@@ -143,3 +143,27 @@ def test_purchase_ingest_quarantines_unusable_rows(spark):
     (run,) = read_run_log(spark, log).collect()
     assert (run["pipeline_name"], run["run_status"], run["rows_inserted"]) == (
         "ingest_transactions", "success", accepted.count())
+
+
+def test_multi_batch_streams_match_batch_results(spark):
+    from clientele.operators import reports
+    scratch, folder = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="events-")
+    tx = tables.purchases(spark, data_dir("sf0.001"))
+    month = F.date_format("received_at", "yyyyMM")
+    months = sorted(r[0] for r in tx.select(month).distinct().collect())
+    slices = [month == m for m in months[:6]] + [month > months[5]]
+    for i, cond in enumerate(slices):
+        tx.filter(cond).coalesce(1).write.parquet(f"{scratch}/{i:02d}")
+        (part,) = [p for p in os.listdir(f"{scratch}/{i:02d}") if p.endswith(".parquet")]
+        os.rename(f"{scratch}/{i:02d}/{part}", f"{folder}/events_{i:02d}.parquet")
+    firsts = reports.dedupe_deliveries(tx).select(
+        "transaction_id", "customer_key", "transaction_date", "amount", F.col("first_received_at").alias("received_at"))
+    expected_rollup = history.rollup_batch(firsts).withColumn(
+        "total_spent", F.coalesce("total_spent", F.lit(0)).cast("decimal(12,2)"))
+    rollup = stream_purchases.stream_customer_rollup(spark, folder, "*.parquet", max_files_per_trigger=1)
+    assert sorted(rollup.collect()) == sorted(expected_rollup.collect())
+    daily = stream_purchases.stream_daily_revenue(spark, folder, "*.parquet", max_files_per_trigger=1)
+    expected_daily = firsts.filter(F.col("transaction_date").isNotNull()).groupBy("transaction_date").agg(
+        F.count_distinct("transaction_id").alias("orders"), F.sum("amount").cast("decimal(12,2)").alias("revenue"),
+        F.count_distinct("customer_key").alias("buyers"))
+    assert sorted(daily.collect()) == sorted(expected_daily.collect())
