@@ -8,7 +8,7 @@ from clientele.operators import history
 from clientele.sources import tables
 from clientele.sources.tables import CUSTOMER_SCHEMA
 from clientele.streaming.common import file_stream, fresh_locations, run_to_completion
-from clientele.streaming.purchases import VersionedTable
+from clientele.streaming.purchases import BucketedTable
 
 SNAPSHOT_SCHEMA = CUSTOMER_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
 
@@ -16,27 +16,42 @@ SNAPSHOT_SCHEMA = CUSTOMER_SCHEMA.simpleString()[len("struct<"):-1].replace(":",
 class SnapshotUpsert:
     """foreachBatch handler merging each batch of change rows into the snapshot.
 
-    The merge keeps the newest version per record, so it is order-free and
+    The snapshot is stored in hash buckets of customer_id, and only the
+    buckets holding changed records are read, merged and rewritten. The
+    merge keeps the newest version per record, so it is order-free and
     idempotent; the ledger additionally skips batches already applied.
     """
 
-    def __init__(self, table: VersionedTable):
+    def __init__(self, table: BucketedTable):
         self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        applied, _ = self.table.latest()
-        if batch_id <= applied:
+        if batch_id <= self.table.latest_batch():
             return
-        self.table.commit(history.apply_customer_changes(self.table.current(), batch), batch_id)
+        changes = batch.withColumn("_bucket", self.table.bucket_of()).persist()
+        # One value per touched bucket: at most the bucket count.
+        buckets = [r[0] for r in changes.select("_bucket").distinct().collect()]
+        if buckets:
+            merged = history.apply_customer_changes(self.table.read(buckets), changes.drop("_bucket"))
+            self.table.commit(merged, buckets, batch_id)
+        changes.unpersist()
+
+
+def apply_change_stream(spark: SparkSession, start: DataFrame, folder: str, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Start from snapshot ``start`` and upsert the change files landing in ``folder`` as a stream."""
+    checkpoint, out = fresh_locations(spark, "customer_upserts")
+    table = BucketedTable(spark, f"{out}/snapshot", SNAPSHOT_SCHEMA, "customer_id")
+    # The starting snapshot keeps one version per record, like every later state.
+    table.commit(history.apply_customer_changes(start, start.limit(0)), list(range(table.buckets)), -1)
+    stream = file_stream(spark, folder, CUSTOMER_SCHEMA, file_glob, max_files_per_trigger)
+    conformed = stream.select(*[F.col(f.name).cast(f.dataType) for f in CUSTOMER_SCHEMA.fields])
+    run_to_completion(conformed, SnapshotUpsert(table), checkpoint)
+    return table.current()
 
 
 def stream_customer_upserts(spark: SparkSession, data_dir: str, file_glob: str | None = "customer_updates.parquet",
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Start from the export and apply change files as a stream, in landing order."""
-    checkpoint, out = fresh_locations(spark, "customer_upserts")
-    table = VersionedTable(spark, f"{out}/snapshot", SNAPSHOT_SCHEMA)
-    table.commit(tables.customer_records(spark, data_dir), -1)
-    stream = file_stream(spark, data_dir, CUSTOMER_SCHEMA, file_glob, max_files_per_trigger)
-    conformed = stream.select(*[F.col(f.name).cast(f.dataType) for f in CUSTOMER_SCHEMA.fields])
-    run_to_completion(conformed, SnapshotUpsert(table), checkpoint)
-    return table.current()
+    return apply_change_stream(spark, tables.customer_records(spark, data_dir), data_dir, file_glob,
+                               max_files_per_trigger)

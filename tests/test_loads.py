@@ -167,3 +167,18 @@ def test_multi_batch_streams_match_batch_results(spark):
         F.count_distinct("transaction_id").alias("orders"), F.sum("amount").cast("decimal(12,2)").alias("revenue"),
         F.count_distinct("customer_key").alias("buyers"))
     assert sorted(daily.collect()) == sorted(expected_daily.collect())
+
+
+def test_customer_upserts_stream_file_by_file(spark):
+    scratch, folder = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="changes-")
+    records = tables.customer_records(spark, data_dir("sf0.001"))
+    updates = tables.customer_updates(spark, data_dir("sf0.001"))
+    files = sorted(r[0] for r in updates.select("source_file").distinct().collect())
+    for i, name in enumerate(files):
+        updates.filter(F.col("source_file") == name).coalesce(1).write.parquet(f"{scratch}/{i:02d}")
+        (part,) = [p for p in os.listdir(f"{scratch}/{i:02d}") if p.endswith(".parquet")]
+        os.rename(f"{scratch}/{i:02d}/{part}", f"{folder}/changes_{i:02d}.parquet")
+    from clientele.streaming import customers as stream_customers
+    streamed = stream_customers.apply_change_stream(spark, records, folder, "*.parquet", 1)
+    expected = history.apply_customer_changes(records, updates)
+    assert sorted(streamed.collect()) == sorted(expected.collect())
