@@ -202,3 +202,22 @@ def date_format_profile(raw: DataFrame) -> DataFrame:
     return raw.groupBy("source_file", shape.alias("date_shape")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(parsed).alias("parsed_rows"),
         F.count_if(~parsed).alias("unparsed_rows"))
+
+
+def phone_format_profile(raw: DataFrame, min_digits: int = 8) -> DataFrame:
+    """Rows per phone shape and landed file, and how many keep enough digits to link records.
+
+    Shapes: 'null'; 'word' when the text has letters other than an
+    extension marker; 'extension' for an 'x' or 'ext' suffix;
+    'international' for a leading '+'; otherwise 'local'.
+    """
+    phone = F.col("phone")
+    shape = (F.when(phone.isNull(), "null")
+             .when(phone.rlike(r"(?i)(x|ext\.?)\s*\d+\s*$"), "extension")
+             .when(phone.rlike(r"\p{L}"), "word")
+             .when(F.trim(phone).startswith("+"), "international")
+             .otherwise("local"))
+    digits = F.length(F.regexp_replace(phone, r"[^0-9]", ""))
+    return raw.groupBy("source_file", shape.alias("phone_shape")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(digits >= min_digits, F.lit(False))).alias("linkable_rows"))

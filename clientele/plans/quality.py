@@ -55,3 +55,9 @@ def signup_date_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-up date shapes per landed file (export and change files) and how many parse."""
     raw = tables.customer_records(spark, data_dir).unionByName(tables.customer_updates(spark, data_dir))
     return quality.date_format_profile(raw)
+
+
+def phone_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone shapes per landed file (export and change files) and how many can link records."""
+    raw = tables.customer_records(spark, data_dir).unionByName(tables.customer_updates(spark, data_dir))
+    return quality.phone_format_profile(raw)

@@ -850,6 +850,23 @@ FROM c
 """
 
 
+PHONE_FORMAT_PROFILE_SQL = """
+WITH raw AS (SELECT * FROM customer_records UNION ALL SELECT * FROM customer_updates),
+t AS (
+  SELECT source_file,
+    CASE WHEN phone IS NULL THEN 'null'
+         WHEN regexp_matches(phone, '(?i)(x|ext\\.?)\\s*\\d+\\s*$') THEN 'extension'
+         WHEN regexp_matches(phone, '\\pL') THEN 'word'
+         WHEN starts_with(trim(phone, ' '), '+') THEN 'international'
+         ELSE 'local' END AS phone_shape,
+    coalesce(length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 8, false) AS linkable
+  FROM raw)
+SELECT source_file, phone_shape, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE linkable) AS BIGINT) AS linkable_rows
+FROM t GROUP BY 1, 2
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -916,4 +933,5 @@ def oracle_queries() -> dict[str, str]:
         "email_domain_summary": EMAIL_DOMAIN_SUMMARY_SQL,
         "revenue_concentration": REVENUE_CONCENTRATION_SQL,
         "cohort_ltv_curve": COHORT_LTV_CURVE_SQL,
+        "phone_format_profile": PHONE_FORMAT_PROFILE_SQL,
     }
