@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm.bpe import tokenizer_path
+from clientele.llm.licenses import scan_licenses
 from clientele.llm.packing import pack_documents
+from clientele.llm.quality import quality_counts, wording_weights
 from clientele.llm.token_store import read_token_store, write_token_store
 from clientele.llm.tokens import decode_tokens, encode_text
 from clientele.session import checkpoint_dir
@@ -26,6 +28,35 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence names and wordings in every document, summed up per document.
+
+    ``base`` columns count the short licence names only; ``labels`` has those of longer wordings too.
+    """
+    found = scan_licenses(read_table(spark, folder, "documents"))
+    names = F.filter("matches", lambda m: m["is_name"])
+    found = found.select("doc_id", "n_words", "matches", names.alias("names"), F.array_sort(F.transform(names, lambda m: m["start"])).alias("starts"))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.get("starts", F.lit(0)).cast("long").alias("first_word"), F.get("starts", F.size("starts") - 1).cast("long").alias("last_word"),
+        labels("names").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["coverage"])), F.lit(0.0)).alias("score"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept.
+
+    Documents labelled as good serve as the trusted wording.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return quality_counts(documents, wording_weights(documents, trusted))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: token count and digests of the ids and the text."""
     path = tokenizer_path(WORD_BPE)
