@@ -26,7 +26,7 @@ SPACE, LETTER, DIGIT, OTHER, SPECIAL = range(5)
 FIRST_SPECIAL = 0xD800
 # Up to here (Latin script) every letter is composed and has a one-character lower case but for U+0130.
 LATIN_END = 0x300
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
 LONG_WORD = 512
 DECODE_IDS = 1 << 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

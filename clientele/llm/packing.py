@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clientele.llm.bpe import BpeTransducer, load_bpe
+from clientele.llm.tokens import small_batches
 
 # Costs in tokens of padding: ending a sequence within a document after a sentence, or elsewhere.
 SENTENCE_CUT = 4.0
@@ -145,11 +146,9 @@ def pack_documents(df: DataFrame, tokenizer: str, end_id: int, size: int = 4096,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = None
-        for batch in batches:
-            packer = packer or Packer(load_bpe(tokenizer), size, end_id, batch.column(0).type)
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
-                yield from packer.add(rows.column(0), rows.column(1).to_pylist())
+        for rows in small_batches(batches):
+            packer = packer or Packer(load_bpe(tokenizer), size, end_id, rows.column(0).type)
+            yield from packer.add(rows.column(0), rows.column(1).to_pylist())
         if packer:
             yield from packer.finish()
 

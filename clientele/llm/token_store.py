@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.llm.bpe import load_bpe
+from clientele.llm.tokens import small_batches
 
 BLOCK_TOKENS = 1 << 20
 # The directory has the number of marks before every group of so many bytes of the bitmap.
@@ -83,19 +84,17 @@ def write_token_store(df: DataFrame, path: str, tokenizer: str, end_id: int, doc
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         arrow = None
-        for batch in batches:
-            arrow = arrow or pa.schema([("shard", pa.int32()), ("shard_start", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(batch.column(0).type)), ("lengths", pa.list_(pa.int64())),
+        for rows in small_batches(batches):
+            arrow = arrow or pa.schema([("shard", pa.int32()), ("shard_start", pa.int64()), ("n_tokens", pa.int64()), ("doc_ids", pa.list_(rows.column(0).type)), ("lengths", pa.list_(pa.int64())),
                                         ("levels", pa.list_(pa.struct([(n, pa.binary()) for n in ("chunks", "goes_on", "marks_before")])))])
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                ids, offsets = bpe.encode(rows.column(1).to_pylist())
-                parts.append(np.insert(ids, offsets[1:], end_id))
-                docs.append(rows.column(0))
-                lengths.append(np.diff(offsets) + 1)
-                size += len(parts[-1])
-                if size >= BLOCK_TOKENS:
-                    yield block()
-                    start, size, docs, parts, lengths = start + size, 0, [], [], []
+            ids, offsets = bpe.encode(rows.column(1).to_pylist())
+            parts.append(np.insert(ids, offsets[1:], end_id))
+            docs.append(rows.column(0))
+            lengths.append(np.diff(offsets) + 1)
+            size += len(parts[-1])
+            if size >= BLOCK_TOKENS:
+                yield block()
+                start, size, docs, parts, lengths = start + size, 0, [], [], []
         if size:
             yield block()
 

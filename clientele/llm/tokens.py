@@ -22,6 +22,12 @@ def with_last(df: DataFrame, old: str, new: str, kind: T.DataType) -> T.StructTy
     return T.StructType([*(f for f in df.schema if f.name not in (old, new)), T.StructField(new, kind)])
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, so that what is made of them stays small."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def encode_text(df: DataFrame, tokenizer: str, text: str = "text", output: str = "token_ids") -> DataFrame:
     """Replace the column ``text`` by ``output``, the token ids of the whole text.
 
@@ -31,7 +37,7 @@ def encode_text(df: DataFrame, tokenizer: str, text: str = "text", output: str =
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, offsets = bpe.encode(batch.column(batch.num_columns - 1).to_pylist())
             column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], [*batch.schema.names[:-1], output])
@@ -43,7 +49,7 @@ def decode_tokens(df: DataFrame, tokenizer: str, tokens: str = "token_ids", outp
     """Replace the column ``tokens`` by ``output``, the text its ids stand for ("" for null or no ids)."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(tokenizer)
-        for batch in batches:
+        for batch in small_batches(batches):
             column = batch.column(batch.num_columns - 1)
             texts = pa.array([bpe.decode(row.values.to_numpy(zero_copy_only=False).astype(np.int64).tolist()) if row.is_valid else "" for row in column], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*batch.schema.names[:-1], output])
