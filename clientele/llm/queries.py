@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.llm.bpe import tokenizer_path
+from clientele.llm.languages import fit_languages, identify_languages
 from clientele.llm.licenses import scan_licenses
+from clientele.llm.line_dedup import drop_site_boilerplate, html_text
 from clientele.llm.packing import pack_documents
 from clientele.llm.quality import quality_counts, wording_weights
 from clientele.llm.token_store import read_token_store, write_token_store
@@ -77,3 +79,18 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_dir(spark)}/token-store-{uuid.uuid4().hex}"
     write_token_store(read_table(spark, folder, "documents"), path, tokenizer_path(BYTE_BPE), END_ID)
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of every web page without the lines that its site repeats."""
+    pages = read_table(spark, folder, "pages").select("page_id", F.lower(F.parse_url("url", F.lit("HOST"))).alias("host"), html_text(F.col("html")).alias("text"))
+    return drop_site_boilerplate(pages, "host").select("page_id", "host", "n_lines", "n_dropped", "text")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    learned = fit_languages(documents.where(fold != 0))
+    rows = documents.select("doc_id", "text", F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
+    return identify_languages(rows, learned).select("doc_id", "held_out", "lang_pred", "score")
