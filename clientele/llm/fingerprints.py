@@ -110,7 +110,7 @@ def shared_phrases(a: str | None, b: str | None) -> float:
     return float(2 * both / (1 + both))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """``shared_phrases`` of two fingerprint columns."""
     return pd.Series([shared_phrases(x, y) for x, y in zip(a, b)], dtype=float)
