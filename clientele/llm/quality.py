@@ -25,11 +25,13 @@ def text_words(text: str) -> tuple[Column, Column]:
     return words, shapes
 
 
-def feature_buckets(hashes: str, shapes: str) -> Column:
-    """Buckets of a text's words, then of its pairs of shapes; ``shapes`` holds hashes as well."""
-    one = F.transform(hashes, lambda w: F.pmod(w, F.lit(BUCKETS)).cast("int"))
-    two = F.transform(shapes, lambda s, i: (F.pmod(F.xxhash64(s, F.get(shapes, i - 1)), F.lit(BUCKETS)) + BUCKETS).cast("int"))
-    return F.concat(one, two)
+def word_bucket(word: Column) -> Column:
+    return F.pmod(word, F.lit(BUCKETS)).cast("int")
+
+
+def shape_buckets(shapes: str) -> Column:
+    """Buckets of all pairs of neighbouring shapes, given by their hashes."""
+    return F.transform(shapes, lambda s, i: (F.pmod(F.xxhash64(s, F.get(shapes, i - 1)), F.lit(BUCKETS)) + BUCKETS).cast("int"))
 
 
 def wording_weights(df: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
@@ -44,7 +46,7 @@ def wording_weights(df: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", t
     counted = (df.select(F.col(doc_id).alias("id"), words.alias("words"), shapes.alias("shapes"))
                .select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"), F.transform("shapes", lambda s: F.xxhash64(s)).alias("shapes"))
                .join(F.broadcast(chosen), F.col("id") == F.col("trusted_id"), "left")
-               .select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(feature_buckets("hashes", "shapes")).alias("bucket"))
+               .select(F.col("trusted_id").isNotNull().cast("long").alias("good"), F.explode(F.concat(F.transform("hashes", word_bucket), shape_buckets("shapes"))).alias("bucket"))
                .groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good")))
     raw, good = np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS)
     for row in counted.collect():  # at most one row per bucket
@@ -102,8 +104,12 @@ def quality_counts(df: DataFrame, weights: np.ndarray, doc_id: str = "doc_id", t
         F.sequence(F.lit(0), F.size("hashes") - REPEAT_WORDS), lambda i: F.xxhash64(*(F.get("hashes", i + k) for k in range(REPEAT_WORDS)))))
     scored = hashed.withColumns({
         "windows": F.coalesce(window, F.array().cast("array<bigint>")),
-        "ratio": F.aggregate(feature_buckets("hashes", "shapes"), F.lit(0.0), lambda total, b: total + F.get(table, b)) / F.greatest(2 * F.col("n_words"), F.lit(1))})
-    placed = scored.withColumn("ordered", ordered_windows("windows", "bits")).withColumn("starts", repeat_starts("ordered", "windows", "bits"))
+        "ratio": F.aggregate(shape_buckets("shapes"), F.aggregate("hashes", F.lit(0.0), lambda total, w: total + F.get(table, word_bucket(w))),
+                             lambda total, b: total + F.get(table, b)) / F.greatest(2 * F.col("n_words"), F.lit(1))})
+    # Most texts repeat nothing and need no sorting.
+    repeats = F.size(F.array_distinct("windows")) < F.size("windows")
+    placed = (scored.withColumn("ordered", F.when(repeats, ordered_windows("windows", "bits")).otherwise(F.array().cast("array<bigint>")))
+              .withColumn("starts", repeat_starts("ordered", "windows", "bits")))
     covered = F.aggregate(
         F.transform("starts", lambda s, i: F.least(F.lit(REPEAT_WORDS), F.coalesce(F.get("starts", i + 1) - s, F.lit(REPEAT_WORDS)))),
         F.lit(0).cast("long"), lambda total, n: total + n)

@@ -17,6 +17,8 @@ from clientele.llm.licenses import scan_licenses
 from clientele.llm.line_dedup import drop_site_boilerplate, html_text
 from clientele.llm.packing import pack_documents
 from clientele.llm.quality import quality_counts, wording_weights
+from clientele.llm.repeated_spans import remove_repeated_spans
+from clientele.llm.similar_sets import near_duplicate_groups
 from clientele.llm.token_store import read_token_store, write_token_store
 from clientele.llm.tokens import decode_tokens, encode_text
 from clientele.session import checkpoint_dir
@@ -94,3 +96,16 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     learned = fit_languages(documents.where(fold != 0))
     rows = documents.select("doc_id", "text", F.coalesce(fold == 0, F.lit(False)).alias("held_out"))
     return identify_languages(rows, learned).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose word five-grams have a Jaccard similarity of 0.75 or more."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that stand earlier in the corpus."""
+    rows = remove_repeated_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
+    return rows.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
