@@ -249,30 +249,33 @@ def compare_texts(places: DataFrame, texts: DataFrame, length: int, most: int =
     return compared.unionByName(again)
 
 
-def remove_repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or before in the same one; repeats may overlap, and
     are judged on the input. Adds ``kept`` (the remaining bytes) and ``removed`` (array of ``start``,
     ``end`` for each maximal removed run), replacing columns of these names. Ids are whole numbers; null
     counts as the smallest. Rows with the same id and text are one document, each with its result; of
-    different texts with the same id one counts as earlier. Null and empty texts stay empty.
+    different texts with the same id one counts as earlier. Null and empty texts stay empty. With
+    ``whole_characters`` a character stays unless all its bytes are covered, so that ``kept`` is text.
     """
-    rows = df.withColumns({"doc": F.coalesce(df[doc_id].cast("long"), F.lit(-(1 << 63))), "version": F.pmod(F.xxhash64(text), F.lit((1 << 31) - 1)).cast("int")})
-    texts = rows.select("doc", "version", F.coalesce(F.col(text), F.lit("")).alias("text"))
+    names = [c for c in df.columns if c not in ("kept", "removed")]
+    # The row's own columns lie in a struct, where their names clash with none of those used here.
+    rows = df.select(F.struct(*(df[c] for c in names)).alias("row"), F.coalesce(df[doc_id].cast("long"), F.lit(-(1 << 63))).alias("doc"),
+                     F.pmod(F.xxhash64(df[text]), F.lit((1 << 31) - 1)).cast("int").alias("version"), F.coalesce(df[text], F.lit("")).alias("text"))
+    texts = rows.select("doc", "version", "text")
     compared = stable(compare_surroundings(anchor_rows(texts, length)))
     spans = compared.where("NOT open").select("doc", "version", "first", "last").unionByName(
         compare_texts(compared.where("open").drop("open"), texts.dropDuplicates(["doc", "version"]), length))
     by_doc = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    names = [c for c in df.columns if c not in ("kept", "removed")]
     schema = T.StructType([*(df.schema[c] for c in names), T.StructField("kept", T.BinaryType()),
                            T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, removed = [], []
-            data, offsets = column_bytes(batch.column(names.index(text)))
-            for k, spans in enumerate(batch.column(len(names))):
+            kept, removed, columns = [], [], batch.column(0).flatten()
+            data, offsets = column_bytes(columns[names.index(text)])
+            for k, spans in enumerate(batch.column(1)):
                 own = data[offsets[k]:offsets[k + 1]]
                 if not spans.is_valid:
                     kept.append(own.tobytes())
@@ -283,9 +286,12 @@ def remove_repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "te
                 np.add.at(depth, first, 1)
                 np.add.at(depth, last + length, -1)
                 gone = np.cumsum(depth)[:-1] > 0
+                if whole_characters and len(own):
+                    begins = (own & 0xC0) != 0x80
+                    gone = np.logical_and.reduceat(gone, np.flatnonzero(begins))[np.cumsum(begins) - 1]
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
                 kept.append(own[~gone].tobytes())
                 removed.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names)], pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], schema.names)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()), pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], schema.names)
 
-    return rows.join(by_doc, ["doc", "version"], "left").select(*(rows[c] for c in names), "spans").mapInArrow(cut, schema)
+    return rows.join(by_doc, ["doc", "version"], "left").select("row", "spans").mapInArrow(cut, schema)
