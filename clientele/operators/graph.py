@@ -33,16 +33,16 @@ def _jump(labels: DataFrame) -> DataFrame:
         "customer_id", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
 
 
-def connected_components(members: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(members: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Each round spreads labels one hop through the groups and then jumps
     each label to its own label, so long chains of linked records converge
     in about log-many rounds.
     """
-    labels = stable(members.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
     members = stable(members)
-    for _ in range(max_rounds):
+    labels = stable(members.select("customer_id").distinct().withColumn("label", F.col("customer_id")))
+    while True:
         group_labels = members.join(labels, "customer_id").groupBy("grp").agg(F.min("label").alias("glabel"))
         new = members.join(group_labels, "grp").groupBy("customer_id").agg(F.min("glabel").alias("label"))
         new = stable(_jump(new))
@@ -50,10 +50,7 @@ def connected_components(members: DataFrame, max_rounds: int = 1000) -> DataFram
             .filter(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels
+            return labels
 
 
 def identity_components(identity: DataFrame) -> DataFrame:
