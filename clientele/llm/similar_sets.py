@@ -96,7 +96,10 @@ def find_blocks(sets: DataFrame) -> DataFrame:
     # At most a set's part is gathered per row.
     ranked = postings.join(shared, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("shared"))
     take = F.ceil((1 - SHARED_LEAST) * F.col("n")).cast("int") + 1 - F.col("n") + F.size("shared")
-    members = ranked.where(take > 0).select(F.col("node").alias("customer_id"), F.explode(F.slice("shared", F.lit(1), take)).alias("x")).select("customer_id", F.col("x.gram").alias("grp"))
+    members = stable(ranked.where(take > 0).select(F.col("node").alias("customer_id"), F.explode(F.slice("shared", F.lit(1), take)).alias("x")).select("customer_id", F.col("x.gram").alias("gram")))
+    # The first set of an n-gram stands for it: similar sets have many n-grams in common, but few first sets.
+    first = members.groupBy("gram").agg(F.min("customer_id").alias("grp"))
+    members = members.join(first, "gram").select("customer_id", "grp").distinct()
     return connected_components(members).select(F.col("customer_id").alias("node"), F.col("label").alias("block"))
 
 
