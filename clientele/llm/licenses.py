@@ -8,6 +8,8 @@ from collections import Counter, defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientele.llm.text_arrays import settled
+
 # Lower-case letters, digits and everything outside ASCII form words; A-Z count as a-z.
 NON_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -90,6 +92,6 @@ def scan_licenses(df: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     content = F.coalesce(F.col(text), F.lit(""))
     split = df.select(F.col(doc_id).alias("doc_id"), F.array_remove(F.split(content, NON_WORDS), "").alias("words"))
     hits = F.filter(F.transform("words", lambda w, i: F.when(F.lower(w).isin(*postings), i)), lambda i: i.isNotNull())
-    return (split.select("doc_id", "words", hits.alias("hits"))
-            .select("doc_id", F.size("words").cast("long").alias("n_words"),
-                    F.flatten(F.transform("hits", lambda i: places(F.col("words"), i))).alias("matches")))
+    return settled(split.select("doc_id", "words", hits.alias("hits")).select(
+        "doc_id", F.size("words").cast("long").alias("n_words"),
+        F.flatten(F.transform("hits", lambda i: places(F.col("words"), i))).alias("matches")))

@@ -36,17 +36,20 @@ def drop_site_boilerplate(df: DataFrame, site: str, text: str = "text", max_shar
     A site's boilerplate is a short list: no more than its lines per page over ``max_share``. Only
     these lists are joined to the pages, and lines are counted before they are shuffled.
     """
-    key = F.coalesce(df[site].cast("string"), F.lit(""))
-    lines = F.array_distinct(F.transform(F.filter(F.split(df[text], "\n"), lambda x: F.trim(x) != ""), line_key))
+    # The row's own columns lie in a struct, where their names clash with none of those used here.
+    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.coalesce(df[site].cast("string"), F.lit("")).alias("site"), df[text].alias("text"))
+    lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), line_key))
     # One row per page and line; the extra null line counts the pages.
-    counted = df.select(key.alias("site"), F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(lines, F.array().cast("array<bigint>")))).alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
+    counted = rows.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(lines, F.array().cast("array<bigint>")))).alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
     totals = counted.where("line IS NULL").select("site", F.col("pages").alias("site_pages"))
     repeated = (counted.where((F.col("line").isNotNull()) & (F.col("pages") >= min_pages)).join(totals, "site")
                 .where(F.col("pages") > max_share * F.col("site_pages"))
-                .groupBy("site").agg(F.collect_list("line").alias("boilerplate")).withColumnRenamed("site", "boilerplate_site"))
-    split = F.split(F.col(text), "\n")
-    kept = F.filter(split, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("boilerplate"), line_key(x)))
-    joined = df.withColumn("n_lines", F.greatest(F.size(split), F.lit(0)).cast("long")).join(repeated, key == F.col("boilerplate_site"), "left")
-    kept_text = F.when(F.col("boilerplate").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    dropped = F.when(F.col("boilerplate").isNull() | F.col(text).isNull(), F.lit(0)).otherwise(F.size(split) - F.size(kept)).cast("long")
-    return joined.withColumns({"n_dropped": dropped, text: kept_text}).drop("boilerplate", "boilerplate_site")
+                .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
+    split = F.split("text", "\n")
+    kept = F.filter(split, lambda x: (F.trim(x) == "") | ~F.array_contains("boilerplate", line_key(x)))
+    clean = rows.join(repeated, "site", "left").select(
+        "row", F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.greatest(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.col("boilerplate").isNull() | F.col("text").isNull(), F.lit(0)).otherwise(F.size(split) - F.size(kept)).cast("long").alias("n_dropped"))
+    own = (F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in df.columns if c not in ("n_lines", "n_dropped"))
+    return clean.select(*own, "n_lines", "n_dropped")

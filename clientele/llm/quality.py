@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientele.llm.text_arrays import settled
+
 SPACES = " \t\n\x0b\f\r"
 GAPS = r"[\x20\x09-\x0D]+"
 REPEAT_WORDS = 8
@@ -114,6 +116,7 @@ def quality_counts(df: DataFrame, weights: np.ndarray, doc_id: str = "doc_id", t
         F.transform("starts", lambda s, i: F.least(F.lit(REPEAT_WORDS), F.coalesce(F.get("starts", i + 1) - s, F.lit(REPEAT_WORDS)))),
         F.lit(0).cast("long"), lambda total, n: total + n)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return (placed.withColumn("n_repeat_words", covered).withColumn("base_failed", failed)
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed",
-                    (~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO)).alias("kept")))
+    measured = placed.withColumn("n_repeat_words", covered).withColumn("base_failed", failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio", "base_failed",
+        (~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO)).alias("kept"))
+    return settled(measured)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BASE = 0xD6E8FEB86659FD93
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -63,3 +65,9 @@ class SpanHasher:
         """Hashes of all spans of ``size`` values, by their start."""
         n = max(len(self.sums) - size, 0)
         return spread((self.sums[size:] - self.sums[:n]) * self.inverses[:n] + np.uint64(size))
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows. Filters on them are applied to finished values; otherwise Spark would copy the
+    expressions behind the values into the filter, and evaluate nested ones once per array element."""
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

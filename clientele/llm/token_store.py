@@ -49,8 +49,8 @@ def token_at(levels: list[dict[str, bytes]], at: int) -> int:
             break
         group = byte // GROUP_BYTES
         before = int.from_bytes(level["marks_before"][4 * group:4 * group + 4], "little")
-        before += sum(BITS[b] for b in bitmap[group * GROUP_BYTES:byte])
-        at = int(before) + bin(bitmap[byte] & ((1 << bit) - 1)).count("1")
+        before += int(BITS[list(bitmap[group * GROUP_BYTES:byte])].sum())
+        at = before + bin(bitmap[byte] & ((1 << bit) - 1)).count("1")
     return value
 
 
