@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientele.session import stable
+
 # Lines on a larger share of a site's pages are boilerplate, if so many pages have them at all.
 MAX_SHARE = 0.1
 MIN_PAGES = 10
+# Boilerplate lists of all sites together are sent to every executor up to so many lines (8 bytes each).
+BROADCAST_LINES = 1_000_000
 BLOCK_TAGS = "address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul"
 ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&copy;": "©", "&middot;": "·", "&amp;": "&"}
 
@@ -34,17 +38,21 @@ def drop_site_boilerplate(df: DataFrame, site: str, text: str = "text", max_shar
     it. Pages without a site form a site of their own; null texts stay null, without lines.
 
     A site's boilerplate is a short list: no more than its lines per page over ``max_share``. Only
-    these lists are joined to the pages, and lines are counted before they are shuffled.
+    these lists are joined to the pages, and lines are counted before they are shuffled. While the
+    lists are small, which is checked, the pages themselves are not shuffled.
     """
-    # The row's own columns lie in a struct, where their names clash with none of those used here.
-    rows = df.select(F.struct(*(df[c] for c in df.columns)).alias("row"), F.coalesce(df[site].cast("string"), F.lit("")).alias("site"), df[text].alias("text"))
+    # The row's other columns lie in a struct, where their names clash with none of those used here.
+    rows = df.select(F.struct(*(df[c] for c in df.columns if c != text)).alias("row"), F.coalesce(df[site].cast("string"), F.lit("")).alias("site"), df[text].alias("text"))
     lines = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), line_key))
     # One row per page and line; the extra null line counts the pages.
     counted = rows.select("site", F.explode(F.concat(F.array(F.lit(None).cast("long")), F.coalesce(lines, F.array().cast("array<bigint>")))).alias("line")).groupBy("site", "line").agg(F.count("*").alias("pages"))
     totals = counted.where("line IS NULL").select("site", F.col("pages").alias("site_pages"))
-    repeated = (counted.where((F.col("line").isNotNull()) & (F.col("pages") >= min_pages)).join(totals, "site")
+    repeated = stable(counted.where((F.col("line").isNotNull()) & (F.col("pages") >= min_pages)).join(totals, "site")
                 .where(F.col("pages") > max_share * F.col("site_pages"))
                 .groupBy("site").agg(F.collect_list("line").alias("boilerplate")))
+    n_repeated = repeated.agg(F.sum(F.size("boilerplate"))).first()[0] or 0
+    if n_repeated <= BROADCAST_LINES:
+        repeated = F.broadcast(repeated)
     split = F.split("text", "\n")
     kept = F.filter(split, lambda x: (F.trim(x) == "") | ~F.array_contains("boilerplate", line_key(x)))
     clean = rows.join(repeated, "site", "left").select(

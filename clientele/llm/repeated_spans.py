@@ -22,11 +22,20 @@ from clientele.llm.text_arrays import SpanHasher, chunks, column_bytes, ragged,
 from clientele.session import stable
 
 LENGTH = 100
-# An anchor has so many bytes, so each stretch of 100 bytes has 64 candidates.
-ANCHOR = 37
+# An anchor has so many bytes. The shorter it is, the fewer anchors there are, but the more of them meet
+# by chance.
+ANCHOR = 20
 # Surroundings compared in one transform, about.
-BLOCK_PLACES = 20_000
-PLACE = "doc bigint, version int, at int, first int, last int"
+BLOCK_PLACES = 5_000
+# A place in one number, which keeps the largest shuffle small: where the anchor stands, how far before it
+# the first and the last of its stretches start, and whether it is a known repeat.
+AT, FIRST, LAST, KNOWN = 15, 8, 1, 1
+PLACE = "doc bigint, version int, place bigint"
+
+
+def anchor_size(length: int) -> int:
+    """Bytes of an anchor in stretches of ``length``; at most 128 places in a stretch are candidates."""
+    return max(min(ANCHOR, length), length - 127)
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -45,11 +54,12 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str
     the stretches whose anchor it is), ``anchor`` (hash of its bytes) and ``around`` (hash of all bytes
     of these stretches and of where the anchor stands in them).
     """
-    n, reach = len(data), length - ANCHOR
+    n, size = len(data), anchor_size(length)
+    reach = length - size
     if n < length:
         return dict.fromkeys(("text", "at", "first", "last", "anchor", "around"), np.zeros(0, np.int64))
     hasher = SpanHasher(data)
-    hashes = hasher.windows(ANCHOR)
+    hashes = hasher.windows(size)
     # The place in the low bits makes the leftmost of equal strings the anchor.
     low = np.uint64(max(n.bit_length(), 1))
     places = sliding_minimum((hashes >> low << low) | np.arange(len(hashes), dtype=np.uint64), reach + 1) & np.uint64((1 << int(low)) - 1)
@@ -71,7 +81,7 @@ def anchor_rows(df: DataFrame, length: int) -> DataFrame:
     """One row per anchor of every text. Of anchors with equal surroundings within a batch only the
     earliest goes on to be compared; the others are ``known`` repeats and get a key of their own, so
     that a passage shared by many documents doesn't gather in one task."""
-    schema = pa.schema([("anchor", pa.int64()), ("around", pa.int64()), ("doc", pa.int64()), ("version", pa.int32()), ("at", pa.int32()), ("first", pa.int32()), ("last", pa.int32()), ("known", pa.bool_())])
+    schema = pa.schema([("anchor", pa.int64()), ("around", pa.int64()), ("doc", pa.int64()), ("version", pa.int32()), ("place", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,10 +100,11 @@ def anchor_rows(df: DataFrame, length: int) -> DataFrame:
             known[order[1:]] = same
             known[order[1:]] &= ~((doc[order][1:] == doc[order][:-1]) & (version[order][1:] == version[order][:-1]) & (found["at"][order][1:] == found["at"][order][:-1]))
             key = np.where(known, spread((doc * 1_000_003 + found["at"]).astype(np.uint64)).view(np.int64), found["anchor"])
-            columns = [key, found["around"], doc, version, found["at"], found["first"], found["last"], known]
+            at = found["at"]
+            columns = [key, found["around"], doc, version, at << AT | at - found["first"] << FIRST | at - found["last"] << LAST | known]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
-    return df.select("doc", "version", "text").mapInArrow(rows, f"anchor bigint, around bigint, {PLACE}, known boolean")
+    return df.select("doc", "version", "text").mapInArrow(rows, f"anchor bigint, around bigint, {PLACE}")
 
 
 def compare_surroundings(anchors: DataFrame) -> DataFrame:
@@ -102,7 +113,7 @@ def compare_surroundings(anchors: DataFrame) -> DataFrame:
     Returns those that repeat an earlier place with the same surroundings (``open`` is false), and the
     earliest of each surroundings where several kinds of them share an anchor (``open`` is true).
     """
-    names = ["anchor", "doc", "version", "at", "first", "last", "open"]
+    names = ["anchor", "doc", "version", "place", "open"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.RecordBatch | None = None  # the earliest place of the latest surroundings
@@ -111,13 +122,14 @@ def compare_surroundings(anchors: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks()
-            anchor, around, doc, version, at, known = (rows[c].to_numpy() for c in ("anchor", "around", "doc", "version", "at", "known"))
+            anchor, around, doc, version, place = (rows[c].to_numpy() for c in ("anchor", "around", "doc", "version", "place"))
+            known = (place & KNOWN).astype(bool)
             kin = np.append(False, (anchor[1:] == anchor[:-1]) & (known[1:] == known[:-1]) & ~known[1:])
             same = kin & np.append(False, around[1:] == around[:-1])
             heads = np.flatnonzero(~same & ~known)
             # The same place twice, from repeated rows, is no repeat.
             own = np.maximum.accumulate(np.where(~same, np.arange(len(same)), 0))
-            again = same & ~((doc == doc[own]) & (version == version[own]) & (at == at[own]))
+            again = same & ~((doc == doc[own]) & (version == version[own]) & (place == place[own]))
             repeats = np.flatnonzero(again | known)
             if len(heads):
                 next_too = anchor[heads][1:] == anchor[heads][:-1]
@@ -130,7 +142,7 @@ def compare_surroundings(anchors: DataFrame) -> DataFrame:
         if held and held_open:
             yield pa.RecordBatch.from_arrays([*(held.column(held.schema.get_field_index(c)) for c in names[:-1]), pa.array([True])], names)
 
-    return (anchors.repartition("anchor").sortWithinPartitions("anchor", "known", "around", "doc", "version", "at")
+    return (anchors.repartition("anchor").sortWithinPartitions("anchor", "around", "doc", "version", "place")
             .mapInArrow(compare, f"anchor bigint, {PLACE}, open boolean"))
 
 
@@ -205,7 +217,7 @@ def repeated_starts(texts: list[bytes], firsts: np.ndarray, lasts: np.ndarray, l
 
 def compare_texts(places: DataFrame, texts: DataFrame, length: int, most: int = BLOCK_PLACES) -> DataFrame:
     """Repeats among places whose surroundings differ in part: ``doc``, ``version``, ``first``, ``last``."""
-    reach = length - ANCHOR
+    reach = length - anchor_size(length)
     left = F.greatest(F.col("at") - reach, F.lit(0))
     # Anchors with very many places are few; their strings are dealt out one by one instead.
     crowded = places.groupBy("anchor").agg(F.count("*").alias("places")).where(F.col("places") > most)
@@ -264,7 +276,9 @@ def remove_repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     rows = df.select(F.struct(*(df[c] for c in names)).alias("row"), F.coalesce(df[doc_id].cast("long"), F.lit(-(1 << 63))).alias("doc"),
                      F.pmod(F.xxhash64(df[text]), F.lit((1 << 31) - 1)).cast("int").alias("version"), F.coalesce(df[text], F.lit("")).alias("text"))
     texts = rows.select("doc", "version", "text")
-    compared = stable(compare_surroundings(anchor_rows(texts, length)))
+    at = F.shiftright("place", AT).cast("int")
+    compared = stable(compare_surroundings(anchor_rows(texts, length))).select(
+        "anchor", "doc", "version", "open", at.alias("at"), *((at - F.shiftright("place", bits).bitwiseAND(F.lit(127)).cast("int")).alias(name) for name, bits in (("first", FIRST), ("last", LAST))))
     spans = compared.where("NOT open").select("doc", "version", "first", "last").unionByName(
         compare_texts(compared.where("open").drop("open"), texts.dropDuplicates(["doc", "version"]), length))
     by_doc = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
