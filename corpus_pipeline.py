@@ -22,31 +22,36 @@ from clientele.llm.repeated_spans import remove_repeated_spans
 from clientele.llm.similar_sets import near_duplicate_groups
 from clientele.session import checkpoint_dir
 
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Texts with a smaller share of n-grams known from their language are in none of the learned ones.
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def guarded(docs: DataFrame) -> DataFrame:
+    """The same rows, with names for the further columns that no operator uses."""
+    return docs.toDF(*(c if c in COLUMNS else f"further_{k}" for k, c in enumerate(docs.columns)))
+
+
+def unguarded(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows made from ``guarded(docs)``, with the columns and names of ``docs``; ``n_chars`` follows the text."""
+    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
+    return rows.select(*guarded(docs).columns).toDF(*docs.columns)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language: those without letters, null and empty texts included, and
     those that hardly resemble any language. Languages are learned from the labelled documents; with
     no labels nothing can be judged, and only documents without letters go."""
     learned = fit_languages(docs)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     if not learned.languages:
-        return rows.where(F.col("text").rlike(r"\p{L}")).select("row.*")
-    return identify_languages(rows, learned).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select("row.*")
-
-
-def with_texts(docs: DataFrame, rows: DataFrame, text: str) -> DataFrame:
-    """The documents in the column ``row`` with new texts."""
-    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
-    return rows.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = identify_languages(guarded(docs), learned).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    return rows.select(*guarded(docs).columns).toDF(*docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that many documents of one source share. Null texts stay null."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "source", "text")
-    return with_texts(docs, drop_site_boilerplate(rows, "source"), "text")
+    return unguarded(drop_site_boilerplate(guarded(docs), "source"), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,11 +70,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages of 100 bytes or more that stand earlier in the corpus. Documents of which
     nothing but white space is left go."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "text")
-    kept = remove_repeated_spans(rows, whole_characters=True)
+    kept = remove_repeated_spans(guarded(docs), whole_characters=True)
     # Only null texts have no kept text.
-    left = kept.withColumn("left", F.when(F.col("text").isNotNull(), F.decode("kept", "UTF-8")))
-    return with_texts(docs, left.where((F.size("removed") == 0) | F.col("left").rlike(r"\S")), "left")
+    left = kept.withColumn("text", F.when(F.col("text").isNotNull(), F.decode("kept", "UTF-8")))
+    return unguarded(left.where((F.size("removed") == 0) | F.col("text").rlike(r"\S")), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
