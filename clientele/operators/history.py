@@ -60,9 +60,9 @@ def change_history(rows: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"))
 
 
-def rollup_batch(tx: DataFrame) -> DataFrame:
-    """Per-person rollup of a batch of purchases (NULL keys excluded)."""
-    return tx.filter(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+def rollup_batch(tx: DataFrame, *by: str) -> DataFrame:
+    """Per-person rollup of a batch of purchases (NULL keys excluded), split by further columns if given."""
+    return tx.filter(F.col("customer_key").isNotNull()).groupBy("customer_key", *by).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("amount").alias("total_spent"),
         F.min("transaction_date").alias("first_order_date"),
@@ -87,6 +87,16 @@ def merge_rollups(current: DataFrame, batch: DataFrame) -> DataFrame:
         F.greatest(F.col("a.last_received_at"), F.col("b.last_received_at")).alias("last_received_at"))
 
 
+def combine_rollups(parts: DataFrame) -> DataFrame:
+    """One rollup per person from any number of partial ones."""
+    return parts.groupBy("customer_key").agg(
+        F.sum("total_orders").alias("total_orders"),
+        F.coalesce(F.sum("total_spent"), F.lit(0)).cast("decimal(12,2)").alias("total_spent"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.max("last_received_at").alias("last_received_at"))
+
+
 def empty_rollup(spark) -> DataFrame:
     return spark.createDataFrame([], "customer_key string, total_orders bigint, total_spent decimal(12,2), "
                                      "first_order_date date, last_order_date date, last_received_at timestamp")

@@ -22,14 +22,17 @@ def ingest_customer_csv(spark: SparkSession, landing: str, loaded_at: datetime |
     Every column is read as text, each row is stamped with its file name and
     one load time for the batch, and the batch is validated against the raw
     table's rules before it replaces the table. Either way one run-log row is
-    appended; an invalid batch raises ``LoadRejected`` after logging.
+    appended; an unreadable folder or an invalid batch raises ``LoadRejected`` after logging.
     Returns the run-log row.
     """
     stamp = loaded_at or utc_now()
-    batch = stamp_lineage(ingest_csv(spark, landing, tables.CUSTOMER_TEXT_COLUMNS), stamp)
-    batch = batch.select(*[f.name for f in tables.CUSTOMER_SCHEMA.fields])
-    return audited_load(spark, lambda: load_full_refresh(batch, "raw", "csv_customers")[1],
-                        pipeline_name="ingest_csv", schema_name="raw", table_name="csv_customers",
+
+    def load() -> int:
+        batch = stamp_lineage(ingest_csv(spark, landing, tables.CUSTOMER_TEXT_COLUMNS), stamp)
+        batch = batch.select(*[f.name for f in tables.CUSTOMER_SCHEMA.fields])
+        return load_full_refresh(batch, "raw", "csv_customers")[1]
+
+    return audited_load(spark, load, pipeline_name="ingest_csv", schema_name="raw", table_name="csv_customers",
                         run_log_location=run_log_location)
 
 

@@ -26,18 +26,20 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def _unmark(c: str) -> F.Column:
-    return F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+def _unmark(c: str, empty: str | None) -> F.Column:
+    return F.when(F.col(c) == _EMPTY_MARK, F.lit(empty)).otherwise(F.col(c)).alias(c)
 
 
 def ingest_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headed CSV files with every column as text, plus each row's file name.
 
+    An empty field is NULL, whether quoted or not.
+
     A multi-line CSV file cannot be split, so parallelism comes from the
     number of files.
     """
     df = spark.read.options(**CSV_READ_OPTIONS).schema(text_schema(columns)).csv(path)
-    return df.select(*[_unmark(c) for c in columns], F.col("_metadata.file_name").alias("_file_name"))
+    return df.select(*[_unmark(c, None) for c in columns], F.col("_metadata.file_name").alias("_file_name"))
 
 
 def stamp_lineage(df: DataFrame, loaded_at) -> DataFrame:
@@ -54,4 +56,4 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported folder as text and cast back to ``schema``."""
     text = spark.read.options(**CSV_READ_OPTIONS).schema(text_schema(schema.fieldNames())).csv(path)
-    return text.select(*[_unmark(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return text.select(*[_unmark(f.name, "").cast(f.dataType).alias(f.name) for f in schema.fields])

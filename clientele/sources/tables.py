@@ -7,6 +7,7 @@ the files, and so that only the needed columns reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 CUSTOMER_TEXT_COLUMNS = [
@@ -92,3 +93,13 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_log")
+
+
+def read_or_empty(spark: SparkSession, schema: T.StructType | str, *paths: str) -> DataFrame:
+    """Parquet folders with a declared schema; no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

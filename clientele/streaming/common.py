@@ -29,33 +29,25 @@ def run_to_completion(stream: DataFrame, handler: Callable[[DataFrame, int], Non
     query.awaitTermination()
 
 
-def fresh_locations(spark: SparkSession, job: str) -> tuple[str, str]:
-    """A new checkpoint folder and a new output folder for one run of ``job``."""
-    run = new_version()
-    return (f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/run={run}",
-            f"{warehouse_root(spark)}/streams/{job}/run={run}")
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructType, file_glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of one table as a stream: ``NAME.parquet``, be it a file or a folder of part files.
+
+    With ``file_glob``, all files of ``data_dir`` that match it.
+    """
+    # A pattern, since a stream's path has to be a folder or a pattern.
+    folder = data_dir if file_glob else f"{data_dir}/{name}.parque[t]"
+    return file_stream(spark, folder, schema, file_glob, max_files_per_trigger)
 
 
-def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """Whether batch ``batch_id`` already has rows in ``path``.
+def state_locations(spark: SparkSession, job: str, state_dir: str | None = None) -> tuple[str, str]:
+    """Folders for the checkpoint and the tables of ``job``.
 
-    Each file holds one batch, so Parquet statistics on ``batch_id`` let the
-    scan skip every other file.
+    A run that gets the ``state_dir`` of an earlier one resumes after its last batch. Without one, both
+    folders are new.
     """
-    try:
-        return spark.read.parquet(path).filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-    except Exception:
-        return False
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType, below: int | None = None) -> DataFrame:
-    """Rows of a folder written batch by batch (with a ``batch_id`` column), optionally only earlier batches."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-        df.limit(0).collect()
-    except Exception:
-        df = spark.createDataFrame([], full)
-    if below is not None:
-        df = df.filter(F.col("batch_id") < below)
-    return df
+    if state_dir:
+        return f"{state_dir.rstrip('/')}/checkpoint", f"{state_dir.rstrip('/')}/tables"
+    run = new_version()
+    return (f"{checkpoint_dir(spark).rstrip('/')}/streams/{job}/run={run}",
+            f"{warehouse_root(spark)}/streams/{job}/run={run}")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clientele.operators import history
 from clientele.sources import tables
 from clientele.sources.tables import CUSTOMER_SCHEMA
-from clientele.streaming.common import file_stream, fresh_locations, run_to_completion
+from clientele.streaming.common import run_to_completion, state_locations, table_stream
 from clientele.streaming.purchases import BucketedTable
 
 SNAPSHOT_SCHEMA = CUSTOMER_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
@@ -33,25 +33,29 @@ class SnapshotUpsert:
         buckets = [r[0] for r in changes.select("_bucket").distinct().collect()]
         if buckets:
             merged = history.apply_customer_changes(self.table.read(buckets), changes.drop("_bucket"))
-            self.table.commit(merged, buckets, batch_id)
+            self.table.commit(merged, batch_id)
         changes.unpersist()
 
 
 def apply_change_stream(spark: SparkSession, start: DataFrame, folder: str, file_glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Start from snapshot ``start`` and upsert the change files landing in ``folder`` as a stream."""
-    checkpoint, out = fresh_locations(spark, "customer_upserts")
+                        max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
+    """Start from snapshot ``start`` and upsert the change files landing in ``folder`` as a stream.
+
+    With the ``state_dir`` of an earlier run, its snapshot goes on instead of ``start``.
+    """
+    checkpoint, out = state_locations(spark, "customer_upserts", state_dir)
     table = BucketedTable(spark, f"{out}/snapshot", SNAPSHOT_SCHEMA, "customer_id")
     # The starting snapshot keeps one version per record, like every later state.
-    table.commit(history.apply_customer_changes(start, start.limit(0)), list(range(table.buckets)), -1)
-    stream = file_stream(spark, folder, CUSTOMER_SCHEMA, file_glob, max_files_per_trigger)
+    if not table.started():
+        table.commit(history.apply_customer_changes(start, start.limit(0)), -1)
+    stream = table_stream(spark, folder, "customer_updates", CUSTOMER_SCHEMA, file_glob, max_files_per_trigger)
     conformed = stream.select(*[F.col(f.name).cast(f.dataType) for f in CUSTOMER_SCHEMA.fields])
     run_to_completion(conformed, SnapshotUpsert(table), checkpoint)
     return table.current()
 
 
-def stream_customer_upserts(spark: SparkSession, data_dir: str, file_glob: str | None = "customer_updates.parquet",
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_customer_upserts(spark: SparkSession, data_dir: str, file_glob: str | None = None,
+                            max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Start from the export and apply change files as a stream, in landing order."""
     return apply_change_stream(spark, tables.customer_records(spark, data_dir), data_dir, file_glob,
-                               max_files_per_trigger)
+                               max_files_per_trigger, state_dir)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from clientele.operators import history
 from clientele.operators.reports import arrival_order
 from clientele.sources.publish import new_version
-from clientele.sources.tables import PURCHASE_SCHEMA
-from clientele.streaming.common import (batch_written, file_stream, fresh_locations, read_batches,
-                                        run_to_completion)
+from clientele.sources.tables import PURCHASE_SCHEMA, read_or_empty
+from clientele.streaming.common import run_to_completion, state_locations, table_stream
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASE_SCHEMA.fields]
 # Stored transactions also carry the id range they are partitioned by.
@@ -23,72 +22,76 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     return batch.groupBy("transaction_id").agg(F.min_by(payload, arrival_order()).alias("r")).select("r.*")
 
 
-class FirstArrivalIngest:
-    """foreachBatch handler appending never-seen transactions to the transactions folder.
+class VersionedTable:
+    """Folders written by micro-batches, and a ledger of those that are complete.
 
-    A batch's rows are kept when their id is absent from earlier batches
-    (an insert-only merge). The folder is partitioned by id range; ids are
-    assigned in purchase-time order, so a batch touches few ranges and the
-    check reads only those partitions, not every id ever ingested. A replayed
-    batch that was already written is skipped, so restarts never duplicate
-    rows. Handlers in ``after`` then get the batch's new rows.
+    Each attempt at a batch writes a new folder; the ledger row appended afterwards is the commit. What a
+    stopped attempt left behind is never read.
     """
 
-    def __init__(self, spark: SparkSession, sink: str, after=(), id_range_width: int = 10_000_000):
-        self.spark, self.sink, self.after, self.width = spark, sink, list(after), id_range_width
-
-    def _stored(self) -> DataFrame:
-        return read_batches(self.spark, self.sink, STORED_SCHEMA)
+    LEDGER_SCHEMA = "batch_id bigint, path string"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = first_arrivals(batch).withColumn(
-            "id_range", F.floor(F.col("transaction_id") / self.width).cast("long")).persist()
-        # One value per id range present in this micro-batch: bounded by the trigger size.
-        ranges = [r[0] for r in candidates.select("id_range").distinct().collect()]
-        if not batch_written(self.spark, self.sink, batch_id):
-            seen = self._stored().filter(F.col("id_range").isin(ranges) & (F.col("batch_id") < batch_id)) \
-                .select("transaction_id")
-            fresh = candidates.join(seen, "transaction_id", "left_anti")
-            fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-                .write.mode("append").partitionBy("id_range").parquet(self.sink)
-        # Read again: a DataFrame lists the folder's files when it is created.
-        new_rows = self._stored().filter(F.col("id_range").isin(ranges) & (F.col("batch_id") == batch_id)) \
-            .select(*PURCHASE_COLUMNS)
-        for handler in self.after:
-            handler(new_rows, batch_id, self)
-        candidates.unpersist()
-
-    def table(self) -> DataFrame:
-        return self._stored().select(*PURCHASE_COLUMNS)
-
-
-class VersionedTable:
-    """A derived table rewritten as a new version folder per batch, with a ledger of applied batches."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str):
         self.spark, self.root, self.schema = spark, root, schema
 
     def _ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("batch_id bigint, path string").parquet(f"{self.root}/ledger")
-        except Exception:
-            return self.spark.createDataFrame([], "batch_id bigint, path string")
+        return read_or_empty(self.spark, self.LEDGER_SCHEMA, f"{self.root}/ledger")
 
     def latest(self) -> tuple[int, str | None]:
         row = self._ledger().orderBy(F.col("batch_id").desc()).first()
         return (row["batch_id"], row["path"]) if row else (-1, None)
 
     def current(self) -> DataFrame:
+        """The latest batch's folder: the whole table, if each batch writes it anew."""
         _, path = self.latest()
-        return self.spark.read.schema(self.schema).parquet(path) if path else self.spark.createDataFrame([], self.schema)
+        return read_or_empty(self.spark, self.schema, *[path] if path else [])
+
+    def appended(self) -> DataFrame:
+        """All batches' folders: the whole table, if each batch adds rows."""
+        paths = [r["path"] for r in self._ledger().collect()]  # one per micro-batch
+        empty = self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.root)
+        return reader.parquet(*paths).select(*empty.columns) if paths else empty
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
+    def commit(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
         path = f"{self.root}/version={new_version()}"
-        df.write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(batch_id, path)], "batch_id bigint, path string") \
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], self.LEDGER_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
 
 
+class FirstArrivalIngest:
+    """foreachBatch handler adding never-seen transactions to the transactions table.
+
+    A batch's rows are kept when their id is absent from earlier batches
+    (an insert-only merge). Rows are partitioned by id range; ids are
+    assigned in purchase-time order, so a batch touches few ranges and the
+    check reads only those partitions, not every id ever ingested. A replayed
+    batch that was committed is skipped and one that was stopped half-way is
+    written again, so restarts neither repeat nor lose rows. Handlers in
+    ``after`` then get the batch's new rows.
+    """
+
+    def __init__(self, spark: SparkSession, sink: str, after=(), id_range_width: int = 10_000_000):
+        self.stored, self.after, self.width = VersionedTable(spark, sink, STORED_SCHEMA), list(after), id_range_width
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id > self.stored.latest()[0]:
+            candidates = first_arrivals(batch).withColumn(
+                "id_range", F.floor(F.col("transaction_id") / self.width).cast("long")).persist()
+            # One value per id range present in this micro-batch: bounded by the trigger size.
+            ranges = [r[0] for r in candidates.select("id_range").distinct().collect()]
+            seen = self.stored.appended().filter(F.col("id_range").isin(ranges)).select("transaction_id")
+            self.stored.commit(candidates.join(seen, "transaction_id", "left_anti"), batch_id, ("id_range",))
+            candidates.unpersist()
+        new_rows = self.stored.current().select(*PURCHASE_COLUMNS)
+        for handler in self.after:
+            handler(new_rows, batch_id, self)
+
+    def table(self) -> DataFrame:
+        return self.stored.appended().select(*PURCHASE_COLUMNS)
+
+
 DAILY_SCHEMA = "transaction_date date, orders bigint, revenue decimal(12,2), buyers bigint"
 
 
@@ -136,15 +139,15 @@ class BucketedTable:
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
     def _ledger(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
-        except Exception:
-            return self.spark.createDataFrame([], self.LEDGER_SCHEMA)
+        return read_or_empty(self.spark, self.LEDGER_SCHEMA, f"{self.root}/ledger")
 
     def latest_batch(self) -> int:
         value = self._ledger().agg(F.max("batch_id")).first()[0]
         return -1 if value is None else value
 
+    def started(self) -> bool:
+        return not self._ledger().isEmpty()
+
     def _paths(self, buckets=None) -> list[str]:
         ledger = self._ledger()
         if buckets is not None:
@@ -154,18 +157,17 @@ class BucketedTable:
         return [r["path"] for r in latest.collect()]
 
     def read(self, buckets=None) -> DataFrame:
-        paths = self._paths(buckets)
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return read_or_empty(self.spark, self.schema, *self._paths(buckets))
 
     def current(self) -> DataFrame:
         return self.read()
 
-    def commit(self, rows: DataFrame, buckets: list[int], batch_id: int) -> None:
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
         version = f"{self.root}/version={new_version()}"
         rows.withColumn("_bucket", self.bucket_of()).write.mode("errorifexists").partitionBy("_bucket").parquet(version)
-        entries = [(batch_id, b, f"{version}/_bucket={b}") for b in buckets]
+        # Buckets without rows have no folder; at most the bucket count is collected.
+        written = read_or_empty(self.spark, "_bucket int", version).distinct().collect()
+        entries = [(batch_id, r["_bucket"], f"{version}/_bucket={r['_bucket']}") for r in written]
         self.spark.createDataFrame(entries, self.LEDGER_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.root}/ledger")
 
@@ -184,43 +186,43 @@ def customer_rollup_updater(table: BucketedTable):
         buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
         if buckets:
             merged = history.merge_rollups(table.read(buckets), batch.drop("_bucket"))
-            table.commit(merged, buckets, batch_id)
+            table.commit(merged, batch_id)
         batch.unpersist()
     return update
 
 
-def _run(spark: SparkSession, source_dir: str, job: str, derived: dict[str, tuple[object, object]],
-         file_glob: str | None, max_files_per_trigger: int | None):
-    checkpoint, out = fresh_locations(spark, job)
+def _run(spark: SparkSession, data_dir: str, job: str, derived: dict[str, tuple[object, object]],
+         file_glob: str | None, max_files_per_trigger: int | None, state_dir: str | None):
+    checkpoint, out = state_locations(spark, job, state_dir)
     tables = {name: make(f"{out}/{name}") for name, (make, _) in derived.items()}
     ingest = FirstArrivalIngest(spark, f"{out}/transactions",
                                 after=[maker(tables[name]) for name, (_, maker) in derived.items()])
-    stream = file_stream(spark, source_dir, PURCHASE_SCHEMA, file_glob, max_files_per_trigger)
+    stream = table_stream(spark, data_dir, "purchases", PURCHASE_SCHEMA, file_glob, max_files_per_trigger)
     run_to_completion(stream.select(*PURCHASE_COLUMNS), ingest, checkpoint)
     return ingest, tables
 
 
-def stream_purchase_ingest(spark: SparkSession, data_dir: str, file_glob: str | None = "purchases.parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_purchase_ingest(spark: SparkSession, data_dir: str, file_glob: str | None = None,
+                           max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Stream purchase files into an append-only transactions table without repeated deliveries."""
-    ingest, _ = _run(spark, data_dir, "purchase_ingest", {}, file_glob, max_files_per_trigger)
+    ingest, _ = _run(spark, data_dir, "purchase_ingest", {}, file_glob, max_files_per_trigger, state_dir)
     return ingest.table()
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str, file_glob: str | None = "purchases.parquet",
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, file_glob: str | None = None,
+                         max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Revenue per purchase day over de-duplicated events, updated per micro-batch."""
     _, tables = _run(spark, data_dir, "daily_revenue",
                      {"daily": (lambda root: VersionedTable(spark, root, DAILY_SCHEMA), daily_revenue_updater)},
-                     file_glob, max_files_per_trigger)
+                     file_glob, max_files_per_trigger, state_dir)
     return tables["daily"].current()
 
 
-def stream_customer_rollup(spark: SparkSession, data_dir: str, file_glob: str | None = "purchases.parquet",
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_customer_rollup(spark: SparkSession, data_dir: str, file_glob: str | None = None,
+                           max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Per-person purchase rollup over de-duplicated events, updated per micro-batch."""
     _, tables = _run(spark, data_dir, "customer_rollup",
                      {"rollup": (lambda root: BucketedTable(spark, root, ROLLUP_SCHEMA, "customer_key"),
                                  customer_rollup_updater)},
-                     file_glob, max_files_per_trigger)
+                     file_glob, max_files_per_trigger, state_dir)
     return tables["rollup"].current()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clientele.sources.tables import RUN_LOG_SCHEMA
-from clientele.streaming.common import file_stream, fresh_locations, run_to_completion
+from clientele.streaming.common import run_to_completion, state_locations, table_stream
 from clientele.streaming.purchases import VersionedTable
 
 FAILURES_SCHEMA = ("pipeline_name string, run_day date, runs bigint, failures bigint, running bigint, "
@@ -24,10 +24,10 @@ def run_failures(log: DataFrame) -> DataFrame:
         F.max_by(F.when(failed, F.col("error_message")), latest).alias("last_error"))
 
 
-def stream_run_failures(spark: SparkSession, data_dir: str, file_glob: str | None = "run_log.parquet",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_run_failures(spark: SparkSession, data_dir: str, file_glob: str | None = None,
+                        max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Keep the per-day failure view current as run-log rows stream in (complete mode)."""
-    checkpoint, out = fresh_locations(spark, "run_failures")
+    checkpoint, out = state_locations(spark, "run_failures", state_dir)
     table = VersionedTable(spark, f"{out}/failures", FAILURES_SCHEMA)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
@@ -35,6 +35,6 @@ def stream_run_failures(spark: SparkSession, data_dir: str, file_glob: str | Non
         if batch_id > applied:
             table.commit(batch, batch_id)
 
-    stream = file_stream(spark, data_dir, RUN_LOG_SCHEMA, file_glob, max_files_per_trigger)
+    stream = table_stream(spark, data_dir, "run_log", RUN_LOG_SCHEMA, file_glob, max_files_per_trigger)
     run_to_completion(run_failures(stream), handler, checkpoint, output_mode="complete")
     return table.current()

@@ -87,8 +87,8 @@ def test_incremental_rollup_equals_single_pass_and_resumes(spark):
     tx = tables.purchases(spark, data_dir("sf0.001"))
     state = tempfile.mkdtemp(prefix="rollup-")
     cutoff = tx.agg(F.percentile_approx(F.col("received_at").cast("long"), 0.5)).first()[0]
-    incremental.apply_purchase_batches(spark, tx.filter(F.col("received_at").cast("long") < cutoff), state, 30)
-    resumed = incremental.apply_purchase_batches(spark, tx, state, 30)
+    incremental.apply_purchase_batches(spark, tx.filter(F.col("received_at").cast("long") < cutoff), state)
+    resumed = incremental.apply_purchase_batches(spark, tx, state)
     single = history.rollup_batch(tx).select(*incremental.ROLLUP_COLUMNS).withColumn(
         "total_spent", F.coalesce("total_spent", F.lit(0)).cast("decimal(12,2)"))
     assert sorted(resumed.collect()) == sorted(single.collect())
@@ -182,3 +182,64 @@ def test_customer_upserts_stream_file_by_file(spark):
     streamed = stream_customers.apply_change_stream(spark, records, folder, "*.parquet", 1)
     expected = history.apply_customer_changes(records, updates)
     assert sorted(streamed.collect()) == sorted(expected.collect())
+
+
+# Made-up purchases: id, person, day, amount, time of receipt.
+EVENTS = [(1, "a", date(2024, 1, 1), Decimal("5.00"), datetime(2024, 1, 1, 10)),
+          (2, "b", date(2024, 1, 1), Decimal("7.00"), datetime(2024, 1, 1, 11)),
+          (3, "a", date(2024, 1, 2), Decimal("2.00"), datetime(2024, 1, 2, 9)),
+          (4, "c", date(2024, 1, 2), Decimal("1.00"), None)]
+
+
+def _events(spark, rows):
+    return spark.createDataFrame(rows, PURCHASE_SCHEMA)
+
+
+def test_incremental_rollup_counts_late_rows_once(spark):
+    state = tempfile.mkdtemp(prefix="rollup-")
+    # The first day arrives in two parts, the second of them after the next day.
+    for rows in (EVENTS[:1], [EVENTS[0], EVENTS[2]], EVENTS, EVENTS):
+        rollup = incremental.apply_purchase_batches(spark, _events(spark, rows), state)
+        assert {r["customer_key"]: r["total_orders"] for r in rollup.collect()} == {
+            k: sum(r[1] == k for r in rows) for k in {r[1] for r in rows}}
+    assert {r["customer_key"]: r["total_spent"] for r in rollup.collect()} == {"a": 7, "b": 7, "c": 1}
+
+
+def test_streams_read_folders_and_resume(spark):
+    folder, state = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="state-")
+    for rows, orders in ((EVENTS[:2], 2), (EVENTS[1:], 4), ([], 4)):
+        if rows:
+            _events(spark, rows).repartition(2).write.mode("append").parquet(f"{folder}/purchases.parquet")
+        assert stream_purchases.stream_purchase_ingest(spark, folder, state_dir=f"{state}/ingest").count() == orders
+        daily = stream_purchases.stream_daily_revenue(spark, folder, state_dir=f"{state}/daily")
+        assert daily.agg(F.sum("orders")).first()[0] == orders
+        rollup = stream_purchases.stream_customer_rollup(spark, folder, state_dir=f"{state}/rollup")
+        assert rollup.agg(F.sum("total_orders")).first()[0] == orders
+
+
+def test_half_written_batch_is_written_again(spark):
+    from clientele.streaming.purchases import FirstArrivalIngest
+    sink = tempfile.mkdtemp(prefix="half-")
+    # An attempt that stopped after one row and before its commit.
+    _events(spark, EVENTS[:1]).withColumn("id_range", F.lit(0)).write.partitionBy("id_range").parquet(f"{sink}/version=0")
+    job = FirstArrivalIngest(spark, sink)
+    for _ in range(2):
+        job(_events(spark, EVENTS), 0)
+        assert sorted(r["transaction_id"] for r in job.table().collect()) == [1, 2, 3, 4]
+
+
+def test_small_snapshot_takes_upserts(spark):
+    from clientele.streaming import customers as stream_customers
+    folder = tempfile.mkdtemp(prefix="changes-")
+    records = tables.customer_records(spark, data_dir("sf0.001")).orderBy("customer_id").limit(5)
+    records.withColumn("city", F.lit("Newtown")).withColumn("loaded_at", F.lit(LOADED)).write.parquet(f"{folder}/customer_updates.parquet")
+    found = stream_customers.apply_change_stream(spark, records, folder).select("city").distinct().collect()
+    assert [r[0] for r in found] == ["Newtown"]
+
+
+def test_missing_landing_folder_is_logged(spark):
+    log = tempfile.mkdtemp(prefix="log-")
+    with pytest.raises(ingest.LoadRejected):
+        ingest.ingest_customer_csv(spark, tempfile.mkdtemp(prefix="gone-") + "/none", LOADED, run_log_location=log)
+    (run,) = read_run_log(spark, log).collect()
+    assert run["run_status"] == "failed" and run["error_message"]
