@@ -232,7 +232,7 @@ def test_small_snapshot_takes_upserts(spark):
     from clientele.streaming import customers as stream_customers
     folder = tempfile.mkdtemp(prefix="changes-")
     records = tables.customer_records(spark, data_dir("sf0.001")).orderBy("customer_id").limit(5)
-    records.withColumn("city", F.lit("Newtown")).withColumn("loaded_at", F.lit(LOADED)).write.parquet(f"{folder}/customer_updates.parquet")
+    records.withColumn("city", F.lit("Newtown")).withColumn("loaded_at", F.lit(datetime(2030, 1, 1))).write.parquet(f"{folder}/customer_updates.parquet")
     found = stream_customers.apply_change_stream(spark, records, folder).select("city").distinct().collect()
     assert [r[0] for r in found] == ["Newtown"]
 
