@@ -37,6 +37,17 @@ def test_stages(spark, tmp_path):
     assert last[103]["row"] == "r" and last[103]["n_chars"] == len(last[103]["text"])
 
 
+def test_one_of_many_copies_stays(spark):
+    rng = random.Random(2)
+    copied = [words(rng, 20) for _ in range(10)]
+    near = [[*copied[:9], words(rng, 2)] for _ in range(15)]
+    for copies in ([copied] * 15, near):
+        texts = ["\n".join(x) for x in copies + [[words(rng, 20) for _ in range(10)] for _ in range(30)]]
+        docs = documents(spark, [(k, t, "aa", "s") for k, t in enumerate(texts)])
+        kept = corpus_pipeline.keep_one_of_near_duplicates(spark, corpus_pipeline.drop_boilerplate_lines(spark, docs, ""), "").collect()
+        assert {r["doc_id"]: r["text"] for r in kept} == {k: texts[k] for k in (0, *range(15, 45))}
+
+
 def test_repeated_rows_without_words_stay_once(spark):
     docs = documents(spark, [(1, "", None, None), (1, "", None, None), (2, None, None, None), (None, "a b c", None, None), (3, "a b c", None, None)])
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()

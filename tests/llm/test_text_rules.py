@@ -87,6 +87,21 @@ def test_site_lines(spark):
     assert {r["boilerplate"] for r in found} == {"x"}
 
 
+def test_copied_pages_keep_their_text(spark):
+    rng = random.Random(5)
+
+    def lines(n):
+        return ["".join(rng.choices("abcdefgh ", k=40)) for _ in range(n)]
+
+    article = lines(12)
+    near = [[*article[:k % 12], f"edited {k}", *article[k % 12 + 1:]] for k in range(30)]
+    plain = [lines(12) for _ in range(60)]
+    pages = [(site, "\n".join(["Menu", *x])) for site, copies in (("exact", [article] * 30), ("near", near)) for x in copies + plain]
+    pages += [("exact", "Menu")]
+    found = drop_site_boilerplate(spark.createDataFrame(pages, "site string, text string"), "site").collect()
+    assert sorted((r["site"], r["text"]) for r in found) == sorted((s, t.removeprefix("Menu\n")) for s, t in pages)
+
+
 def test_text_of_a_page(spark):
     page = "<html><head><title>T</title><style>p{}</style></head><body><!-- x --><p>a <b>b</b>&amp;lt;</p><ul><li>c</li></ul></body></html>"
     assert spark.range(1).select(html_text(F.lit(page))).first()[0] == "T\na b&lt;\nc"
