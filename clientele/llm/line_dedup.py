@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from clientele.session import stable
 
-# Lines on a larger share of a site's pages are boilerplate, if so many pages have them at all.
+# Lines on a larger share of a site's pages are boilerplate. On fewer pages than MIN_PAGES they are not repeated, however small the site.
 MAX_SHARE = 0.1
-MIN_PAGES = 10
+MIN_PAGES = 3
 # Near copies share lines too, but have little else. A shared line is boilerplate only if of the pages
 # with it at least OWN_PAGES have OWN_TEXT of their text or more in lines that are not shared.
 OWN_TEXT = 0.2

@@ -83,7 +83,7 @@ def test_site_lines(spark):
     df = spark.createDataFrame([(s, t, "x") for s, t in rows], "site string, text string, boilerplate string")
     found = drop_site_boilerplate(df, "site").collect()
     assert sorted((r["site"] or "", r["text"] or "", r["n_dropped"]) for r in found) == sorted(
-        [("a", f"page {k}\n", 2) for k in range(20)] + [("b", f"Menu\npage {k}", 0) for k in range(5)] + [("", "", 0), ("a", "", 0)])
+        [("a", f"page {k}\n", 2) for k in range(20)] + [("b", f"page {k}", 1) for k in range(5)] + [("", "", 0), ("a", "", 0)])
     assert {r["boilerplate"] for r in found} == {"x"}
 
 
