@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from clientele.llm.text_arrays import chunks, column_bytes, spread
 
-# Labelled documents that the filter is fitted on, about; chosen by a hash of their ids.
+# Labelled documents of each language that the filter is fitted on, about; chosen by a hash of their
+# ids. Of languages with fewer documents all are taken.
 FIT_DOCUMENTS = 10_000
 # An n-gram belongs to a language if it makes up this share of its n-grams, so there are at most
 # 1 / MIN_SHARE per language, and if it is at least OTHERS as frequent as where it is most frequent.
@@ -75,7 +76,7 @@ class LanguageFilter:
 def fit_languages(df: DataFrame, label: str = "lang", doc_id: str = "doc_id", text: str = "text") -> LanguageFilter:
     """Learn the n-grams of each language from the labelled rows of ``df``.
 
-    About ``FIT_DOCUMENTS`` of them are read. Up to 64 languages are supported. Rows without label or
+    About ``FIT_DOCUMENTS`` of each language are read, so rare ones are learned in full. Up to 64 languages are supported. Rows without label or
     text teach nothing; with no labelled row there are no languages.
     """
     rows = df.select(F.col(doc_id).alias("id"), F.col(label).cast("string").alias("lang"), F.col(text).alias("text")).where("lang IS NOT NULL")
@@ -85,8 +86,8 @@ def fit_languages(df: DataFrame, label: str = "lang", doc_id: str = "doc_id", te
         raise ValueError("more than 64 languages")
     if not languages:
         return LanguageFilter([], np.zeros(1 << SLOT_BITS, np.uint8))
-    share = min(1.0, FIT_DOCUMENTS / sum(counts.values()))
-    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))) if share < 1 else rows
+    bounds = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, FIT_DOCUMENTS / n) * (1 << 30))))
+    sample = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < bounds[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

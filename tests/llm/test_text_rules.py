@@ -6,6 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from clientele.llm import languages
 from clientele.llm.fingerprints import add_fingerprints, likeness, shared_phrases
 from clientele.llm.languages import fit_languages, identify_languages
 from clientele.llm.licenses import NAMES, scan_licenses
@@ -78,6 +79,16 @@ def test_languages_of_unseen_texts(spark):
     assert identify_languages(make(spark, ["abc"]), nothing).first()["lang_pred"] == "und"
 
 
+def test_rare_languages_are_learned_from_large_corpora(spark, monkeypatch):
+    monkeypatch.setattr(languages, "FIT_DOCUMENTS", 30)
+    rng = random.Random(7)
+    syllables = {"aa": ["ka", "ti", "mo", "re"], "bb": ["sch", "ung", "ver", "ich"]}
+    rows = [(k, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(50)), lang) for k, lang in enumerate(["aa"] * 3000 + ["bb"] * 20)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = identify_languages(df.where("doc_id >= 2980"), fit_languages(df)).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["score"] > 0.3 for r in found)
+
+
 def test_site_lines(spark):
     rows = [("a", f" Menu \npage {k}\n\nMenu") for k in range(20)] + [("b", f"Menu\npage {k}") for k in range(5)] + [(None, None), ("a", "")]
     df = spark.createDataFrame([(s, t, "x") for s, t in rows], "site string, text string, boilerplate string")
