@@ -15,9 +15,11 @@ from clientele.llm.bpe import tokenizer_path
 from clientele.llm.languages import fit_languages, identify_languages
 from clientele.llm.licenses import scan_licenses
 from clientele.llm.line_dedup import drop_site_boilerplate, html_text
+from clientele.llm.mixing import mix_sources
 from clientele.llm.packing import pack_documents
 from clientele.llm.quality import quality_counts, wording_weights
 from clientele.llm.repeated_spans import remove_repeated_spans
+from clientele.llm.search import search_index, write_index
 from clientele.llm.similar_sets import near_duplicate_groups
 from clientele.llm.token_store import read_token_store, write_token_store
 from clientele.llm.tokens import decode_tokens, encode_text
@@ -26,6 +28,7 @@ from clientele.session import checkpoint_dir
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
 END_ID = 2
+MIX_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -109,3 +112,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + r["end"] - r["start"])
     return rows.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources at target weights."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
+    mix = mix_sources(read_table(spark, folder, "documents").select("doc_id", "source", words.alias("size")), MIX_WEIGHTS)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    path = f"{checkpoint_dir(spark)}/search-index-{uuid.uuid4().hex}"
+    write_index(read_table(spark, folder, "documents"), path)
+    return search_index(read_table(spark, folder, "benchmark"), path)
