@@ -98,7 +98,8 @@ def mix_sources(df: DataFrame, weights: Sequence[float], source: str = "source",
     """
     df = df.select(*(df[c] for c in df.columns if c not in ("source_size", "target", "copies")))
     words = F.coalesce(F.col("row")[size], F.lit(0)).cast("long")
-    rows = df.select(F.struct(*df.columns).alias("row")).select("row", F.col("row")[source].alias("source"), words.alias("size"))
+    # Read several times below; sizes may be costly to find.
+    rows = stable(df.select(F.struct(*df.columns).alias("row")).select("row", F.col("row")[source].alias("source"), words.alias("size")))
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     counts = totals.select(F.col("source").alias("of"), "n")
     targets = source_targets(totals.select("source", "source_size"), weights, max_repeats)

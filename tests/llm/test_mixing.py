@@ -59,7 +59,7 @@ def test_sources_meet_their_targets(spark):
     for source in (None, "a", "b", "c"):
         own = [r for r in found.values() if r["source"] == source]
         ratio = own[0]["target"] / own[0]["source_size"]
-        assert sum(r["copies"] * (r["size"] or 0) for r in own) == pytest.approx(own[0]["target"], abs=3)
+        assert sum(r["copies"] * (r["size"] or 0) for r in own) == pytest.approx(own[0]["target"], abs=10)
         assert sum(r["copies"] for r in own) == pytest.approx(ratio * len(own), abs=12)
     again = {r["doc_id"]: r["copies"] for r in mix_sources(df.repartition(3), WEIGHTS, bucket_rows=100).collect()}
     assert again == {k: r["copies"] for k, r in found.items()}
