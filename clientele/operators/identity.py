@@ -51,7 +51,7 @@ def keyed_records(staged: DataFrame) -> DataFrame:
 
 # After date and id, records that share an id are ordered by these raw
 # values (NULLs last) so that the golden record never depends on row order.
-TIEBREAK_COLUMNS = ["email_raw", "first_name_raw", "last_name_raw", "phone_raw", "address", "city",
+TIEBREAK_COLUMNS = ["first_name_raw", "last_name_raw", "email_raw", "phone_raw", "address", "city",
                     "country", "created_at_raw", "loaded_at", "source_file"]
 
 

@@ -165,12 +165,10 @@ def quality_suite(staged: DataFrame, identity: DataFrame, deduped: DataFrame,
         not_null_counts(staged, "staged", ["customer_id", "first_name_clean", "last_name_clean"], {
             "staged.not_null.created_at_parsed":
                 F.col("created_at_raw").isNotNull() & F.col("created_at_parsed").isNull(),
+            "staged.email_format": email.isNotNull() & (~email.contains("@") | ~email.contains(".")),
+            "staged.date_parsing": F.col("created_at_raw").isNotNull() & F.col("created_at_parsed").isNull(),
         }),
         unique_count(staged, "staged.unique.email_clean", "email_clean"),
-        staged.agg(_suite_row("staged.email_format", F.count_if(
-            email.isNotNull() & (~email.contains("@") | ~email.contains(".")))).alias("t")).select("t.*"),
-        staged.agg(_suite_row("staged.date_parsing", F.count_if(
-            F.col("created_at_raw").isNotNull() & F.col("created_at_parsed").isNull())).alias("t")).select("t.*"),
         not_null_counts(identity, "identity", ["customer_key"]),
         not_null_counts(deduped, "deduped", ["customer_key"]),
         unique_count(deduped, "deduped.unique.customer_key", "customer_key"),

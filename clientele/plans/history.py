@@ -5,25 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clientele.operators import history
+from clientele.session import stable
 from clientele.sources import tables
+from clientele.sources.loads import failures_logged
 from clientele.sources.publish import publish
 from clientele.sources.runlog import log_runs, utc_now
 
+APPLIED_FILES = "raw.applied_customer_files"
+
 
 def upsert_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change files into the export, publish it as ``raw.csv_customers``.
 
-    Appends one run-log row per applied file. Because the merge keeps the
-    newest version per record, applying all pending files at once equals
-    applying them one by one, and a file applied twice changes nothing.
+    Appends one run-log row per newly applied file, or one for a failure.
+    Because the merge keeps the newest version per record, applying all
+    pending files at once equals applying them one by one, and a file applied
+    twice changes nothing. Applied files are listed in ``raw.applied_customer_files``.
     """
-    started = utc_now()
+    started, target = utc_now(), dict(pipeline_name="upsert_customer_updates", schema_name="raw", table_name="csv_customers")
     records, updates = tables.customer_records(spark, data_dir), tables.customer_updates(spark, data_dir)
-    published, _ = publish(history.apply_customer_changes(records, updates), "raw", "csv_customers")
+    with failures_logged(spark, **target):
+        published, _ = publish(history.apply_customer_changes(records, updates), "raw", "csv_customers")
     per_file = updates.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_inserted"),
                                                   F.max("loaded_at").alias("loaded_at"))
-    log_runs(spark, per_file, pipeline_name="upsert_customer_updates", schema_name="raw",
-             table_name="csv_customers", started_at=started)
+    # One row per landed file.
+    files = per_file.select("source_file", "loaded_at", "rows_inserted")
+    if spark.catalog.tableExists(APPLIED_FILES):
+        new = stable(files.join(spark.table(APPLIED_FILES), files.columns, "left_anti"))
+        files = spark.table(APPLIED_FILES).unionByName(new)
+    else:
+        new = files = stable(files)
+    if not new.isEmpty():
+        log_runs(spark, new, started_at=started, **target)
+        publish(files, *APPLIED_FILES.split("."))
     return published
 
 

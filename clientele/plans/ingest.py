@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clientele.sources import tables
 from clientele.sources.csv import ingest_csv, stamp_lineage
-from clientele.sources.loads import LoadRejected, audited_load, load_full_refresh
+from clientele.sources.loads import LoadRejected, audited_load, failures_logged, load_full_refresh
 from clientele.sources.publish import publish
 from clientele.sources.runlog import log_run, utc_now
 
@@ -54,16 +54,18 @@ def ingest_purchases(spark: SparkSession, data_dir: str, source: str | None = No
 
     Events are read with the declared schema; rows missing an id, key, date
     or amount go to ``raw.transactions_quarantine`` with the reason. Both
-    tables are replaced atomically and one run-log row is appended.
+    tables are replaced atomically and one run-log row is appended, for a
+    failure too.
     Returns the accepted rows.
     """
-    started = utc_now()
-    events = tables.scan_source(spark, source or tables.table_path(data_dir, "purchases"), tables.PURCHASE_SCHEMA)
+    started, target = utc_now(), dict(pipeline_name="ingest_transactions", schema_name="raw", table_name="transactions", location=run_log_location)
+    with failures_logged(spark, **target):
+        accepted, rows = _load_purchases(tables.scan_source(spark, source or tables.table_path(data_dir, "purchases"), tables.PURCHASE_SCHEMA))
+    log_run(spark, run_status="success", started_at=started, completed_at=utc_now(), rows_inserted=rows, **target)
+    return accepted
+
+
+def _load_purchases(events: DataFrame) -> tuple[DataFrame, int]:
     tagged = events.withColumn("reject_reason", reject_reason())
-    accepted, rows = publish(tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason"),
-                             "raw", "transactions")
     publish(tagged.filter(F.col("reject_reason").isNotNull()), "raw", "transactions_quarantine")
-    log_run(spark, pipeline_name="ingest_transactions", schema_name="raw", table_name="transactions",
-            run_status="success", started_at=started, completed_at=utc_now(), rows_inserted=rows,
-            location=run_log_location)
-    return accepted
+    return publish(tagged.filter(F.col("reject_reason").isNull()).drop("reject_reason"), "raw", "transactions")

@@ -11,6 +11,7 @@ from clientele.plans import marts
 from clientele.plans.common import REPORT_DATE
 from clientele.session import stable
 from clientele.sources import tables
+from clientele.sources.runlog import read_run_log
 
 RUN_HISTORY_DAY = date(2025, 1, 10)
 
@@ -58,8 +59,10 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dedup_summary(identity.keyed_records(marts.stage_customers(spark, data_dir)))
 
 
-def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.run_history(tables.run_log(spark, data_dir), RUN_HISTORY_DAY)
+def run_history(spark: SparkSession, data_dir: str | None = None, day: date = RUN_HISTORY_DAY) -> DataFrame:
+    """Each load job's latest run and its failures on ``day``, from the folder's run log, or from the
+    warehouse's own one if no folder is given."""
+    return reports.run_history(tables.run_log(spark, data_dir) if data_dir else read_run_log(spark), day)
 
 
 def customer_full_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,8 @@ SELECT customer_id,
 FROM customer_records
 """
 
-RECORD_ORDER = ("created_at_parsed ASC NULLS LAST, customer_id, email_raw NULLS LAST, first_name_raw NULLS LAST, "
-                "last_name_raw NULLS LAST, phone_raw NULLS LAST, address NULLS LAST, city NULLS LAST, "
+RECORD_ORDER = ("created_at_parsed ASC NULLS LAST, customer_id, first_name_raw NULLS LAST, "
+                "last_name_raw NULLS LAST, email_raw NULLS LAST, phone_raw NULLS LAST, address NULLS LAST, city NULLS LAST, "
                 "country NULLS LAST, created_at_raw NULLS LAST, loaded_at NULLS LAST, source_file NULLS LAST")
 
 IDENTITY_SQL = f"""

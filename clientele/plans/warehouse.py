@@ -1,13 +1,17 @@
-"""Rebuilding every layer, and exporting the marts for reporting tools."""
+"""Refreshing, rebuilding and checking every layer, and exporting the marts for reporting tools."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clientele.operators import cleaning, cohorts, health, identity, purchases, rfm
+from clientele.operators import cleaning, cohorts, health, identity, purchases, quality, rfm
+from clientele.operators.reconciliation import reconcile
 from clientele.plans.common import REPORT_DATE, RUN_TIME
+from clientele.plans.history import upsert_customer_updates
+from clientele.plans.ingest import ingest_purchases
 from clientele.session import warehouse_root
 from clientele.sources import tables
 from clientele.sources.csv import export_csv, read_export
@@ -15,17 +19,21 @@ from clientele.sources.publish import new_version, publish
 
 RELATIONS = ["staged", "identity", "deduped", "fuzzy", "dimension", "rfm", "health", "purchase_metrics",
              "cohort_retention"]
+# What counts as revenue in the tables that have any.
+REVENUE = {"transactions": "amount", "rfm": "total_spent", "health": "total_spent", "purchase_metrics": "lifetime_value",
+           "cohort_retention": "cohort_revenue"}
 MARTS = ["dimension", "rfm", "health", "purchase_metrics", "cohort_retention"]
 
 
-def rebuild_warehouse(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE,
-                      now: datetime = RUN_TIME) -> DataFrame:
-    """Rebuild and publish all nine relations in dependency order.
+def publish_relations(spark: SparkSession, customers: DataFrame, tx: DataFrame, as_of: date = REPORT_DATE,
+                      now: datetime = RUN_TIME) -> list[tuple[str, int]]:
+    """Build and publish all nine relations from raw customers and purchases, in dependency order.
 
     Each relation is written as a new version and its table repointed only
     when complete, and later layers read the published tables, so a stop at
     any point leaves every table at a complete version and a rerun converges
     to the same relations. All marts share one ``as_of`` and ``now``.
+    Returns the relations with their row counts.
     """
     version = new_version()
     counts: list[tuple[str, int]] = []
@@ -35,20 +43,60 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, as_of: date = REPORT_D
         counts.append((name, rows))
         return table
 
-    staged = put("staged", cleaning.stage_customers(tables.customer_records(spark, data_dir)))
+    staged = put("staged", cleaning.stage_customers(customers))
     keyed = identity.keyed_records(staged)
     put("identity", identity.rank_identity_records(keyed))
     deduped = put("deduped", identity.golden_records(keyed))
     put("fuzzy", identity.fuzzy_match(deduped))
     dim = put("dimension", identity.customer_dimension(deduped, now))
-    tx = tables.purchases(spark, data_dir)
     rfm_mart = put("rfm", rfm.customer_rfm(dim, tx, as_of, now))
     put("health", health.customer_health(rfm_mart, now))
     put("purchase_metrics", purchases.customer_purchase_metrics(dim, tx, as_of, now))
     put("cohort_retention", cohorts.cohort_retention(tx))
+    return counts
+
+
+def rebuild_warehouse(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE,
+                      now: datetime = RUN_TIME) -> DataFrame:
+    """Rebuild and publish all nine relations from the folder's customers and purchases."""
+    counts = publish_relations(spark, tables.customer_records(spark, data_dir), tables.purchases(spark, data_dir), as_of, now)
     return spark.createDataFrame(counts, "relation string, row_count bigint")
 
 
+def daily_warehouse_refresh(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE,
+                            now: datetime = RUN_TIME) -> DataFrame:
+    """Load the raw tables, rebuild every relation from them, and test what was published.
+
+    The export with its change files replaces ``raw.csv_customers``, and the
+    purchases replace ``raw.transactions``, with unusable rows set aside.
+    Each load is logged, failed ones too; a failed load stops the refresh
+    before any relation changes. The relations are built from the two stored
+    tables alone, and the declared tests read the stored relations. Returns
+    one row per table with its rows, its revenue (where it has any) and how
+    many of its tests fail (where it has any).
+    """
+    upsert_customer_updates(spark, data_dir)
+    ingest_purchases(spark, data_dir)
+    raw = {name: spark.table(f"raw.{name}") for name in ("csv_customers", "transactions")}
+    publish_relations(spark, raw["csv_customers"], raw["transactions"], as_of, now)
+    stored = {name: spark.table(f"warehouse.{name}") for name in RELATIONS}
+    tests = quality.quality_suite(*(stored[name] for name in ("staged", "identity", "deduped", "dimension", "rfm")))
+    failed = tests.groupBy(F.substring_index("test_name", ".", 1).alias("tested")).agg(F.count_if(F.col("status") == "fail").alias("failed_tests"))
+
+    def summary(name: str, df: DataFrame) -> DataFrame:
+        money = F.coalesce(F.sum(REVENUE[name]), F.lit(0)) if name in REVENUE else F.lit(None)
+        return df.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), money.cast("decimal(22,2)").alias("revenue"))
+
+    summaries = reduce(DataFrame.unionByName, [summary(*x) for x in (raw | stored).items()])
+    return summaries.join(failed, F.col("table_name") == F.col("tested"), "left").drop("tested")
+
+
+def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the published relations, as they are stored, with each other and with their raw tables."""
+    stored = {name: spark.table(f"warehouse.{name}") for name in RELATIONS}
+    return reconcile(tables.customer_records(spark, data_dir), tables.purchases(spark, data_dir), stored)
+
+
 def export_marts_csv(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
     """Rebuild the marts and export each as a headed CSV folder.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clientele.operators.quality import contract_violations
 from clientele.sources.publish import publish
-from clientele.sources.runlog import log_run, new_run_id, utc_now
+from clientele.sources.runlog import log_run, utc_now
 from clientele.sources.tables import CUSTOMER_MAX_LENGTHS
 
 
@@ -41,6 +42,18 @@ def load_full_refresh(df: DataFrame, layer: str, name: str, key: str = "customer
     return publish(df, layer, name)
 
 
+@contextmanager
+def failures_logged(spark: SparkSession, location: str | None = None, **target: str) -> Iterator[None]:
+    """Log any error inside as a failed run of ``target`` (pipeline, schema and table name) and raise ``LoadRejected``."""
+    started = utc_now()
+    try:
+        yield
+    except Exception as exc:
+        run = log_run(spark, run_status="failed", started_at=started, completed_at=utc_now(),
+                      error_message=f"{type(exc).__name__}: {exc}", location=location, **target)
+        raise LoadRejected(str(exc), run) from exc
+
+
 def audited_load(spark: SparkSession, load: Callable[[], int], *, pipeline_name: str, schema_name: str,
                  table_name: str, run_log_location: str | None = None) -> DataFrame:
     """Run ``load`` (which returns the rows written) and append one run-log row.
@@ -49,14 +62,8 @@ def audited_load(spark: SparkSession, load: Callable[[], int], *, pipeline_name:
     'failed' and is re-raised as ``LoadRejected`` after logging. Start and end
     times are both recorded. Returns the logged row.
     """
-    meta = dict(pipeline_name=pipeline_name, schema_name=schema_name, table_name=table_name,
-                run_id=new_run_id(), location=run_log_location)
+    meta = dict(pipeline_name=pipeline_name, schema_name=schema_name, table_name=table_name, location=run_log_location)
     started = utc_now()
-    try:
+    with failures_logged(spark, **meta):
         rows = load()
-    except Exception as exc:
-        run = log_run(spark, run_status="failed", started_at=started, completed_at=utc_now(),
-                      error_message=f"{type(exc).__name__}: {exc}", **meta)
-        raise LoadRejected(str(exc), run) from exc
-    return log_run(spark, run_status="success", started_at=started, completed_at=utc_now(),
-                   rows_inserted=rows, **meta)
+    return log_run(spark, run_status="success", started_at=started, completed_at=utc_now(), rows_inserted=rows, **meta)

@@ -5,12 +5,17 @@ warehouse root and only then repoints the catalog table at it. Readers of
 the table see either the old complete version or the new complete one,
 never a partly written folder; a job stopped midway leaves the previous
 version in place, and rerunning it simply publishes another version.
+
+A table remembers where its previous version lies, so that a bad one can be
+withdrawn at once. Versions before that are removed if the same run wrote
+them; those of earlier runs are left to the storage's own retention rules.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,19 +27,53 @@ def new_version() -> str:
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
 
 
-def _point_table(spark: SparkSession, table: str, path: str, schema_ddl: str) -> None:
+PREVIOUS = "clientele.previous"
+# Versions written by this run, by table.
+_written: dict[str, list[str]] = {}
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _point_table(spark: SparkSession, table: str, path: str) -> str:
+    """Let ``table`` read ``path`` from now on. Remembers and returns what it read before ('' for a new table)."""
     layer = table.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    if spark.catalog.tableExists(table):
-        current = spark.table(table).schema.simpleString()
-        new = spark.read.parquet(path).schema.simpleString()
-        if current == new:
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(table)
-            return
-        # The shape changed: the catalog entry is external, so dropping it keeps every version's files.
-        spark.sql(f"DROP TABLE {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    previous = table_location(spark, table) if spark.catalog.tableExists(table) else ""
+    if previous and spark.table(table).schema.simpleString() == spark.read.parquet(path).schema.simpleString():
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    else:
+        # The catalog entry is external, so dropping it keeps every version's files.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PREVIOUS}' = '{previous}')")
+    spark.catalog.refreshTable(table)
+    return previous
+
+
+def _remove_others(spark: SparkSession, table: str, path: str, previous: str) -> None:
+    """Of the versions of ``table`` that this run wrote, keep only ``path`` and ``previous``."""
+    kept = [path]
+    for old in _written.get(table, []):
+        if previous.endswith(old.rsplit("/", 1)[-1]):
+            kept.append(old)
+        else:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _written[table] = kept
+
+
+def withdraw(spark: SparkSession, tables: Sequence[str]) -> None:
+    """Return all ``tables`` to their previous versions, without reading or writing rows.
+
+    Nothing changes unless every table has a previous version. Withdrawing twice brings the newer version back.
+    """
+    previous = {t: {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {t}").collect()}.get(PREVIOUS) for t in tables}
+    if missing := [t for t, path in previous.items() if not path]:
+        raise ValueError(f"no previous version of {', '.join(missing)}")
+    for table, path in previous.items():
+        _point_table(spark, table, path)
 
 
 def publish(df: DataFrame, layer: str, name: str, version: str | None = None,
@@ -50,7 +89,7 @@ def publish(df: DataFrame, layer: str, name: str, version: str | None = None,
     df.write.mode("errorifexists").parquet(path)
     rows = spark.read.parquet(path).count()
     table = f"{layer}.{name}"
-    _point_table(spark, table, path, df.schema.simpleString())
+    _remove_others(spark, table, path, _point_table(spark, table, path))
     return spark.table(table), rows
 
 

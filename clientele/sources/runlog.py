@@ -1,4 +1,4 @@
-"""The load audit log: one row per load attempt, appended as Parquet."""
+"""The load audit log: one row per load attempt, appended to a stored table."""
 
 from __future__ import annotations
 
@@ -11,8 +11,24 @@ from clientele.session import warehouse_root
 from clientele.sources.tables import RUN_LOG_SCHEMA
 
 
-def run_log_location(spark: SparkSession, root: str | None = None) -> str:
-    return f"{root or warehouse_root(spark)}/warehouse/pipeline_metadata"
+RUN_LOG_TABLE = "warehouse.pipeline_metadata"
+
+
+def run_log_table(spark: SparkSession) -> str:
+    """The run log's table, created at its fixed folder where the catalog doesn't know it yet."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {RUN_LOG_TABLE.split('.')[0]}")
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RUN_LOG_SCHEMA.fields)
+    location = f"{warehouse_root(spark)}/{RUN_LOG_TABLE.replace('.', '/')}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {RUN_LOG_TABLE} ({columns}) USING parquet LOCATION '{location}'")
+    return RUN_LOG_TABLE
+
+
+def append_runs(entries: DataFrame, location: str | None = None) -> None:
+    """Add rows to the stored run log, or to the Parquet folder ``location``."""
+    if location:
+        entries.write.mode("append").parquet(location)
+    else:
+        entries.write.insertInto(run_log_table(entries.sparkSession))
 
 
 def new_run_id() -> int:
@@ -33,12 +49,12 @@ def log_run(spark: SparkSession, *, pipeline_name: str, schema_name: str, table_
     row = (run_id or new_run_id(), pipeline_name, schema_name, table_name, rows_inserted,
            rows_updated, run_status, started_at, completed_at, error_message)
     entry = spark.createDataFrame([row], RUN_LOG_SCHEMA)
-    entry.write.mode("append").parquet(location or run_log_location(spark))
+    append_runs(entry, location)
     return entry
 
 
 def read_run_log(spark: SparkSession, location: str | None = None) -> DataFrame:
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(location or run_log_location(spark))
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(location) if location else spark.table(run_log_table(spark))
 
 
 def log_runs(spark: SparkSession, per_item: DataFrame, *, pipeline_name: str, schema_name: str,
@@ -61,5 +77,5 @@ def log_runs(spark: SparkSession, per_item: DataFrame, *, pipeline_name: str, sc
         F.lit(started_at).cast("timestamp").alias("started_at"),
         F.lit(completed).cast("timestamp").alias("completed_at"),
         F.lit(None).cast("string").alias("error_message"))
-    entries.write.mode("append").parquet(location or run_log_location(spark))
+    append_runs(entries, location)
     return entries
