@@ -157,6 +157,30 @@ def fuzzy_match(deduped: DataFrame, isolate_null_keys: bool = False) -> DataFram
     return fuzzy_merge(phonetic_block_keys(deduped), isolate_null_keys)
 
 
+def fuzzy_match_review(deduped: DataFrame) -> DataFrame:
+    """How alike each person is to the one that fuzzy matching would merge them into.
+
+    One row per relabelled person: both names and their edit distance, whether phone, address and city are
+    the same (missing and empty values never are), and the days between the sign-ups. Blocks are
+    reduced to their first member before they meet their rows, so a large block costs no more per person.
+    """
+    compared = ["customer_key", "name", "phone_clean", "address", "city", "created_at_parsed"]
+    people = phonetic_block_keys(deduped).withColumn("name", full_name(F.col("first_name_clean"), F.col("last_name_clean")))
+    order = F.struct(F.col("created_at_parsed").isNull(), F.col("created_at_parsed"), F.col("customer_key"))
+    masters = people.groupBy(F.col("fuzzy_match_key").alias("_block")).agg(F.min_by(F.struct(*compared), order).alias("master"))
+    joined = people.join(masters, F.col("fuzzy_match_key").eqNullSafe(F.col("_block"))) \
+        .where(F.col("customer_key") != F.col("master.customer_key"))
+
+    def same(c: str) -> Column:
+        return F.coalesce((F.col(c) == F.col(f"master.{c}")) & (F.col(c) != ""), F.lit(False))
+
+    return joined.select(
+        "customer_key", F.col("master.customer_key").alias("master_key"), F.col("name").alias("full_name"),
+        F.col("master.name").alias("master_name"), F.levenshtein("name", "master.name").alias("name_distance"),
+        same("phone_clean").alias("same_phone"), same("address").alias("same_address"), same("city").alias("same_city"),
+        F.abs(F.datediff("created_at_parsed", "master.created_at_parsed")).alias("signup_gap_days"))
+
+
 def full_name(first: Column, last: Column) -> Column:
     """First name, one space, last name; a NULL part counts as ''."""
     return F.concat(F.coalesce(first, F.lit("")), F.lit(" "), F.coalesce(last, F.lit("")))

@@ -136,6 +136,21 @@ def dedup_summary(keyed: DataFrame) -> DataFrame:
              "people_with_duplicates")
 
 
+def segment_value_cohorts(rfm: DataFrame) -> DataFrame:
+    """Per month of first purchase and RFM segment: customers, revenue and their shares of the month.
+
+    People without a dated purchase form one group without a month. Revenue shares are null where the
+    month's revenue is 0. The windows run over at most nine segments per month.
+    """
+    month = Window.partitionBy("cohort_month")
+    cells = rfm.groupBy(F.trunc("first_order_date", "month").alias("cohort_month"), "customer_segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("total_spent").cast("decimal(22,2)").alias("revenue"))
+    return cells.select(
+        "cohort_month", "customer_segment", "customers",
+        (100.0 * F.col("customers") / F.sum("customers").over(month)).alias("customer_share"), "revenue",
+        (100.0 * F.col("revenue").cast("double") / F.nullif(F.sum("revenue").over(month).cast("double"), F.lit(0.0))).alias("revenue_share"))
+
+
 def run_history(log: DataFrame, day: date) -> DataFrame:
     """Each pipeline's latest run and its failures on ``day`` and overall."""
     started = F.col("started_at")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -88,6 +89,42 @@ def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
         F.sum("spent_to").cast(rfm.MONEY).alias("revenue_to"))
 
 
+def explain_changes(reports: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Per segment, how customers and revenue went from the first RFM report to the last.
+
+    Each report differs from the one before in one cause, which names it; the first one's name is not used.
+    Gives ``customers_before``, ``customers_by_CAUSE`` and ``customers_after``, and the same for revenue.
+    A segment that a report lacks counts as 0 there.
+    """
+    states = [df.groupBy("customer_segment").agg(F.count("*").alias("customers"), F.sum("total_spent").cast("decimal(22,2)").alias("revenue"))
+              .withColumn("state", F.lit(k)) for k, (_, df) in enumerate(reports)]
+
+    def value(measure: str, k: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("state") == k, F.col(measure))), F.lit(0))
+
+    columns = []
+    for measure, kind in (("customers", "bigint"), ("revenue", "decimal(22,2)")):
+        columns.append(value(measure, 0).cast(kind).alias(f"{measure}_before"))
+        columns += [(value(measure, k) - value(measure, k - 1)).cast(kind).alias(f"{measure}_by_{reports[k][0]}") for k in range(1, len(reports))]
+        columns.append(value(measure, len(reports) - 1).cast(kind).alias(f"{measure}_after"))
+    return reduce(DataFrame.unionByName, states).groupBy("customer_segment").agg(*columns)
+
+
+def ltv_errors(forecast: DataFrame, tx: DataFrame, first: date, last: date) -> DataFrame:
+    """Per segment of ``forecast`` (an RFM mart), its forecast of further spend against the spend from ``first`` to ``last``.
+
+    Only people with orders before are judged. The forecast is the predicted minus the actual lifetime value.
+    """
+    later = tx.where(F.col("transaction_date").between(F.lit(first), F.lit(last))).groupBy("customer_key").agg(
+        F.count("*").alias("further"), F.sum("amount").alias("spent"))
+    spent, further = F.coalesce("spent", F.lit(0)), F.coalesce("further", F.lit(0))
+    expected = F.col("ltv_predicted") - F.col("ltv_actual")
+    return forecast.where("total_orders > 0").join(later, "customer_key", "left").groupBy("customer_segment").agg(
+        F.count("*").alias("customers"), F.count_if(further > 0).alias("returned"), F.avg(further).alias("avg_further_orders"),
+        F.sum(expected).cast("decimal(22,2)").alias("forecast_spend"), F.sum(spent).cast("decimal(22,2)").alias("actual_spend"),
+        F.avg(F.abs(expected - spent).cast("double")).alias("mean_abs_error"))
+
+
 def segment_history(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("snapshot_date", "customer_segment").agg(
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("total_orders") > 0).alias("buyers"),

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from clientele.operators import approximate, graph, health, identity, modeling, snapshots
+from clientele.operators import approximate, cleaning, graph, health, history, identity, modeling, rfm, snapshots
 from clientele.plans import marts
 from clientele.plans.common import REPORT_DATE, RUN_TIME
 from clientele.session import stable
@@ -16,6 +16,8 @@ from clientele.sources import tables
 MIGRATION_FROM = date(2024, 7, 1)
 CHURN_CUTOFF = date(2024, 7, 1)
 CHURN_HORIZON_DAYS = 180
+LTV_CUTOFF = date(2024, 1, 1)
+EXPLAINED = (date(2025, 1, 6), date(2025, 1, 20))
 # Keys whose first hex digit is 0-b train the churn model; c-f are held out.
 TRAIN_KEY_PATTERN = "^[0-9a-b]"
 
@@ -53,6 +55,32 @@ def _backtest_people(spark: SparkSession, data_dir: str) -> DataFrame:
                                  tx, CHURN_CUTOFF, CHURN_HORIZON_DAYS)
 
 
+def ltv_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted lifetime value as of 2024 against what people spent in that year, per segment."""
+    tx = tables.purchases(spark, data_dir)
+    past = tx.where(F.col("transaction_date") < F.lit(LTV_CUTOFF))
+    forecast = rfm.customer_rfm(marts.customer_dimension(spark, data_dir), past, LTV_CUTOFF, RUN_TIME)
+    return snapshots.ltv_errors(forecast, tx, LTV_CUTOFF, date(LTV_CUTOFF.year, 12, 31))
+
+
+def explain_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why segments differ between the reports of 6 and 20 January 2025: changed records, new purchases, or time."""
+    first, last = EXPLAINED
+    rows = tables.customer_records(spark, data_dir).unionByName(tables.customer_updates(spark, data_dir))
+
+    def people(until: date) -> DataFrame:
+        known = rows.where(F.col("loaded_at") < F.lit(until))
+        snapshot = history.apply_customer_changes(known, known.limit(0))
+        return stable(identity.customer_dimension(identity.dedupe(cleaning.stage_customers(snapshot)), RUN_TIME))
+
+    def received(until: date) -> DataFrame:
+        return tables.purchases(spark, data_dir).where(F.col("received_at") < F.lit(until))
+
+    before, after = people(first), people(last)
+    states = [("start", before, first, first), ("records", after, first, first), ("purchases", after, last, first), ("time", after, last, last)]
+    return snapshots.explain_changes([(cause, rfm.customer_rfm(dim, received(until), as_of, RUN_TIME)) for cause, dim, until, as_of in states])
+
+
 def churn_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and accuracy of the health mart's churn rule, cut off mid-2024."""
     cells = _backtest_people(spark, data_dir).groupBy("predicted_churn", "churned").agg(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clientele.operators import history
+from clientele.operators import history, lineage
 from clientele.session import stable
 from clientele.sources import tables
 from clientele.sources.loads import failures_logged
@@ -45,3 +45,13 @@ def customer_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the version history of every source record as ``raw.customer_history``."""
     rows = tables.customer_records(spark, data_dir).unionByName(tables.customer_updates(spark, data_dir))
     return publish(history.change_history(rows), "raw", "customer_history")[0]
+
+
+def rekey_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the purchases under people's current keys as ``warehouse.rekeyed_purchases``.
+
+    A person whose email was changed by a change file has a new key; without this their earlier purchases
+    would belong to nobody.
+    """
+    keys = lineage.key_lineage(tables.customer_records(spark, data_dir), tables.customer_updates(spark, data_dir))
+    return publish(lineage.rekey_purchases(tables.purchases(spark, data_dir), keys), "warehouse", "rekeyed_purchases")[0]

@@ -27,6 +27,11 @@ def repeated_email_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_emails(marts.stage_customers(spark, data_dir))
 
 
+def fuzzy_match_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every person that fuzzy matching would merge away, how alike they are to the other one."""
+    return identity.fuzzy_match_review(marts.dedupe_customers(spark, data_dir))
+
+
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_profile(tables.customer_records(spark, data_dir))
 

@@ -59,6 +59,11 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dedup_summary(identity.keyed_records(marts.stage_customers(spark, data_dir)))
 
 
+def segment_value_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which acquisition months turned into valuable segments."""
+    return reports.segment_value_cohorts(_rfm(spark, data_dir))
+
+
 def run_history(spark: SparkSession, data_dir: str | None = None, day: date = RUN_HISTORY_DAY) -> DataFrame:
     """Each load job's latest run and its failures on ``day``, from the folder's run log, or from the
     warehouse's own one if no folder is given."""

@@ -867,6 +867,80 @@ FROM t GROUP BY 1, 2
 """
 
 
+_KEY = "md5(coalesce(email_clean, 'NULL_EMAIL_' || customer_id))"
+_ALL_VERSIONS = "(SELECT * FROM customer_records UNION ALL SELECT * FROM customer_updates)"
+
+REKEY_PURCHASES_SQL = f"""
+WITH now_ AS (SELECT customer_id, created_at_parsed, {_KEY} AS k
+  FROM ({STAGED_SQL.replace("FROM customer_records", f"FROM ({UPSERT_CUSTOMER_UPDATES_SQL})")})),
+had AS (SELECT DISTINCT customer_id, {_KEY} AS k FROM ({STAGED_SQL.replace("FROM customer_records", f"FROM {_ALL_VERSIONS}")})),
+heirs AS (SELECT had.k AS source_key, now_.k AS heir, row_number() OVER (PARTITION BY had.k
+    ORDER BY now_.created_at_parsed NULLS LAST, customer_id) AS place FROM had JOIN now_ USING (customer_id))
+SELECT transaction_id, p.customer_key AS source_key,
+  CASE WHEN p.customer_key IN (SELECT k FROM now_) THEN p.customer_key ELSE coalesce(h.heir, p.customer_key) END AS customer_key,
+  CASE WHEN p.customer_key IS NULL THEN 'missing' WHEN p.customer_key IN (SELECT k FROM now_) THEN 'current'
+       WHEN h.heir IS NOT NULL THEN 'moved' ELSE 'unknown' END AS key_status,
+  transaction_date, amount, received_at::TIMESTAMP AS received_at
+FROM purchases p LEFT JOIN heirs h ON h.source_key = p.customer_key AND h.place = 1
+"""
+
+_FEED_COLUMNS = ["original_customer_id", "email", "first_name", "last_name", "full_name", "phone", "address", "city",
+                 "country", "first_seen_date", "account_created_date", "had_duplicates", "duplicate_count"]
+
+DIMENSION_CHANGE_FEED_SQL = f"""
+WITH b AS ({DIMENSION_SQL}), a AS ({INCREMENTAL_DIMENSION_REFRESH_SQL}),
+j AS (SELECT coalesce(a.customer_key, b.customer_key) AS customer_key,
+    CASE WHEN b.customer_key IS NULL THEN 'added' WHEN a.customer_key IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+    list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in _FEED_COLUMNS)}],
+      lambda x: x IS NOT NULL AND a.customer_key = b.customer_key) AS changed_columns,
+    {", ".join(f"CASE WHEN a.customer_key IS NULL THEN b.{c} ELSE a.{c} END AS {c}" for c in _FEED_COLUMNS)}
+  FROM b FULL JOIN a ON a.customer_key = b.customer_key)
+SELECT * REPLACE (CASE WHEN change_type = 'changed' THEN changed_columns ELSE [] END AS changed_columns)
+FROM j WHERE change_type <> 'changed' OR len(changed_columns) > 0
+"""
+
+SEGMENT_VALUE_COHORTS_SQL = f"""
+WITH c AS (SELECT date_trunc('month', first_order_date)::DATE AS cohort_month, customer_segment, count(*) AS customers,
+    sum(total_spent) AS revenue FROM ({RFM_SQL}) GROUP BY 1, 2)
+SELECT cohort_month, customer_segment, customers, 100.0 * customers / sum(customers) OVER m AS customer_share,
+  CAST(revenue AS DECIMAL(22,2)) AS revenue, 100.0 * revenue::DOUBLE / nullif((sum(revenue) OVER m)::DOUBLE, 0) AS revenue_share
+FROM c WINDOW m AS (PARTITION BY cohort_month)
+"""
+
+_RFM_2024_SQL = RFM_SQL.replace("FROM purchases GROUP BY", "FROM purchases WHERE transaction_date < DATE '2024-01-01' GROUP BY") \
+    .replace("DATE '2025-01-01' -", "DATE '2024-01-01' -")
+
+LTV_FORECAST_BACKTEST_SQL = f"""
+WITH later AS (SELECT customer_key, count(*) AS n, sum(amount) AS spent FROM purchases
+  WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY 1),
+p AS (SELECT customer_segment, coalesce(n, 0) AS n, ltv_predicted - ltv_actual AS forecast, coalesce(spent, 0) AS spent
+  FROM ({_RFM_2024_SQL}) r LEFT JOIN later USING (customer_key) WHERE total_orders > 0)
+SELECT customer_segment, count(*) AS customers, count(*) FILTER (WHERE n > 0) AS returned, avg(n) AS avg_further_orders,
+  CAST(sum(forecast) AS DECIMAL(22,2)) AS forecast_spend, CAST(sum(spent) AS DECIMAL(22,2)) AS actual_spend,
+  avg(abs(forecast - spent)::DOUBLE) AS mean_abs_error
+FROM p GROUP BY 1
+"""
+
+
+def _report_sql(known: str, received: str, as_of: str) -> str:
+    """Customers and revenue per segment from the rows loaded and received before the given days."""
+    rows = f"(SELECT * FROM {_ALL_VERSIONS} WHERE loaded_at < TIMESTAMP '{known}')"
+    snapshot = UPSERT_CUSTOMER_UPDATES_SQL.replace("SELECT * FROM customer_records UNION ALL SELECT * FROM customer_updates", f"SELECT * FROM {rows}")
+    rfm = RFM_SQL.replace("FROM customer_records", f"FROM ({snapshot})").replace("DATE '2025-01-01' -", f"DATE '{as_of}' -") \
+        .replace("FROM purchases GROUP BY", f"FROM purchases WHERE received_at < TIMESTAMP '{received}' GROUP BY")
+    return f"(SELECT customer_segment, count(*) AS n, sum(total_spent) AS r FROM ({rfm}) GROUP BY 1)"
+
+
+_STATES = [_report_sql("2025-01-06", "2025-01-06", "2025-01-06"), _report_sql("2025-01-20", "2025-01-06", "2025-01-06"),
+           _report_sql("2025-01-20", "2025-01-20", "2025-01-06"), _report_sql("2025-01-20", "2025-01-20", "2025-01-20")]
+
+EXPLAIN_SEGMENT_CHANGES_SQL = f"""
+WITH s AS ({" UNION ALL ".join(f"SELECT {k} AS state, * FROM {q}" for k, q in enumerate(_STATES))}),
+w AS (SELECT customer_segment, {", ".join(f"coalesce(sum({c}) FILTER (WHERE state = {k}), 0) AS {c}{k}" for c in "nr" for k in range(4))} FROM s GROUP BY 1)
+SELECT customer_segment, n0, n1 - n0, n2 - n1, n3 - n2, n3, r0, r1 - r0, r2 - r1, r3 - r2, r3 FROM w
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -934,4 +1008,9 @@ def oracle_queries() -> dict[str, str]:
         "revenue_concentration": REVENUE_CONCENTRATION_SQL,
         "cohort_ltv_curve": COHORT_LTV_CURVE_SQL,
         "phone_format_profile": PHONE_FORMAT_PROFILE_SQL,
+        "rekey_purchases": REKEY_PURCHASES_SQL,
+        "dimension_change_feed": DIMENSION_CHANGE_FEED_SQL,
+        "segment_value_cohorts": SEGMENT_VALUE_COHORTS_SQL,
+        "ltv_forecast_backtest": LTV_FORECAST_BACKTEST_SQL,
+        "explain_segment_changes": EXPLAIN_SEGMENT_CHANGES_SQL,
     }

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clientele.operators import cleaning, cohorts, health, identity, purchases, quality, rfm
+from clientele.operators.changes import count_differences
 from clientele.operators.reconciliation import reconcile
 from clientele.plans.common import REPORT_DATE, RUN_TIME
 from clientele.plans.history import upsert_customer_updates
@@ -15,7 +16,7 @@ from clientele.plans.ingest import ingest_purchases
 from clientele.session import warehouse_root
 from clientele.sources import tables
 from clientele.sources.csv import export_csv, read_export
-from clientele.sources.publish import new_version, publish
+from clientele.sources.publish import new_version, publish, table_location, withdraw
 
 RELATIONS = ["staged", "identity", "deduped", "fuzzy", "dimension", "rfm", "health", "purchase_metrics",
              "cohort_retention"]
@@ -97,6 +98,21 @@ def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(tables.customer_records(spark, data_dir), tables.purchases(spark, data_dir), stored)
 
 
+def roll_back_warehouse(spark: SparkSession) -> DataFrame:
+    """Return all published relations to their previous versions, and count what that undoes.
+
+    The catalog is repointed for all of them before any row is read, so nothing is reloaded or rebuilt.
+    """
+    names = [f"warehouse.{name}" for name in RELATIONS]
+    bad = {name: table_location(spark, name) for name in names}
+    withdraw(spark, names)
+    report = []
+    for relation, name in zip(RELATIONS, names):
+        withdrawn, restored = count_differences(spark.read.parquet(bad[name]), spark.table(name))
+        report.append((relation, spark.table(name).count(), withdrawn, restored))
+    return spark.createDataFrame(report, "relation string, row_count bigint, rows_withdrawn bigint, rows_restored bigint")
+
+
 def export_marts_csv(spark: SparkSession, data_dir: str, export_root: str | None = None) -> DataFrame:
     """Rebuild the marts and export each as a headed CSV folder.
 
