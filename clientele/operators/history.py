@@ -3,9 +3,8 @@ full version history with validity intervals."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from clientele.operators.ranking import rank_within_groups
 from clientele.sources.tables import CUSTOMER_SCHEMA
 
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_SCHEMA.fields]
@@ -39,25 +38,16 @@ def apply_customer_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame
 def change_history(rows: DataFrame) -> DataFrame:
     """Versions of each source record in load order with validity intervals.
 
-    Identical repeated lines count once. Versions are numbered with the
-    size-bounded ranking (a record changed unusually often is still spread
-    over tasks), and each version's end is the next version's load time,
-    found by an equi-join on (customer_id, version), which distributes even
-    one record's versions.
+    Identical repeated lines count once. A record has one version per file at
+    most, so its versions fit one task; each ends when the next is loaded.
     """
-    distinct = rows.select(*CUSTOMER_COLUMNS).distinct()
-    versioned = rank_within_groups(
-        distinct, ["customer_id"],
-        [F.col("loaded_at").asc(), F.col("source_file").asc(), *[F.col(c).asc_nulls_first() for c in VERSION_TIEBREAK]],
-        name="version")
-    following = versioned.select(F.col("customer_id").alias("_id"), (F.col("version") - 1).alias("_prev"),
-                                 F.col("loaded_at").alias("valid_to"))
-    linked = versioned.join(following, (F.col("customer_id") == F.col("_id")) & (F.col("version") == F.col("_prev")),
-                            "left")
-    return linked.select(
-        "customer_id", "version", "email", "phone", "address", "city", "country", "first_name", "last_name",
-        "source_file", F.col("loaded_at").alias("valid_from"), "valid_to",
-        F.col("valid_to").isNull().alias("is_current"))
+    order = Window.partitionBy("customer_id").orderBy(
+        F.col("loaded_at").asc(), F.col("source_file").asc(), *[F.col(c).asc_nulls_first() for c in VERSION_TIEBREAK])
+    valid_to = F.lead("loaded_at").over(order)
+    return rows.select(*CUSTOMER_COLUMNS).distinct().select(
+        "customer_id", F.row_number().over(order).alias("version"), "email", "phone", "address", "city", "country",
+        "first_name", "last_name", "source_file", F.col("loaded_at").alias("valid_from"), valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"))
 
 
 def rollup_batch(tx: DataFrame, *by: str) -> DataFrame:

@@ -71,8 +71,9 @@ def _record_order_key() -> Column:
 
 def rank_identity_records(keyed: DataFrame) -> DataFrame:
     """Rank the records of each person; all rows are kept as the merge audit trail."""
-    ranked = rank_within_groups(keyed, ["customer_key"], _record_order(), name="record_rank",
-                                group_size="duplicate_count")
+    # Sign-up date and the start of the record id keep the order and divide even a person with very many records.
+    part = F.concat(F.coalesce(F.col("created_at_parsed").cast("string"), F.lit("~")), F.lit(" "), F.coalesce(F.substring("customer_id", 1, 2), F.lit("")))
+    ranked = rank_within_groups(keyed, ["customer_key"], part, _record_order(), name="record_rank", group_size="duplicate_count")
     return ranked.select(
         *STAGED_COLUMNS, "customer_key", "identity_match_key", "record_rank", "duplicate_count",
         (F.col("record_rank") == 1).alias("is_golden_record"),

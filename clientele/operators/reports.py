@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clientele.functions import month_start, rounded_ratio
-from clientele.operators.ranking import ordered_positions
+from clientele.operators.cuts import cut_rows
+from clientele.session import stable
 
 MONEY = "decimal(12,2)"
 
@@ -281,13 +282,17 @@ def fuzzy_block_skew_report(fuzzy: DataFrame) -> DataFrame:
 
 def revenue_concentration(rfm: DataFrame, percents: Sequence[int] = (1, 5, 10, 20, 50)) -> DataFrame:
     """Share of revenue from the top p percent of people by spend."""
-    ranked = ordered_positions(rfm.select("customer_key", "total_spent"),
-                               [F.col("total_spent").desc(), F.col("customer_key").asc()], "pos", total="n")
-    tops = [F.ceil(F.lit(p) * F.col("n") / 100) for p in percents]
-    sums = ranked.agg(
-        F.first("n").alias("n"), F.sum("total_spent").alias("all"),
-        *[F.sum(F.when(F.col("pos") <= top, F.col("total_spent"))).alias(f"t{p}") for p, top in zip(percents, tops)],
-    )
+    people = stable(rfm.select("customer_key", "total_spent"))
+    # The top people are those above a row of the ascending order; among equal spenders it doesn't matter who.
+    found = cut_rows(people, ["total_spent"], "customer_key", lambda n: [n - F.ceil(F.lit(p) * n / 100) for p in percents])
+    row = F.struct("total_spent", "customer_key")
+
+    def top(k: int, p: int) -> F.Column:
+        below = found.get((None, "total_spent", k))
+        above = F.lit(True) if below is None else row > F.struct(F.lit(below[0]).cast(MONEY), F.lit(below[1]))
+        return F.sum(F.when(above, F.col("total_spent"))).alias(f"t{p}")
+
+    sums = people.agg(F.count("*").alias("n"), F.sum("total_spent").alias("all"), *(top(*x) for x in enumerate(percents)))
     rows = sums.select("n", "all", F.explode(F.array(*[
         F.struct(F.lit(p).alias("top_percent"), F.col(f"t{p}").alias("top_revenue")) for p in percents])).alias("r"))
     return rows.select(

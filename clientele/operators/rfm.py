@@ -8,7 +8,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clientele.functions import band_points, rounded_ratio
-from clientele.operators.ranking import equal_tiles, ordered_positions
+from clientele.operators.cuts import tile_scores
+from clientele.session import stable
 
 # Recency score by days since the last order (upper bounds, inclusive).
 RECENCY_SCORE_BANDS = [(30, 5), (60, 4), (90, 3), (180, 2)]
@@ -65,19 +66,13 @@ def recency_scores(df: DataFrame) -> DataFrame:
 
 
 def quintile_scores(df: DataFrame, measures: dict[str, str], key: str = "customer_key",
-                    tiles: int = 5) -> DataFrame:
+                    tiles: int = 5, by: str | None = None) -> DataFrame:
     """Add equal-size tiles (ascending, ties broken by ``key``) per measure.
 
-    Same result as ``ntile(tiles).over(Window.orderBy(measure, key))`` but the
-    ranking is distributed (see ``ordered_positions``), so it never funnels
-    every customer through one task.
+    Same result as ``ntile(tiles).over(Window.orderBy(measure, key))``, within each value of ``by`` if given,
+    but from the rows that end the tiles (see ``cuts``), so nothing is sorted.
     """
-    out = df
-    for measure, score in measures.items():
-        out = ordered_positions(out, [F.col(measure).asc_nulls_first(), F.col(key).asc()],
-                                name="_position", total="_n")
-        out = out.withColumn(score, equal_tiles(F.col("_position"), F.col("_n"), tiles)).drop("_position", "_n")
-    return out
+    return tile_scores(stable(df), measures, key, tiles, by)
 
 
 def segment_of(r: Column, f: Column, m: Column, orders: Column) -> Column:

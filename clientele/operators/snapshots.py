@@ -15,7 +15,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from clientele.operators import rfm
-from clientele.operators.ranking import equal_tiles, rank_within_groups
 
 
 def _snapshot_array(snapshot_dates: Sequence[date]):
@@ -54,26 +53,22 @@ def snapshot_rollups(tx: DataFrame, snapshot_dates: Sequence[date], inclusive: b
         F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date"))
 
 
-def rfm_snapshots(dim: DataFrame, tx: DataFrame, snapshot_dates: Sequence[date], inclusive: bool) -> DataFrame:
-    """The RFM mart of every person at every snapshot date (as_of = the snapshot date)."""
-    people = dim.select("customer_key", "full_name", "email", "first_seen_date",
+def rfm_snapshots(dim: DataFrame, tx: DataFrame, snapshot_dates: Sequence[date], inclusive: bool,
+                  details: Sequence[str] = ("full_name", "email")) -> DataFrame:
+    """The RFM mart of every person at every snapshot date (as_of = the snapshot date), with ``details`` of the person."""
+    people = dim.select("customer_key", *details, "first_seen_date",
                         F.explode(_snapshot_array(snapshot_dates)).alias("snapshot_date"))
     joined = people.join(snapshot_rollups(tx, snapshot_dates, inclusive), ["snapshot_date", "customer_key"], "left")
     x = F.col("snapshot_date")
     measures = joined.select(
-        "snapshot_date", "customer_key", "full_name", "email", "first_seen_date",
+        "snapshot_date", "customer_key", *details, "first_seen_date",
         F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce(F.col("total_spent"), F.lit(0)).cast(rfm.MONEY).alias("total_spent"),
         F.coalesce(F.datediff(x, F.col("last_order_date")), F.datediff(x, F.col("first_seen_date")))
         .cast("int").alias("recency_days"),
         "first_order_date", "last_order_date")
-    scored = rfm.recency_scores(measures)
-    # Every snapshot holds each person once, so no group is larger than the dimension.
-    people = dim.count()
-    for measure, score in {"total_orders": "frequency_score", "total_spent": "monetary_score"}.items():
-        scored = rank_within_groups(scored, ["snapshot_date"], [F.col(measure).asc(), F.col("customer_key").asc()],
-                                    name="_pos", group_size="_n", largest_group=people)
-        scored = scored.withColumn(score, equal_tiles(F.col("_pos"), F.col("_n"))).drop("_pos", "_n")
+    scored = rfm.quintile_scores(rfm.recency_scores(measures), {"total_orders": "frequency_score", "total_spent": "monetary_score"},
+                                 by="snapshot_date")
     return rfm.lifetime_value(rfm.rfm_segments(scored))
 
 

@@ -42,7 +42,7 @@ def rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_segment_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment sizes and spend at the start of every month of the purchase history."""
     dim = marts.customer_dimension(spark, data_dir)
-    snaps = snapshots.rfm_snapshots(dim, tables.purchases(spark, data_dir), monthly_snapshot_dates(), inclusive=False)
+    snaps = snapshots.rfm_snapshots(dim, tables.purchases(spark, data_dir), monthly_snapshot_dates(), inclusive=False, details=())
     return snapshots.segment_history(snaps)
 
 
@@ -117,7 +117,8 @@ def approx_spend_quantiles_by_segment(spark: SparkSession, data_dir: str) -> Dat
 
 
 def approx_rfm_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approximate.approx_quintile_scores(stable(marts.customer_rfm(spark, data_dir)))
+    rollup = rfm.order_rollup(tables.purchases(spark, data_dir))
+    return approximate.approx_quintile_scores(stable(rfm.rfm_measures(marts.customer_dimension(spark, data_dir), rollup, REPORT_DATE)))
 
 
 def approx_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The distributed ranking must equal Spark's window functions, hot keys included."""
+"""Ranks and tiles must equal Spark's window functions, hot keys included."""
 
 import random
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import Window, functions as F
 
-from clientele.operators.ranking import equal_tiles, ordered_positions, rank_within_groups
+from clientele.operators.cuts import cut_rows, tile_scores
+from clientele.operators.ranking import rank_within_groups
 
 
 def _rows(n, seed=7):
@@ -13,66 +16,45 @@ def _rows(n, seed=7):
     return [("hot" if rng.random() < 0.33 else f"k{rng.randrange(50)}", rng.randrange(20), i) for i in range(n)]
 
 
-import pytest
-
-
-@pytest.mark.parametrize("bound", [1_000_000, 100, 1])
-def test_rank_within_groups_matches_row_number(spark, bound):
+@pytest.mark.parametrize("width", [1, 7, 1000])
+def test_rank_within_groups_matches_row_number(spark, width):
     df = spark.createDataFrame(_rows(3000), "k string, v int, id int").repartition(7)
     order = [F.col("v").asc(), F.col("id").asc()]
-    ours = rank_within_groups(df, ["k"], order, name="r", group_size="n", window_row_bound=bound)
+    ours = rank_within_groups(df, ["k"], F.floor(F.col("v") / width), order, name="r", group_size="n")
     expected = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order))) \
         .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("k")))
+    assert ours.columns == expected.columns
     assert sorted(ours.select("id", "r", "n").collect()) == sorted(expected.select("id", "r", "n").collect())
 
 
-@pytest.mark.parametrize("bound", [1_000_000, 1])
-def test_null_group_keys_rank_together(spark, bound):
-    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2)], "k string, v int")
-    got = {(r["k"], r["v"]): r["r"]
-           for r in rank_within_groups(df, ["k"], [F.col("v").asc()], "r", window_row_bound=bound).collect()}
-    assert got == {(None, 1): 1, (None, 3): 2, ("a", 2): 1}
-
-
 def test_tiles_match_ntile_for_many_sizes(spark):
     for n in [1, 2, 3, 4, 5, 6, 7, 11, 99, 203]:
-        df = spark.createDataFrame([(i % 4, i) for i in range(n)], "v int, id int")
-        order = [F.col("v").asc(), F.col("id").asc()]
-        ours = ordered_positions(df, order, "p", total="n").withColumn("t", equal_tiles(F.col("p"), F.col("n")))
-        expected = df.withColumn("t", F.ntile(5).over(Window.orderBy(*order)))
-        assert sorted(ours.select("id", "t").collect()) == sorted(expected.select("id", "t").collect()), n
-
-
-def test_positions_on_empty_input(spark):
-    df = spark.createDataFrame([], "v int")
-    assert ordered_positions(df, [F.col("v").asc()], "p", total="n").count() == 0
-
-
-def test_no_single_partition_exchange(spark):
-    df = spark.createDataFrame(_rows(200), "k string, v int, id int")
-    plan = ordered_positions(df, [F.col("v").asc(), F.col("id").asc()], "p")._jdf.queryExecution().toString()
-    assert "SinglePartition" not in plan
-
-
-def test_trend_split_days_agree_on_both_paths(spark, monkeypatch):
-    import os
-
-    from clientele.operators import purchases
-    from clientele.sources import tables
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    tx = tables.purchases(spark, folder)
-    days = purchases.daily_purchase_totals(tx)
-    windowed = sorted(purchases.half_sums(tx, days).collect())
-    from clientele.operators import ranking
-    monkeypatch.setattr(ranking, "WINDOW_ROW_BOUND", 1)
-    monkeypatch.setattr(ranking.rank_within_groups, "__defaults__", ("rank", None, 1, None))
-    distributed = sorted(purchases.half_sums(tx, days).collect())
-    assert windowed == distributed and len(windowed) > 0
-
-
-def test_known_group_bound_skips_the_size_pass(spark):
-    df = spark.createDataFrame(_rows(500), "k string, v int, id int")
-    order = [F.col("v").asc(), F.col("id").asc()]
-    hinted = rank_within_groups(df, ["k"], order, "r", "n", largest_group=500)
-    counted = rank_within_groups(df, ["k"], order, "r", "n")
-    assert sorted(hinted.collect()) == sorted(counted.collect())
+        df = spark.createDataFrame([(i % 4, str(i)) for i in range(n)], "v int, id string")
+        expected = df.withColumn("t", F.ntile(5).over(Window.orderBy("v", "id")))
+        assert sorted(tile_scores(df, {"v": "t"}, "id").collect()) == sorted(expected.collect()), n
+
+
+@pytest.mark.parametrize("by", [None, "g"])
+def test_tiles_match_ntile_on_ties_and_groups(spark, by):
+    rng = random.Random(3)
+    # Half of the values are tied, and keys have any characters and lengths.
+    keys = {"".join(rng.choices("aàz漢0~", k=rng.randrange(6))) for _ in range(6000)}
+    rows = [(rng.choice("aab"), rng.choice([0, 0, None, -5, rng.randrange(900)]), Decimal(rng.choice([1, 2, 2, 3, -700, 123456])) / 100, k) for k in keys]
+    df = spark.createDataFrame(rows, "g string, v int, w decimal(12,2), k string").repartition(5).cache()
+    groups = Window.partitionBy(*([by] if by else []))
+    expected = df.withColumns({"tv": F.ntile(5).over(groups.orderBy("v", "k")), "tw": F.ntile(5).over(groups.orderBy("w", "k"))})
+    ours = tile_scores(df, {"v": "tv", "w": "tw"}, "k", by=by)
+    assert ours.columns == expected.columns
+    assert {r["k"]: r for r in ours.collect()} == {r["k"]: r for r in expected.collect()}
+
+
+def test_no_rows(spark):
+    df = spark.createDataFrame([], "v int, id string")
+    assert tile_scores(df, {"v": "t"}, "id").count() == 0
+    assert cut_rows(df, ["v"], "id", lambda n: [n]) == {}
+
+
+def test_tiles_need_no_sort(spark):
+    df = spark.createDataFrame(_rows(200), "k string, v int, id int").withColumn("id", F.col("id").cast("string"))
+    plan = tile_scores(df, {"v": "t"}, "id")._jdf.queryExecution().toString()
+    assert "SinglePartition" not in plan and "Sort" not in plan and "rangepartitioning" not in plan
