@@ -23,7 +23,7 @@ from clientele.llm.search import search_index, write_index
 from clientele.llm.similar_sets import near_duplicate_groups
 from clientele.llm.token_store import read_token_store, write_token_store
 from clientele.llm.tokens import decode_tokens, encode_text
-from clientele.session import checkpoint_dir
+from clientele.session import checkpoint_dir, stable
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
@@ -87,8 +87,10 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of every web page without the lines that its site repeats."""
-    pages = read_table(spark, folder, "pages").select("page_id", F.lower(F.parse_url("url", F.lit("HOST"))).alias("host"), html_text(F.col("html")).alias("text"))
+    """The text of every web page without the lines that its site repeats. Pages with a malformed URL form a site."""
+    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
+    # The texts are read several times, and taken from the HTML once.
+    pages = stable(read_table(spark, folder, "pages").select("page_id", host.alias("host"), html_text(F.col("html")).alias("text")))
     return drop_site_boilerplate(pages, "host").select("page_id", "host", "n_lines", "n_dropped", "text")
 
 
