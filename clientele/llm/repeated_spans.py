@@ -2,7 +2,8 @@
 
 Every stretch of ``length`` bytes holds an anchor: its short string with the least hash. Equal stretches
 have equal anchors, so only places with the same anchor need comparing. Places whose whole surroundings
-agree are repeats of the earliest one. Where surroundings differ, their texts go to a
+agree are repeats of the earliest one. Where surroundings differ, a common stretch still reaches far to one
+side of the anchor. Places that agree with no other on either side are done, and those that do go to a
 Burrows-Wheeler transform, in which breadth-first backward extension finds the places where neighbouring
 suffixes part, by increasing length of what they share. It stops at ``length``: suffixes not parted by
 then share that much.
@@ -51,13 +52,15 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str
     """The anchors of all stretches of joined texts.
 
     Per anchor: ``text`` (row of its text), ``at`` (place in the text), ``first`` and ``last`` (starts of
-    the stretches whose anchor it is), ``anchor`` (hash of its bytes) and ``around`` (hash of all bytes
-    of these stretches and of where the anchor stands in them).
+    the stretches whose anchor it is), ``anchor`` (hash of its bytes), ``around`` (hash of all bytes
+    of these stretches and of where the anchor stands in them) and ``sides`` (32 bits each of the hashes
+    of the anchor with the bytes before and with those after it). Every stretch reaches over half of the
+    bytes it has besides the anchor to one side at least.
     """
     n, size = len(data), anchor_size(length)
     reach = length - size
     if n < length:
-        return dict.fromkeys(("text", "at", "first", "last", "anchor", "around"), np.zeros(0, np.int64))
+        return dict.fromkeys(("text", "at", "first", "last", "anchor", "around", "sides"), np.zeros(0, np.int64))
     hasher = SpanHasher(data)
     hashes = hasher.windows(size)
     # The place in the low bits makes the leftmost of equal strings the anchor.
@@ -73,15 +76,20 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str
     at, text, first, last = places[begins], text[begins], starts[begins], starts[stops] if len(begins) else begins
     left, right = np.maximum(at - reach, offsets[text]), np.minimum(at + length, offsets[text + 1])
     around = spread(hasher.spans(left, right) + (at - left).astype(np.uint64))
+    half, high = reach // 2, np.uint64(32)
+    # A side that is cut off by the end of the text belongs to no common stretch, and is like no other.
+    before = np.where(at - half >= offsets[text], hasher.spans(np.maximum(at - half, 0), at + size), around)
+    after = np.where(at + size + half <= offsets[text + 1], hasher.spans(at, np.minimum(at + size + half, n)), around)
+    sides = (before >> high << high) | (after >> high)
     base = offsets[text]
-    return {"text": text, "at": at - base, "first": first - base, "last": last - base, "anchor": hashes[at].view(np.int64), "around": around.view(np.int64)}
+    return {"text": text, "at": at - base, "first": first - base, "last": last - base, "anchor": hashes[at].view(np.int64), "around": around.view(np.int64), "sides": sides.view(np.int64)}
 
 
 def anchor_rows(df: DataFrame, length: int) -> DataFrame:
     """One row per anchor of every text. Of anchors with equal surroundings within a batch only the
     earliest goes on to be compared; the others are ``known`` repeats and get a key of their own, so
     that a passage shared by many documents doesn't gather in one task."""
-    schema = pa.schema([("anchor", pa.int64()), ("around", pa.int64()), ("doc", pa.int64()), ("version", pa.int32()), ("place", pa.int64())])
+    schema = pa.schema([("anchor", pa.int64()), ("around", pa.int64()), ("sides", pa.int64()), ("doc", pa.int64()), ("version", pa.int32()), ("place", pa.int64())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,10 +109,10 @@ def anchor_rows(df: DataFrame, length: int) -> DataFrame:
             known[order[1:]] &= ~((doc[order][1:] == doc[order][:-1]) & (version[order][1:] == version[order][:-1]) & (found["at"][order][1:] == found["at"][order][:-1]))
             key = np.where(known, spread((doc * 1_000_003 + found["at"]).astype(np.uint64)).view(np.int64), found["anchor"])
             at = found["at"]
-            columns = [key, found["around"], doc, version, at << AT | at - found["first"] << FIRST | at - found["last"] << LAST | known]
+            columns = [key, found["around"], found["sides"], doc, version, at << AT | at - found["first"] << FIRST | at - found["last"] << LAST | known]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, schema.types)], schema=schema)
 
-    return df.select("doc", "version", "text").mapInArrow(rows, f"anchor bigint, around bigint, {PLACE}")
+    return df.select("doc", "version", "text").mapInArrow(rows, f"anchor bigint, around bigint, sides bigint, {PLACE}")
 
 
 def compare_surroundings(anchors: DataFrame) -> DataFrame:
@@ -113,7 +121,7 @@ def compare_surroundings(anchors: DataFrame) -> DataFrame:
     Returns those that repeat an earlier place with the same surroundings (``open`` is false), and the
     earliest of each surroundings where several kinds of them share an anchor (``open`` is true).
     """
-    names = ["anchor", "doc", "version", "place", "open"]
+    names = ["anchor", "sides", "doc", "version", "place", "open"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.RecordBatch | None = None  # the earliest place of the latest surroundings
@@ -143,7 +151,7 @@ def compare_surroundings(anchors: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(held.column(held.schema.get_field_index(c)) for c in names[:-1]), pa.array([True])], names)
 
     return (anchors.repartition("anchor").sortWithinPartitions("anchor", "around", "doc", "version", "place")
-            .mapInArrow(compare, f"anchor bigint, {PLACE}, open boolean"))
+            .mapInArrow(compare, f"anchor bigint, sides bigint, {PLACE}, open boolean"))
 
 
 def suffix_order(text: np.ndarray, length: int) -> np.ndarray:
@@ -219,9 +227,15 @@ def compare_texts(places: DataFrame, texts: DataFrame, length: int, most: int =
     """Repeats among places whose surroundings differ in part: ``doc``, ``version``, ``first``, ``last``."""
     reach = length - anchor_size(length)
     left = F.greatest(F.col("at") - reach, F.lit(0))
-    # Anchors with very many places are few; their strings are dealt out one by one instead.
-    crowded = places.groupBy("anchor").agg(F.count("*").alias("places")).where(F.col("places") > most)
-    cut = (places.join(crowded, "anchor", "left").join(texts, ["doc", "version"])
+    # Places meet where they agree on one side of the anchor. Each stretch belongs to the side to which it reaches far.
+    middle = F.col("at") - reach // 2
+    before = F.struct(F.xxhash64("anchor", F.lit("before"), F.shiftright("sides", 32)).alias("anchor"), F.col("first"), F.least("last", middle).alias("last"))
+    after = F.struct(F.xxhash64("anchor", F.lit("after"), F.col("sides").bitwiseAND(F.lit((1 << 32) - 1))).alias("anchor"), F.greatest("first", middle + 1).alias("first"), F.col("last"))
+    places = places.select("doc", "version", "at", F.inline(F.array(before, after))).where("first <= last")
+    shared = places.groupBy("anchor").agg(F.count("*").alias("places")).where("places > 1")
+    # Sides with very many different surroundings are few; their strings are dealt out one by one instead.
+    shared = shared.select("anchor", F.when(F.col("places") > most, F.col("places")).alias("places"))
+    cut = (places.join(shared, "anchor").join(texts, ["doc", "version"])
            .select("anchor", "places", "doc", "version", "at", left.alias("left"), (F.col("first") - left).alias("first"), (F.col("last") - left).alias("last"),
                    F.substring(F.col("text").cast("binary"), left + 1, F.col("at") - left + length).alias("around")))
     strings = (cut.where("places IS NOT NULL").select("doc", "version", "left", "around", F.explode(F.sequence("first", "last")).alias("start"))
@@ -278,7 +292,7 @@ def remove_repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     texts = rows.select("doc", "version", "text")
     at = F.shiftright("place", AT).cast("int")
     compared = stable(compare_surroundings(anchor_rows(texts, length))).select(
-        "anchor", "doc", "version", "open", at.alias("at"), *((at - F.shiftright("place", bits).bitwiseAND(F.lit(127)).cast("int")).alias(name) for name, bits in (("first", FIRST), ("last", LAST))))
+        "anchor", "sides", "doc", "version", "open", at.alias("at"), *((at - F.shiftright("place", bits).bitwiseAND(F.lit(127)).cast("int")).alias(name) for name, bits in (("first", FIRST), ("last", LAST))))
     spans = compared.where("NOT open").select("doc", "version", "first", "last").unionByName(
         compare_texts(compared.where("open").drop("open"), texts.dropDuplicates(["doc", "version"]), length))
     by_doc = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))

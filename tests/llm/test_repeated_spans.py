@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from clientele.llm.repeated_spans import parted_suffixes, remove_repeated_spans, suffix_order
+from clientele.llm.repeated_spans import compare_texts, parted_suffixes, remove_repeated_spans, suffix_order
 
 LENGTH = 100
 
@@ -31,8 +31,9 @@ def found(spark, rows):
     return sorted((r["doc_id"], bytes(r["kept"]), [tuple(x) for x in r["removed"]]) for r in remove_repeated_spans(df).collect())
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_equals_plain_scan(spark, seed):
+@pytest.mark.parametrize("seed, crowd", [(0, 5000), (1, 5000), (2, 3)])
+def test_equals_plain_scan(spark, monkeypatch, seed, crowd):
+    monkeypatch.setattr(compare_texts, "__defaults__", (crowd,))
     rng = random.Random(seed)
 
     def letters(n, alphabet="abcdefghij \néß漢"):
