@@ -3,14 +3,16 @@ counts and sorts, for frequent refreshes over the whole fact table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clientele.functions import month_start
 from clientele.operators import cohorts
 
 DISTINCT_RSD = 0.005       # HyperLogLog++ relative standard deviation (2^16 registers per group)
+SUMMARY_KEYS = 10_000      # keys a task keeps of the heaviest spenders
 QUANTILE_ACCURACY = 10000  # percentile_approx accuracy (relative error 1/accuracy)
 
 
@@ -70,16 +72,30 @@ def approx_cohort_retention(tx: DataFrame) -> DataFrame:
         "cohort_revenue", (F.col("approx_active_customers") * 100.0 / F.col("approx_cohort_size")).alias("approx_retention_rate"))
 
 
-def approx_top_spenders(tx: DataFrame, k: int = 100) -> DataFrame:
-    """The k heaviest-spending keys over non-negative purchases.
+def heavy_keys(amounts: DataFrame, capacity: int = SUMMARY_KEYS) -> DataFrame:
+    """``key`` and ``amount`` of the keys that may hold much of the total, from rows of these two columns.
 
-    Spend per key is summed with partial aggregation (a hot key is reduced
-    on the map side), and the top k are taken with a bounded top-k, so no
-    stage holds more than one row per key plus k rows.
+    Every task keeps ``capacity`` keys at most: when there are more, all lose the amount of the largest one
+    that has no room, and those with nothing left go. A key's amount is short by no more than the total over
+    ``capacity``, however many keys there are. Summaries of tasks are merged by adding them up.
     """
-    spend = (tx.filter(F.col("customer_key").isNotNull() & (F.col("amount") >= 0))
-             .groupBy("customer_key").agg(F.sum("amount").cast("double").alias("approx_spent")))
-    top = spend.orderBy(F.col("approx_spent").desc(), F.col("customer_key").asc()).limit(k)
-    # At most k rows reach this window.
-    return top.select(F.row_number().over(Window.orderBy(F.col("approx_spent").desc(), F.col("customer_key").asc()))
-                      .cast("int").alias("rank"), "customer_key", "approx_spent")
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype=float)
+        for batch in batches:
+            summary = summary.add(batch.groupby("key")["amount"].sum(), fill_value=0.0)
+            if len(summary) > capacity:
+                summary = summary - summary.nlargest(capacity + 1).iloc[-1]
+                summary = summary[summary > 0]
+        yield pd.DataFrame({"key": summary.index.astype(str), "amount": summary.to_numpy(float)})
+
+    return amounts.mapInPandas(summarize, "key string, amount double").groupBy("key").agg(F.sum("amount").alias("amount"))
+
+
+def approx_top_spenders(tx: DataFrame, k: int = 100) -> DataFrame:
+    """The k heaviest-spending keys over non-negative purchases, in one pass of bounded memory (see ``heavy_keys``)."""
+    spend = tx.filter(F.col("customer_key").isNotNull() & (F.col("amount") >= 0))
+    found = heavy_keys(spend.select(F.col("customer_key").alias("key"), F.col("amount").cast("double").alias("amount")))
+    order = [F.col("amount").desc(), F.col("key").asc()]
+    # At most k rows reach the window.
+    return found.orderBy(*order).limit(k).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), F.col("key").alias("customer_key"), F.col("amount").alias("approx_spent"))

@@ -6,52 +6,30 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clientele.operators import history
 from clientele.sources import tables
+from clientele.sources.publish import publish
 from clientele.sources.tables import CUSTOMER_SCHEMA
 from clientele.streaming.common import run_to_completion, state_locations, table_stream
-from clientele.streaming.purchases import BucketedTable
+from clientele.streaming.purchases import MergedTable
 
 SNAPSHOT_SCHEMA = CUSTOMER_SCHEMA.simpleString()[len("struct<"):-1].replace(":", " ")
 
 
-class SnapshotUpsert:
-    """foreachBatch handler merging each batch of change rows into the snapshot.
-
-    The snapshot is stored in hash buckets of customer_id, and only the
-    buckets holding changed records are read, merged and rewritten. The
-    merge keeps the newest version per record, so it is order-free and
-    idempotent; the ledger additionally skips batches already applied.
-    """
-
-    def __init__(self, table: BucketedTable):
-        self.table = table
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.table.latest_batch():
-            return
-        changes = batch.withColumn("_bucket", self.table.bucket_of()).persist()
-        # One value per touched bucket: at most the bucket count.
-        buckets = [r[0] for r in changes.select("_bucket").distinct().collect()]
-        if buckets:
-            merged = history.apply_customer_changes(self.table.read(buckets), changes.drop("_bucket"))
-            self.table.commit(merged, batch_id)
-        changes.unpersist()
-
-
 def apply_change_stream(spark: SparkSession, start: DataFrame, folder: str, file_glob: str | None = None,
                         max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Start from snapshot ``start`` and upsert the change files landing in ``folder`` as a stream.
 
-    With the ``state_dir`` of an earlier run, its snapshot goes on instead of ``start``.
+    Each micro-batch appends its changes, and the newest version of every record counts, so a batch costs no
+    more than its own rows. When all files at hand are applied, the snapshot is published as
+    ``raw.csv_customers``. With the ``state_dir`` of an earlier run, its snapshot goes on instead of ``start``.
     """
     checkpoint, out = state_locations(spark, "customer_upserts", state_dir)
-    table = BucketedTable(spark, f"{out}/snapshot", SNAPSHOT_SCHEMA, "customer_id")
-    # The starting snapshot keeps one version per record, like every later state.
+    table = MergedTable(spark, f"{out}/changes", SNAPSHOT_SCHEMA, lambda rows: history.apply_customer_changes(rows, rows.limit(0)))
     if not table.started():
-        table.commit(history.apply_customer_changes(start, start.limit(0)), -1)
+        table.add(start.select(*history.CUSTOMER_COLUMNS), -1)
     stream = table_stream(spark, folder, "customer_updates", CUSTOMER_SCHEMA, file_glob, max_files_per_trigger)
     conformed = stream.select(*[F.col(f.name).cast(f.dataType) for f in CUSTOMER_SCHEMA.fields])
-    run_to_completion(conformed, SnapshotUpsert(table), checkpoint)
-    return table.current()
+    run_to_completion(conformed, table.add, checkpoint)
+    return publish(table.current(), "raw", "csv_customers")[0]
 
 
 def stream_customer_upserts(spark: SparkSession, data_dir: str, file_glob: str | None = None,

@@ -3,6 +3,8 @@ with a daily revenue table and a per-person rollup kept current."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clientele.operators import history
@@ -53,8 +55,8 @@ class VersionedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
         return reader.parquet(*paths).select(*empty.columns) if paths else empty
 
-    def commit(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-        path = f"{self.root}/version={new_version()}"
+    def commit(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = (), name: str = "version") -> None:
+        path = f"{self.root}/{name}={new_version()}"
         df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         self.spark.createDataFrame([(batch_id, path)], self.LEDGER_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")
@@ -118,76 +120,46 @@ def daily_revenue_updater(table: VersionedTable):
     return update
 
 
-ROLLUP_SCHEMA = ("customer_key string, total_orders bigint, total_spent decimal(12,2), first_order_date date, "
+# Stored sums stay wide, so that they cannot overflow before they are combined.
+ROLLUP_SCHEMA = ("customer_key string, total_orders bigint, total_spent decimal(22,2), first_order_date date, "
                  "last_order_date date, last_received_at timestamp")
 
 
-class BucketedTable:
-    """A keyed table stored as hash buckets of the key; a commit rewrites only the buckets it touches.
+class MergedTable(VersionedTable):
+    """Partial results that micro-batches append, merged when the table is read.
 
-    A ledger records, per micro-batch, the folder now holding each rewritten
-    bucket; the current table is the latest folder of every bucket. Commits
-    are idempotent by batch id.
+    ``merge`` turns the rows of any parts into the table. A batch writes in proportion to its own size. After
+    ``most_parts`` batches they are merged into one part, so that reading stays cheap.
     """
 
-    LEDGER_SCHEMA = "batch_id bigint, bucket int, path string"
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, buckets: int = 64):
-        self.spark, self.root, self.schema, self.key, self.buckets = spark, root, schema, key, buckets
-
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _ledger(self) -> DataFrame:
-        return read_or_empty(self.spark, self.LEDGER_SCHEMA, f"{self.root}/ledger")
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType | str, merge: Callable[[DataFrame], DataFrame], most_parts: int = 50):
+        super().__init__(spark, root, schema)
+        self.merge, self.most_parts = merge, most_parts
 
-    def latest_batch(self) -> int:
-        value = self._ledger().agg(F.max("batch_id")).first()[0]
-        return -1 if value is None else value
+    def parts(self) -> list[str]:
+        entries = sorted((r["batch_id"], "/merged=" in r["path"], r["path"]) for r in self._ledger().collect())  # one per micro-batch
+        start = max((k for k, (_, merged, _) in enumerate(entries) if merged), default=0)
+        return [path for _, _, path in entries[start:]]
 
     def started(self) -> bool:
-        return not self._ledger().isEmpty()
-
-    def _paths(self, buckets=None) -> list[str]:
-        ledger = self._ledger()
-        if buckets is not None:
-            ledger = ledger.filter(F.col("bucket").isin(list(buckets)))
-        # One row per bucket: at most ``buckets`` paths reach the driver.
-        latest = ledger.groupBy("bucket").agg(F.max_by("path", "batch_id").alias("path"))
-        return [r["path"] for r in latest.collect()]
-
-    def read(self, buckets=None) -> DataFrame:
-        return read_or_empty(self.spark, self.schema, *self._paths(buckets))
+        return bool(self.parts())
 
     def current(self) -> DataFrame:
-        return self.read()
-
-    def commit(self, rows: DataFrame, batch_id: int) -> None:
-        version = f"{self.root}/version={new_version()}"
-        rows.withColumn("_bucket", self.bucket_of()).write.mode("errorifexists").partitionBy("_bucket").parquet(version)
-        # Buckets without rows have no folder; at most the bucket count is collected.
-        written = read_or_empty(self.spark, "_bucket int", version).distinct().collect()
-        entries = [(batch_id, r["_bucket"], f"{version}/_bucket={r['_bucket']}") for r in written]
-        self.spark.createDataFrame(entries, self.LEDGER_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{self.root}/ledger")
+        return self.merge(read_or_empty(self.spark, self.schema, *self.parts()))
 
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Append a batch's rows, unless an earlier attempt has."""
+        if self.started() and batch_id <= self.latest()[0]:
+            return
+        self.commit(rows, batch_id)
+        if len(self.parts()) > self.most_parts:
+            self.commit(self.current(), batch_id, name="merged")
 
-def customer_rollup_updater(table: BucketedTable):
-    """Merge a batch's new transactions into the per-person rollup exactly once.
 
-    Only the key buckets that the batch's buyers fall in are read, merged
-    and rewritten.
-    """
+def customer_rollup_updater(table: MergedTable):
+    """Append the rollup of a batch's new transactions exactly once."""
     def update(new_rows: DataFrame, batch_id: int, ingest: FirstArrivalIngest) -> None:
-        if batch_id <= table.latest_batch():
-            return
-        batch = history.rollup_batch(new_rows).withColumn("_bucket", table.bucket_of()).persist()
-        # One value per touched bucket: at most the bucket count.
-        buckets = [r[0] for r in batch.select("_bucket").distinct().collect()]
-        if buckets:
-            merged = history.merge_rollups(table.read(buckets), batch.drop("_bucket"))
-            table.commit(merged, batch_id)
-        batch.unpersist()
+        table.add(history.rollup_batch(new_rows), batch_id)
     return update
 
 
@@ -222,7 +194,7 @@ def stream_customer_rollup(spark: SparkSession, data_dir: str, file_glob: str |
                            max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Per-person purchase rollup over de-duplicated events, updated per micro-batch."""
     _, tables = _run(spark, data_dir, "customer_rollup",
-                     {"rollup": (lambda root: BucketedTable(spark, root, ROLLUP_SCHEMA, "customer_key"),
+                     {"rollup": (lambda root: MergedTable(spark, root, ROLLUP_SCHEMA, history.combine_rollups),
                                  customer_rollup_updater)},
                      file_glob, max_files_per_trigger, state_dir)
     return tables["rollup"].current()

@@ -1,5 +1,6 @@
 """Analytics jobs checked against brute-force Python over the same rows."""
 
+import random
 import math
 
 import pytest
@@ -177,3 +178,18 @@ def test_components_follow_long_chains(spark):
     rows += [(f"n{i:03d}", f"h{i // 2}" if i % 2 == 0 else f"g{(i + 1) // 2}") for i in range(40)]
     labels = graph.connected_components(spark.createDataFrame(rows, "customer_id string, grp string").distinct())
     assert {r["label"] for r in labels.collect()} == {"n000"}
+
+
+def test_heavy_keys_stay_within_their_bound(spark):
+    from clientele.operators.approximate import heavy_keys
+    rng = random.Random(1)
+    rows = [(f"k{min(int(rng.paretovariate(0.6)), 5000)}", float(rng.randrange(1, 9))) for _ in range(20000)]
+    exact = {}
+    for k, x in rows:
+        exact[k] = exact.get(k, 0) + x
+    found = {r["key"]: r["amount"] for r in heavy_keys(spark.createDataFrame(rows, "key string, amount double").repartition(4), 50).collect()}
+    bound = sum(exact.values()) / 50
+    assert len(found) <= 4 * 50 < len(exact)
+    assert all(exact[k] - bound <= x <= exact[k] + 1e-6 for k, x in found.items())
+    assert all(k in found for k, x in exact.items() if x > bound)
+    assert heavy_keys(spark.createDataFrame([], "key string, amount double")).count() == 0

@@ -243,3 +243,13 @@ def test_missing_landing_folder_is_logged(spark):
         ingest.ingest_customer_csv(spark, tempfile.mkdtemp(prefix="gone-") + "/none", LOADED, run_log_location=log)
     (run,) = read_run_log(spark, log).collect()
     assert run["run_status"] == "failed" and run["error_message"]
+
+
+def test_partial_results_are_merged_on_read(spark):
+    folder = tempfile.mkdtemp(prefix="merged-")
+    table = stream_purchases.MergedTable(spark, folder, stream_purchases.ROLLUP_SCHEMA, history.combine_rollups, most_parts=3)
+    for batch in range(6):
+        for _ in range(2):  # every batch is tried twice
+            table.add(history.rollup_batch(_events(spark, EVENTS)), batch)
+        assert {r["customer_key"]: r["total_orders"] for r in table.current().collect()} == {"a": 2 * batch + 2, "b": batch + 1, "c": batch + 1}
+    assert len(table.parts()) < 4
