@@ -16,7 +16,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clientele.operators import cleaning, cohorts, health, identity, purchases, rfm
+from clientele.operators import cleaning, cohorts, health, identity, masters, purchases, rfm
 from clientele.plans.common import REPORT_DATE, RUN_TIME
 from clientele.session import stable
 from clientele.sources import tables
@@ -109,3 +109,10 @@ def build_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cohort grid as ``warehouse.cohort_retention``, returned in cohort order."""
     published = publish(cohort_grid(spark, data_dir), WAREHOUSE, "cohort_retention")[0]
     return published.orderBy(F.col("cohort_month").asc(), F.col("months_since_first").asc_nulls_last())
+
+
+def unify_split_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish master customers as ``warehouse.master_customers``, and every person's master as ``warehouse.master_map``."""
+    people = stable(dedupe_customers(spark, data_dir))
+    known = publish(masters.master_map(people), WAREHOUSE, "master_map")[0]
+    return publish(masters.master_customers(people, known, tables.purchases(spark, data_dir)), WAREHOUSE, "master_customers")[0]
