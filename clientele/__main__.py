@@ -15,13 +15,14 @@ from clientele.plans import analytics, history, incremental, ingest, marts, qual
 from clientele.session import build_session
 from clientele.streaming import customers as stream_customers
 from clientele.streaming import purchases as stream_purchases
+from clientele.streaming import returning as stream_returning
 from clientele.streaming import runlog as stream_runlog
 
 MODULES = [marts, quality, reports, analytics, history, incremental, ingest, warehouse,
-           stream_purchases, stream_customers, stream_runlog]
+           stream_purchases, stream_customers, stream_returning, stream_runlog]
 # Jobs that need more than a data folder, and helpers that are not jobs.
 NOT_JOBS = {"ingest_customer_csv", "customer_dimension", "customer_rfm", "customer_health", "purchase_metrics",
-            "cohort_grid", "marts", "monthly_snapshot_dates", "apply_purchase_batches", "refresh_dimension"}
+            "cohort_grid", "marts", "monthly_snapshot_dates", "apply_purchase_batches", "refresh_dimension", "run_ingest"}
 
 
 def jobs() -> dict:

@@ -941,6 +941,16 @@ SELECT customer_segment, n0, n1 - n0, n2 - n1, n3 - n2, n3, r0, r1 - r0, r2 - r1
 """
 
 
+STREAM_RETURNING_CUSTOMERS_SQL = f"""
+WITH d AS (SELECT customer_key, transaction_date, count(*) AS orders, coalesce(sum(amount), 0) AS revenue FROM ({STREAM_PURCHASE_INGEST_SQL})
+  WHERE customer_key IS NOT NULL AND transaction_date BETWEEN DATE '2000-01-01' AND DATE '2025-01-01' GROUP BY 1, 2),
+l AS (SELECT *, lag(transaction_date) OVER (PARTITION BY customer_key ORDER BY transaction_date) AS previous_date FROM d)
+SELECT customer_key, transaction_date AS return_date, previous_date, CAST(transaction_date - previous_date AS INTEGER) AS days_away,
+  orders, CAST(revenue AS DECIMAL(22,2)) AS revenue, full_name, email
+FROM l LEFT JOIN ({DIMENSION_SQL}) USING (customer_key) WHERE transaction_date - previous_date > 180
+"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -1008,6 +1018,7 @@ def oracle_queries() -> dict[str, str]:
         "revenue_concentration": REVENUE_CONCENTRATION_SQL,
         "cohort_ltv_curve": COHORT_LTV_CURVE_SQL,
         "phone_format_profile": PHONE_FORMAT_PROFILE_SQL,
+        "stream_returning_customers": STREAM_RETURNING_CUSTOMERS_SQL,
         "rekey_purchases": REKEY_PURCHASES_SQL,
         "dimension_change_feed": DIMENSION_CHANGE_FEED_SQL,
         "segment_value_cohorts": SEGMENT_VALUE_COHORTS_SQL,

@@ -163,8 +163,12 @@ def customer_rollup_updater(table: MergedTable):
     return update
 
 
-def _run(spark: SparkSession, data_dir: str, job: str, derived: dict[str, tuple[object, object]],
+def run_ingest(spark: SparkSession, data_dir: str, job: str, derived: dict[str, tuple[object, object]],
          file_glob: str | None, max_files_per_trigger: int | None, state_dir: str | None):
+    """Ingest the purchases of ``data_dir`` as a stream and keep the ``derived`` tables current.
+
+    ``derived`` has, by name, how to open a table at a folder and the handler that updates it with a batch.
+    """
     checkpoint, out = state_locations(spark, job, state_dir)
     tables = {name: make(f"{out}/{name}") for name, (make, _) in derived.items()}
     ingest = FirstArrivalIngest(spark, f"{out}/transactions",
@@ -177,14 +181,14 @@ def _run(spark: SparkSession, data_dir: str, job: str, derived: dict[str, tuple[
 def stream_purchase_ingest(spark: SparkSession, data_dir: str, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Stream purchase files into an append-only transactions table without repeated deliveries."""
-    ingest, _ = _run(spark, data_dir, "purchase_ingest", {}, file_glob, max_files_per_trigger, state_dir)
+    ingest, _ = run_ingest(spark, data_dir, "purchase_ingest", {}, file_glob, max_files_per_trigger, state_dir)
     return ingest.table()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, file_glob: str | None = None,
                          max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Revenue per purchase day over de-duplicated events, updated per micro-batch."""
-    _, tables = _run(spark, data_dir, "daily_revenue",
+    _, tables = run_ingest(spark, data_dir, "daily_revenue",
                      {"daily": (lambda root: VersionedTable(spark, root, DAILY_SCHEMA), daily_revenue_updater)},
                      file_glob, max_files_per_trigger, state_dir)
     return tables["daily"].current()
@@ -193,7 +197,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, file_glob: str | No
 def stream_customer_rollup(spark: SparkSession, data_dir: str, file_glob: str | None = None,
                            max_files_per_trigger: int | None = None, state_dir: str | None = None) -> DataFrame:
     """Per-person purchase rollup over de-duplicated events, updated per micro-batch."""
-    _, tables = _run(spark, data_dir, "customer_rollup",
+    _, tables = run_ingest(spark, data_dir, "customer_rollup",
                      {"rollup": (lambda root: MergedTable(spark, root, ROLLUP_SCHEMA, history.combine_rollups),
                                  customer_rollup_updater)},
                      file_glob, max_files_per_trigger, state_dir)

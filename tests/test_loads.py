@@ -253,3 +253,17 @@ def test_partial_results_are_merged_on_read(spark):
             table.add(history.rollup_batch(_events(spark, EVENTS)), batch)
         assert {r["customer_key"]: r["total_orders"] for r in table.current().collect()} == {"a": 2 * batch + 2, "b": batch + 1, "c": batch + 1}
     assert len(table.parts()) < 4
+
+
+def test_late_purchase_withdraws_a_return(spark):
+    from clientele.streaming import returning
+    folder, state = tempfile.mkdtemp(prefix="tables-"), tempfile.mkdtemp(prefix="state-")
+    tables.customer_records(spark, data_dir("sf0.001")).limit(3).write.parquet(f"{folder}/customer_records.parquet")
+    day = datetime(2024, 12, 1)
+    batches = [([(1, "a", date(2024, 1, 1), Decimal(5), day), (2, "a", date(2024, 9, 1), None, day)], {date(2024, 9, 1): 244}),
+               ([(2, "a", date(2024, 9, 1), None, day), (3, "a", date(2024, 2, 1), Decimal(1), day)], {date(2024, 9, 1): 213}),
+               ([(4, "a", date(2024, 6, 1), Decimal(1), day)], {})]
+    for rows, signals in batches:
+        _events(spark, rows).write.mode("append").parquet(f"{folder}/purchases.parquet")
+        found = returning.stream_returning_customers(spark, folder, state_dir=state)
+        assert {r["return_date"]: r["days_away"] for r in found.collect()} == signals
