@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -223,8 +223,11 @@ def repeated_starts(texts: list[bytes], firsts: np.ndarray, lasts: np.ndarray, l
     return [np.flatnonzero(again[b + f:b + z + 1]) + f for b, f, z in zip(begins, firsts, lasts)]
 
 
-def compare_texts(places: DataFrame, texts: DataFrame, length: int, most: int = BLOCK_PLACES) -> DataFrame:
-    """Repeats among places whose surroundings differ in part: ``doc``, ``version``, ``first``, ``last``."""
+def compare_texts(places: DataFrame, texts: DataFrame, text: Column, length: int, most: int = BLOCK_PLACES) -> DataFrame:
+    """Repeats among places whose surroundings differ in part: ``doc``, ``version``, ``first``, ``last``.
+
+    ``text`` takes the text from a row of ``texts``, which also has ``doc`` and ``version``.
+    """
     reach = length - anchor_size(length)
     left = F.greatest(F.col("at") - reach, F.lit(0))
     # Places meet where they agree on one side of the anchor. Each stretch belongs to the side to which it reaches far.
@@ -237,7 +240,7 @@ def compare_texts(places: DataFrame, texts: DataFrame, length: int, most: int =
     shared = shared.select("anchor", F.when(F.col("places") > most, F.col("places")).alias("places"))
     cut = (places.join(shared, "anchor").join(texts, ["doc", "version"])
            .select("anchor", "places", "doc", "version", "at", left.alias("left"), (F.col("first") - left).alias("first"), (F.col("last") - left).alias("last"),
-                   F.substring(F.col("text").cast("binary"), left + 1, F.col("at") - left + length).alias("around")))
+                   F.substring(text.cast("binary"), left + 1, F.col("at") - left + length).alias("around")))
     strings = (cut.where("places IS NOT NULL").select("doc", "version", "left", "around", F.explode(F.sequence("first", "last")).alias("start"))
                .select("doc", "version", (F.col("left") + F.col("start")).alias("start"), F.md5(F.substring("around", F.col("start") + 1, F.lit(length))).alias("string")))
     earliest = strings.groupBy("string").agg(F.min(F.struct("doc", "version", "start")).alias("earliest"))
@@ -247,6 +250,9 @@ def compare_texts(places: DataFrame, texts: DataFrame, length: int, most: int =
         held = None
         for batch in batches:
             rows = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+            # Repeated rows of the table give the same place twice, side by side.
+            place = [rows[c].to_numpy() for c in ("anchor", "doc", "version", "at")]
+            rows = rows.filter(pa.array(np.append(True, np.any([p[1:] != p[:-1] for p in place], axis=0))[:len(rows)]))
             anchor = rows["anchor"].to_numpy()
             new = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
             if len(rows) < BLOCK_PLACES or not len(new):
@@ -288,13 +294,15 @@ def remove_repeated_spans(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     names = [c for c in df.columns if c not in ("kept", "removed")]
     # The row's own columns lie in a struct, where their names clash with none of those used here.
     rows = df.select(F.struct(*(df[c] for c in names)).alias("row"), F.coalesce(df[doc_id].cast("long"), F.lit(-(1 << 63))).alias("doc"),
-                     F.pmod(F.xxhash64(df[text]), F.lit((1 << 31) - 1)).cast("int").alias("version"), F.coalesce(df[text], F.lit("")).alias("text"))
-    texts = rows.select("doc", "version", "text")
+                     F.coalesce(F.pmod(F.xxhash64(df[text]), F.lit((1 << 31) - 1)).cast("int"), F.lit(0)).alias("version"))
+    texts = rows.select("doc", "version", F.coalesce(F.col("row").getField(text), F.lit("")).alias("text"))
     at = F.shiftright("place", AT).cast("int")
     compared = stable(compare_surroundings(anchor_rows(texts, length))).select(
         "anchor", "sides", "doc", "version", "open", at.alias("at"), *((at - F.shiftright("place", bits).bitwiseAND(F.lit(127)).cast("int")).alias(name) for name, bits in (("first", FIRST), ("last", LAST))))
+    # The rows are joined twice, to places and to spans. As the first join takes them whole, not only their
+    # text, both joins read the same shuffle.
     spans = compared.where("NOT open").select("doc", "version", "first", "last").unionByName(
-        compare_texts(compared.where("open").drop("open"), texts.dropDuplicates(["doc", "version"]), length))
+        compare_texts(compared.where("open").drop("open"), rows, F.element_at(F.array("row"), 1).getField(text), length))
     by_doc = spans.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     schema = T.StructType([*(df.schema[c] for c in names), T.StructField("kept", T.BinaryType()),
                            T.StructField("removed", T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])))])
