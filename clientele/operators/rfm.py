@@ -112,7 +112,11 @@ def lifetime_value(df: DataFrame) -> DataFrame:
 
 def customer_rfm(dim: DataFrame, tx: DataFrame, as_of: date, now: datetime) -> DataFrame:
     """The RFM mart: one row per dimension row."""
-    measures = rfm_measures(dim, order_rollup(tx), as_of)
+    return scored_rfm(rfm_measures(dim, order_rollup(tx), as_of), now)
+
+
+def scored_rfm(measures: DataFrame, now: datetime) -> DataFrame:
+    """The RFM mart from everyone's measures."""
     scored = quintile_scores(recency_scores(measures),
                              {"total_orders": "frequency_score", "total_spent": "monetary_score"})
     return lifetime_value(rfm_segments(scored)).withColumn(

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from clientele.operators import approximate, cleaning, graph, health, history, identity, modeling, rfm, snapshots
+from clientele.operators import approximate, cleaning, forecasting, graph, health, history, identity, modeling, rfm, snapshots
 from clientele.plans import marts
 from clientele.plans.common import REPORT_DATE, RUN_TIME
 from clientele.session import stable
@@ -63,6 +63,12 @@ def ltv_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.ltv_errors(forecast, tx, LTV_CUTOFF, date(LTV_CUTOFF.year, 12, 31))
 
 
+def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each buyer is expected to spend in the year from the reporting date, and how that method did a year before."""
+    return forecasting.spend_forecast(marts.customer_dimension(spark, data_dir), tables.purchases(spark, data_dir),
+                                      [LTV_CUTOFF, REPORT_DATE], known_until=REPORT_DATE)
+
+
 def explain_segment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why segments differ between the reports of 6 and 20 January 2025: changed records, new purchases, or time."""
     first, last = EXPLAINED

@@ -59,11 +59,16 @@ def _remove_others(spark: SparkSession, table: str, path: str, previous: str) ->
         if previous.endswith(old.rsplit("/", 1)[-1]):
             kept.append(old)
         else:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(old)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_version(spark, old)
     _written[table] = kept
 
 
+def remove_version(spark: SparkSession, path: str) -> None:
+    """Delete the folder of a version that this run wrote and nothing reads any more."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def withdraw(spark: SparkSession, tables: Sequence[str]) -> None:
     """Return all ``tables`` to their previous versions, without reading or writing rows.
 
