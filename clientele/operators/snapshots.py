@@ -1,9 +1,8 @@
 """RFM as it stood on past dates, for many dates in one job.
 
 Purchases are reduced to one row per (person, first snapshot they count
-for) and then fanned out to the later snapshots, so each person carries at
-most one row per snapshot date and no per-person window or self-join is
-needed. Quintiles are taken within each snapshot.
+for). A window over these few rows gives the periods in which a person's
+orders stay the same. Quintiles are taken within each snapshot.
 """
 
 from __future__ import annotations
@@ -12,9 +11,11 @@ from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from clientele.operators import rfm
+from clientele.operators.cuts import tile_scores
+from clientele.session import stable
 
 
 def _snapshot_array(snapshot_dates: Sequence[date]):
@@ -34,41 +35,52 @@ def _first_snapshot_index(d: F.Column, dates: list[date], inclusive: bool) -> F.
     return expr
 
 
-def snapshot_rollups(tx: DataFrame, snapshot_dates: Sequence[date], inclusive: bool) -> DataFrame:
-    """Per (snapshot_date, customer_key): purchases dated before (or on, if ``inclusive``) the date."""
+def order_periods(people: DataFrame, tx: DataFrame, snapshot_dates: Sequence[date], inclusive: bool) -> DataFrame:
+    """Every person's order count, spend and dates, with the snapshots for which they hold.
+
+    Counted are purchases dated before (or on, if ``inclusive``) a snapshot. A row holds from the ``_from``-th
+    snapshot to the one before ``_until``, so a person has one row more than there are snapshots that found new
+    purchases, and all of them meet in one shuffle by person.
+    """
     dates = sorted(set(snapshot_dates))
-    snaps = _snapshot_array(dates)
     d = F.col("transaction_date")
     dated = tx.filter(F.col("customer_key").isNotNull() & d.isNotNull())
-    bucketed = dated.withColumn("_first", _first_snapshot_index(d, dates, inclusive)) \
-        .filter(F.col("_first").isNotNull()).groupBy("customer_key", "_first").agg(
+    bucketed = dated.withColumn("_from", _first_snapshot_index(d, dates, inclusive)) \
+        .filter(F.col("_from").isNotNull()).groupBy("customer_key", "_from").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("spent"),
-        F.min(d).alias("first_order_date"), F.max(d).alias("last_order_date"))
-    later = F.slice(snaps, F.col("_first"), F.lit(len(dates)) - F.col("_first") + 1)
-    fanned = bucketed.select(
-        "customer_key", F.explode(later).alias("snapshot_date"),
-        "orders", "spent", "first_order_date", "last_order_date")
-    return fanned.groupBy("snapshot_date", "customer_key").agg(
-        F.sum("orders").alias("total_orders"), F.sum("spent").alias("total_spent"),
-        F.min("first_order_date").alias("first_order_date"), F.max("last_order_date").alias("last_order_date"))
+        F.min(d).alias("first"), F.max(d).alias("last"))
+    details = [c for c in people.columns if c != "customer_key"]
+    start = people.select("customer_key", F.lit(1).alias("_from"), F.struct(*details).alias("_person"))
+    person = Window.partitionBy("customer_key")
+    ordered = person.orderBy("_from", F.col("_person").isNull())
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    periods = start.unionByName(bucketed, allowMissingColumns=True).select(
+        "customer_key", F.first("_person", ignorenulls=True).over(so_far).alias("_person"), "_from",
+        F.lead("_from", 1, len(dates) + 1).over(ordered).alias("_until"),
+        F.coalesce(F.sum("orders").over(so_far), F.lit(0)).alias("total_orders"), F.sum("spent").over(so_far).alias("total_spent"),
+        F.min("first").over(so_far).alias("first_order_date"), F.max("last").over(so_far).alias("last_order_date"))
+    # Purchases of unknown people have no person before them.
+    return periods.where(F.col("_person").isNotNull() & (F.col("_from") < F.col("_until"))).select("*", "_person.*").drop("_person")
 
 
 def rfm_snapshots(dim: DataFrame, tx: DataFrame, snapshot_dates: Sequence[date], inclusive: bool,
                   details: Sequence[str] = ("full_name", "email")) -> DataFrame:
-    """The RFM mart of every person at every snapshot date (as_of = the snapshot date), with ``details`` of the person."""
-    people = dim.select("customer_key", *details, "first_seen_date",
-                        F.explode(_snapshot_array(snapshot_dates)).alias("snapshot_date"))
-    joined = people.join(snapshot_rollups(tx, snapshot_dates, inclusive), ["snapshot_date", "customer_key"], "left")
+    """The RFM mart of every person at every snapshot date (as_of = the snapshot date), with ``details`` of the person.
+
+    Only the periods are stored. They are spread over the dates within each scan, so people times dates are never shuffled.
+    """
+    periods = stable(order_periods(dim.select("customer_key", *details, "first_seen_date"), tx, snapshot_dates, inclusive))
+    held = F.slice(_snapshot_array(snapshot_dates), F.col("_from"), F.col("_until") - F.col("_from"))
     x = F.col("snapshot_date")
-    measures = joined.select(
+    measures = periods.withColumn("snapshot_date", F.explode(held)).select(
         "snapshot_date", "customer_key", *details, "first_seen_date",
-        F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.col("total_orders").cast("bigint").alias("total_orders"),
         F.coalesce(F.col("total_spent"), F.lit(0)).cast(rfm.MONEY).alias("total_spent"),
         F.coalesce(F.datediff(x, F.col("last_order_date")), F.datediff(x, F.col("first_seen_date")))
         .cast("int").alias("recency_days"),
         "first_order_date", "last_order_date")
-    scored = rfm.quintile_scores(rfm.recency_scores(measures), {"total_orders": "frequency_score", "total_spent": "monetary_score"},
-                                 by="snapshot_date")
+    scored = tile_scores(rfm.recency_scores(measures), {"total_orders": "frequency_score", "total_spent": "monetary_score"},
+                         "customer_key", by="snapshot_date")
     return rfm.lifetime_value(rfm.rfm_segments(scored))
 
 
