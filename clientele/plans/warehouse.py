@@ -13,7 +13,7 @@ from clientele.operators.reconciliation import reconcile
 from clientele.plans.common import REPORT_DATE, RUN_TIME
 from clientele.plans.history import upsert_customer_updates
 from clientele.plans.ingest import ingest_purchases
-from clientele.session import warehouse_root
+from clientele.session import stable, warehouse_root
 from clientele.sources import tables
 from clientele.sources.csv import export_csv, read_export
 from clientele.sources.publish import new_version, publish, table_location, withdraw
@@ -46,14 +46,17 @@ def publish_relations(spark: SparkSession, customers: DataFrame, tx: DataFrame,
 
     staged = put("staged", cleaning.stage_customers(customers))
     keyed = identity.keyed_records(staged)
-    put("identity", identity.rank_identity_records(keyed))
-    deduped = put("deduped", identity.golden_records(keyed))
+    ranked = put("identity", identity.rank_identity_records(keyed))
+    deduped = put("deduped", identity.first_ranked(ranked))
     put("fuzzy", identity.fuzzy_match(deduped))
     dim = put("dimension", identity.customer_dimension(deduped, now))
-    rfm_mart = put("rfm", rfm.customer_rfm(dim, tx, as_of, now))
+    # The purchases are summed up once for all marts.
+    totals = purchases.person_totals(tx)
+    people = stable(purchases.with_totals(dim, totals))
+    rfm_mart = put("rfm", rfm.scored_rfm(rfm.order_measures(purchases.as_orders(people), as_of), now))
     put("health", health.customer_health(rfm_mart, now))
-    put("purchase_metrics", purchases.customer_purchase_metrics(dim, tx, as_of, now))
-    put("cohort_retention", cohorts.cohort_retention(tx))
+    put("purchase_metrics", purchases.purchase_metrics(people, as_of, now))
+    put("cohort_retention", cohorts.retention_grid(cohorts.activity_from_totals(totals)))
     return counts
 
 
