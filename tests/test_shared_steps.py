@@ -4,6 +4,7 @@ from clientele.operators import cohorts, identity, purchases
 from clientele.operators.changes import count_differences
 from clientele.operators.cleaning import stage_customers
 from clientele.sources import tables
+from clientele.sources.publish import publish
 from tests.conftest import data_dir
 
 
@@ -18,3 +19,9 @@ def test_golden_records_come_from_the_stored_ranking(spark):
     found = identity.first_ranked(identity.rank_identity_records(keyed))
     assert count_differences(found, identity.golden_records(keyed)) == (0, 0)
     assert "Exchange" not in identity.first_ranked(identity.rank_identity_records(keyed).limit(0).localCheckpoint())._jdf.queryExecution().executedPlan().toString()
+
+
+def test_published_tables_are_packed_well(spark, tmp_path):
+    publish(spark.range(10).selectExpr("md5(string(id)) AS customer_key"), "scratch", "packed", root=str(tmp_path))
+    files = list(tmp_path.rglob("*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
