@@ -26,8 +26,12 @@ LENGTH = 100
 # An anchor has so many bytes. The shorter it is, the fewer anchors there are, but the more of them meet
 # by chance.
 ANCHOR = 20
-# Surroundings compared in one transform, about.
+# Places with one anchor that are compared in one transform, at most.
 BLOCK_PLACES = 5_000
+# Anchors with few places share a transform, until it has so many. It takes about 100 times the memory of their surroundings.
+SHARED_PLACES = 1_000
+# Bytes of text whose anchors are sought at once, about; each takes some 100 bytes of memory.
+ANCHOR_CHUNK = 1 << 18
 # A place in one number, which keeps the largest shuffle small: where the anchor stands, how far before it
 # the first and the last of its stretches start, and whether it is a known repeat.
 AT, FIRST, LAST, KNOWN = 15, 8, 1, 1
@@ -94,7 +98,7 @@ def anchor_rows(df: DataFrame, length: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for at, part in chunks(batch.column(2)):
+            for at, part in chunks(batch.column(2), ANCHOR_CHUNK):
                 found = find_anchors(*column_bytes(part), length)
                 found["text"] = found["text"] + at
                 parts.append(found)
@@ -223,6 +227,18 @@ def repeated_starts(texts: list[bytes], firsts: np.ndarray, lasts: np.ndarray, l
     return [np.flatnonzero(again[b + f:b + z + 1]) + f for b, f, z in zip(begins, firsts, lasts)]
 
 
+def block_sizes(anchor: np.ndarray, least: int) -> list[int]:
+    """Sizes of consecutive blocks that end with an anchor's last row, as soon as they have ``least`` rows.
+
+    Rows after the last block may go on in the next batch.
+    """
+    ends, sizes, start = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1, [], 0
+    while (k := int(np.searchsorted(ends, start + least))) < len(ends):
+        sizes.append(int(ends[k]) - start)
+        start = int(ends[k])
+    return sizes
+
+
 def compare_texts(places: DataFrame, texts: DataFrame, text: Column, length: int, most: int = BLOCK_PLACES) -> DataFrame:
     """Repeats among places whose surroundings differ in part: ``doc``, ``version``, ``first``, ``last``.
 
@@ -253,13 +269,11 @@ def compare_texts(places: DataFrame, texts: DataFrame, text: Column, length: int
             # Repeated rows of the table give the same place twice, side by side.
             place = [rows[c].to_numpy() for c in ("anchor", "doc", "version", "at")]
             rows = rows.filter(pa.array(np.append(True, np.any([p[1:] != p[:-1] for p in place], axis=0))[:len(rows)]))
-            anchor = rows["anchor"].to_numpy()
-            new = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
-            if len(rows) < BLOCK_PLACES or not len(new):
-                held = rows
-                continue
-            held = rows.slice(int(new[-1]))
-            yield block(rows.slice(0, int(new[-1])))
+            sizes = block_sizes(rows["anchor"].to_numpy(), SHARED_PLACES)
+            for size in sizes:
+                yield block(rows.slice(0, size))
+                rows = rows.slice(size)
+            held = rows
         if held:
             yield block(held)
 

@@ -21,12 +21,12 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def chunks(column: pa.Array):
-    """(first row, slice) of consecutive rows with about ``CHUNK_BYTES`` of text, one row at least."""
+def chunks(column: pa.Array, size: int = CHUNK_BYTES):
+    """(first row, slice) of consecutive rows with about ``size`` bytes of text, one row at least."""
     _, offsets = column_bytes(column)
     at = 0
     while at < len(column):
-        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1)
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
         yield at, column.slice(at, end - at)
         at = end
 

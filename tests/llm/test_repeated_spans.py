@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from clientele.llm.repeated_spans import compare_texts, parted_suffixes, remove_repeated_spans, suffix_order
+from clientele.llm.repeated_spans import block_sizes, compare_texts, parted_suffixes, remove_repeated_spans, suffix_order
 
 LENGTH = 100
 
@@ -73,3 +73,12 @@ def test_parted_suffixes_on_one_text():
     parted = parted_suffixes(text[order - 1], 6)
     strings = [tuple(text[at:at + 6]) for at in order]
     assert parted.tolist() == [True] + [a != b for a, b in zip(strings, strings[1:])]
+
+
+def test_blocks_stay_small_however_many_rows_arrive():
+    anchor = np.repeat(np.arange(6_000), 3)
+    sizes = block_sizes(anchor, 1_000)
+    assert max(sizes) <= 1_002 and 0 < len(anchor) - sum(sizes) <= 1_002
+    # An anchor is never divided, and its last row may still be to come.
+    assert all(anchor[end] != anchor[end - 1] for end in np.cumsum(sizes))
+    assert block_sizes(np.zeros(5_000, np.int64), 1_000) == []
