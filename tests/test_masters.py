@@ -49,6 +49,14 @@ def test_masters_equal_all_pairs(spark):
     assert found == want and 20 < len(set(want.values())) < 280
 
 
+def test_namesakes_share_one_group(spark):
+    # Made-up people with one name and one phone number.
+    people = [(f"{k}", "Maximilian", "Li", "12345678", None, None, "FR", None, None, 1) for k in range(3)]
+    df = spark.createDataFrame(people, ", ".join(f"{f} {'date' if f == 'created_at_parsed' else 'bigint' if f == 'duplicate_count' else 'string'}" for f in FIELDS))
+    rows = masters.shared_variants(df).collect()
+    assert sorted(r["customer_id"] for r in rows) == ["0", "1", "2"] and len({r["grp"] for r in rows}) == 1
+
+
 def test_published_masters_keep_people_records_and_purchases(spark):
     folder = data_dir("odd")
     table = marts.unify_split_people(spark, folder)
