@@ -26,3 +26,11 @@ def test_chains_and_hubs_get_their_smallest_node(spark):
         group |= dict.fromkeys(together, together)
     labels = graph.connected_components(spark.createDataFrame(rows, "customer_id string, grp string").repartition(5))
     assert {r["customer_id"]: r["label"] for r in labels.where("customer_id IS NOT NULL").collect()} == {n: min(group[n]) for n in names}
+
+
+def test_a_large_group_is_settled_in_one_round(spark, monkeypatch):
+    stored, stable = [], graph.stable
+    monkeypatch.setattr(graph, "stable", lambda df: stored.append(df) or stable(df))
+    labels = graph.connected_components(spark.range(500).selectExpr("id AS customer_id", "7L AS grp"))
+    assert {r["label"] for r in labels.collect()} == {0}
+    assert len(stored) == 3  # the members, their links and one round
