@@ -32,6 +32,9 @@ SHARED_LEAST = 0.4
 # Sets compared at once; larger blocks are cut into tiles.
 TILE_SETS = 512
 FRAGMENT_CELLS = 1 << 23
+# Bits for each wanted key, and in each of Spark's bitmaps.
+KEY_BITS = 16
+BITMAP_BITS = 1 << 15
 FOLD = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 IS_SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -100,6 +103,21 @@ def find_blocks(sets: DataFrame) -> DataFrame:
     return connected_components(members).select(F.col("customer_id").alias("node"), F.col("label").alias("block"))
 
 
+def possible_rows(df: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All rows of ``df`` whose ``key`` is in ``wanted``, a stored table with that column, and about one in 16 others.
+
+    Each wanted key sets a bit. Every task gets these bits, two bytes a key, so that a join with ``wanted``
+    need not move the texts of all other rows.
+    """
+    bitmaps = max(-(-KEY_BITS * wanted.count() // BITMAP_BITS), 1)
+    spot = F.pmod(F.xxhash64(key), F.lit(bitmaps * BITMAP_BITS)) + 1
+    bits = wanted.select(spot.alias("spot")).groupBy(F.bitmap_bucket_number("spot").alias("bitmap")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("spot")).alias("bits"))
+    at = F.bitmap_bit_position(spot).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.join(F.broadcast(bits), F.bitmap_bucket_number(spot) == F.col("bitmap"))
+    return found.where(F.getbit(byte, at % 8) == 1).select(*df.columns)
+
+
 def link_sets(sets: list[np.ndarray], similar: int = SIMILAR) -> np.ndarray:
     """The first set that each set is connected with by links."""
     m, sizes = len(sets), np.array([len(s) for s in sets])
@@ -136,15 +154,20 @@ def near_duplicate_groups(df: DataFrame, doc_id: str = "doc_id", text: str = "te
     other columns are left out.
     """
     described = stable(describe_sets(df, doc_id, text).withColumn("row", F.monotonically_increasing_id()))
-    sets = described.where("n_shingles > 0").groupBy("set_id").agg(F.min(F.struct("row", "doc_id", "part")).alias("x")).select("set_id", "x.doc_id", F.col("x.row").alias("node"), "x.part")
-    blocks = stable(find_blocks(sets))
+    distinct = described.where("n_shingles > 0").groupBy("set_id")
+    # The parts are most of the data, so only the blocks read them.
+    sets = distinct.agg(F.min(F.struct("row", "doc_id")).alias("x")).select("set_id", "x.doc_id", F.col("x.row").alias("node"))
+    parts = distinct.agg(F.min(F.struct("row", "part")).alias("x")).select(F.col("x.row").alias("node"), "x.part")
+    blocks = stable(find_blocks(parts))
     sizes = blocks.groupBy("block").agg(F.count("*").alias("size")).where("size > 1")
     n_tiles = F.ceil(F.col("size") / TILE_SETS).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("n")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("n") - 1))
     tiles = (blocks.join(sizes, "block").withColumn("n", n_tiles).withColumn("own", own).withColumn("other", other)
              .select("node", "block", F.least("own", "other").alias("tile_a"), F.greatest("own", "other").alias("tile_b")))
-    texts = tiles.join(sets.select("node", "doc_id", "set_id"), "node").join(df.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), F.expr("doc_id <=> id"))
+    compared = stable(tiles.join(sets.select("node", F.col("doc_id").alias("id"), "set_id"), "node"))
+    texts = possible_rows(df.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "doc_id", compared.select(F.col("id").alias("doc_id")))
+    texts = compared.join(texts, F.expr("doc_id <=> id"))
 
     def link(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from clientele.llm.similar_sets import near_duplicate_groups
+from clientele.llm.similar_sets import near_duplicate_groups, possible_rows
 
 
 def expected(rows):
@@ -82,3 +82,12 @@ def test_extra_columns_and_chains(spark):
     df = spark.createDataFrame([(k, t, 1, "x", 2) for k, t in rows], "doc_id bigint, text string, node int, set_id string, block int")
     assert sorted(tuple(r) for r in near_duplicate_groups(df).collect()) == expected(rows)
     assert {r[2] for r in expected(rows)} == {0}
+
+
+def test_few_rows_without_a_wanted_key_are_moved(spark):
+    rows = spark.range(40_000).selectExpr("nullif(id, 7) AS doc_id", "concat('text ', id) AS text")
+    wanted = rows.where("doc_id % 10 = 3 OR doc_id IS NULL").select("doc_id")
+    left = [r.doc_id for r in possible_rows(rows, "doc_id", wanted).collect()]
+    assert {k for k in range(40_000) if k % 10 == 3} | {None} <= set(left)
+    assert len(left) == len(set(left)) < 4_001 + 36_000 / 10
+    assert possible_rows(rows, "doc_id", wanted.limit(0)).isEmpty()
