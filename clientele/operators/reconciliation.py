@@ -7,6 +7,8 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from clientele.operators.purchases import packed_key
+
 AMOUNT = "decimal(22,2)"
 
 
@@ -25,8 +27,8 @@ def reconcile(customers: DataFrame, tx: DataFrame, stored: Mapping[str, DataFram
     A check fails on lost, doubled or stale rows and on missing revenue. Sums without values are 0.
     """
     rows = F.count("*")
-    people = stored["dimension"].select(F.col("customer_key").alias("known_key"))
-    buyers = tx.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
+    people = stored["dimension"].select(packed_key(F.col("customer_key")).alias("known_key"))
+    buyers = tx.where(F.col("customer_key").isNotNull()).groupBy(packed_key(F.col("customer_key")).alias("customer_key")).agg(
         F.sum("amount").alias("amount"), (F.count("transaction_date") > 0).alias("dated"))
     buyers = buyers.join(people, F.col("customer_key") == F.col("known_key"), "left")
     spent = F.sum("total_spent")
@@ -34,7 +36,7 @@ def reconcile(customers: DataFrame, tx: DataFrame, stored: Mapping[str, DataFram
         measure(customers.select("customer_id"), {"staged.rows expected": rows}),
         measure(stored["staged"], {"staged.rows actual": rows, "identity.rows expected": rows}),
         measure(stored["identity"], {"identity.rows actual": rows, "deduped.records expected": rows,
-                                     "dimension.people expected": F.count_distinct("customer_key")}),
+                                     "dimension.people expected": F.count_distinct(packed_key(F.col("customer_key")))}),
         measure(stored["deduped"], {"deduped.records actual": F.sum("duplicate_count"), "fuzzy.rows expected": rows}),
         measure(stored["fuzzy"], {"fuzzy.rows actual": rows}),
         measure(stored["dimension"], {"dimension.people actual": rows, **{f"{m}.people expected": rows for m in ("rfm", "health", "purchase_metrics")}}),

@@ -1,5 +1,7 @@
 """Marts built from shared steps equal those built on their own."""
 
+from pyspark.sql import functions as F
+
 from clientele.operators import cohorts, identity, purchases
 from clientele.operators.changes import count_differences
 from clientele.operators.cleaning import stage_customers
@@ -25,3 +27,23 @@ def test_published_tables_are_packed_well(spark, tmp_path):
     publish(spark.range(10).selectExpr("md5(string(id)) AS customer_key"), "scratch", "packed", root=str(tmp_path))
     files = list(tmp_path.rglob("*.parquet"))
     assert files and all(f.name.endswith(".zstd.parquet") for f in files)
+
+
+def test_people_stay_in_place_when_fuzzy_matching_relabels_them(spark):
+    deduped = spark.range(9).selectExpr(*(f"string(id) AS {c}" for c in identity.DEDUPED_COLUMNS)).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = identity.fuzzy_match(deduped)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_packed_keys_are_short_and_never_mixed_up(spark):
+    keys = ["0" * 32, "a1" * 16, "A1" * 16, "a1" * 16 + "\n", "", "x", "é" * 8, "\x00" * 15, None]
+    rows = spark.createDataFrame([(k,) for k in keys], "key string").select("key", purchases.packed_key(F.col("key")).alias("packed"))
+    found = rows.withColumn("again", purchases.unpacked_key(F.col("packed"))).collect()
+    assert [r.again for r in found] == keys
+    assert [len(r.packed) for r in found[:2]] == [16, 16]
+    assert len({r.packed and bytes(r.packed) for r in found}) == len(keys)
